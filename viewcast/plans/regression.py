@@ -460,26 +460,33 @@ def log_views_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-CONTINUOUS = [
-    ("views", F.col("views")),
-    ("likes", F.col("likes_n")),
-    ("comment_count", F.col("comments_n")),
-    ("channel_activity", F.col("channel_activity")),
-    ("channel_avg_views", F.expm1("log_channel_avg_views")),
-    ("channel_avg_comment_rate", F.col("channel_avg_comment_rate")),
-    ("tags_count", F.col("tags_count")),
-    ("desc_length", F.col("desc_length")),
-    ("title_length", F.col("title_length")),
+CONTINUOUS_NAMES = [
+    "views", "likes", "comment_count", "channel_activity", "channel_avg_views",
+    "channel_avg_comment_rate", "tags_count", "desc_length", "title_length",
 ]
 
 
+def _continuous_columns() -> list[Column]:
+    return [
+        F.col("views"),
+        F.col("likes_n"),
+        F.col("comments_n"),
+        F.col("channel_activity"),
+        F.expm1("log_channel_avg_views"),
+        F.col("channel_avg_comment_rate"),
+        F.col("tags_count"),
+        F.col("desc_length"),
+        F.col("title_length"),
+    ]
+
+
 def _continuous_frame(spark: SparkSession, root: str) -> DataFrame:
     f = feature_table(spark, root)
     counts = regression_rows(spark, root).select(
         "_row_key", F.col("likes_n"), F.col("comment_count_n").alias("comments_n")
     )
     both = f.join(counts, "_row_key")
-    return both.select(*[e.cast("double").alias(n) for n, e in CONTINUOUS])
+    return both.select(*[e.cast("double").alias(n) for n, e in zip(CONTINUOUS_NAMES, _continuous_columns())])
 
 
 def _bias_adjusted(n: Column, g1: Column, g2: Column) -> tuple[Column, Column]:
@@ -491,9 +498,9 @@ def _bias_adjusted(n: Column, g1: Column, g2: Column) -> tuple[Column, Column]:
 def continuous_variable_report(spark: SparkSession, root: str) -> DataFrame:
     """Moments of each continuous variable before and after ln(1+x), in one aggregation."""
     frame = cut_lineage(_continuous_frame(spark, root))
-    mins = frame.agg(*[F.min(n).alias(n) for n, _ in CONTINUOUS]).first()
+    mins = frame.agg(*[F.min(n).alias(n) for n in CONTINUOUS_NAMES]).first()
     aggs = []
-    for name, _ in CONTINUOUS:
+    for name in CONTINUOUS_NAMES:
         shift = abs(mins[name]) + 1 if mins[name] is not None and mins[name] < 0 else 0.0
         for stage, col in [("original", F.col(name)), ("log", F.log1p(F.col(name) + F.lit(shift)))]:
             p = f"{name}__{stage}"
@@ -507,7 +514,7 @@ def continuous_variable_report(spark: SparkSession, root: str) -> DataFrame:
             ]
     one = frame.agg(*aggs)
     structs = []
-    for name, _ in CONTINUOUS:
+    for name in CONTINUOUS_NAMES:
         for stage in ["original", "log"]:
             p = f"{name}__{stage}"
             n = F.col(p + "__n").cast("double")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,14 @@ from viewcast.sources import tables
 # Popular tag sets up to this size are broadcast; larger ones join by shuffle.
 POPULAR_BROADCAST_LIMIT = 2_000_000
 
-TAG_ORDER = [F.desc("occurrences"), F.asc("tag")]
+def tag_order() -> list[F.Column]:
+    """Most occurrences first, ties by tag in binary order."""
+    return [F.desc("occurrences"), F.asc("tag")]
+
+
+def top_share_count(distinct: int, fraction: float) -> int:
+    """max(1, floor(distinct x fraction)) in exact rational arithmetic."""
+    return max(1, int(Fraction(distinct) * Fraction(str(fraction))))
 
 
 def tag_counts(rows: DataFrame, tags: F.Column) -> DataFrame:
@@ -43,9 +52,9 @@ def top_percent_tags(spark: SparkSession, root: str, fraction: float = 0.01) ->
     rank rather than a single-task sort.
     """
     freq = _trimmed_tag_counts(spark, root)
-    ranked = global_rank(freq, TAG_ORDER)
+    ranked = global_rank(freq, tag_order())
     u = ranked.count()
-    k = max(1, int(u * fraction))
+    k = top_share_count(u, fraction)
     return ranked.where(F.col("rank") <= k).select(
         F.col("rank").cast("int").alias("rank"), "tag", "occurrences", F.lit(u).cast("long").alias("distinct_tags")
     )
@@ -55,7 +64,7 @@ def top_tags_20(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` most used tags with their share of all tag occurrences."""
     freq = _trimmed_tag_counts(spark, root)
     total = freq.agg(F.sum("occurrences")).scalar()
-    return top_k(freq, k, TAG_ORDER).select(
+    return top_k(freq, k, tag_order()).select(
         "rank", "tag", "occurrences", (F.col("occurrences") / total).alias("share")
     )
 
@@ -63,9 +72,9 @@ def top_tags_20(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 def popular_tags(pieces: DataFrame, fraction: float) -> tuple[DataFrame, int]:
     """The most frequent ``max(1, floor(U x fraction))`` tags of an exploded ``tag`` column."""
     freq = pieces.groupBy("tag").agg(F.count(F.lit(1)).alias("occurrences"))
-    ranked = global_rank(freq, TAG_ORDER)
+    ranked = global_rank(freq, tag_order())
     u = ranked.count()
-    k = max(1, int(u * fraction))
+    k = top_share_count(u, fraction)
     return ranked.where(F.col("rank") <= k).select("tag"), k
 
 

@@ -43,14 +43,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for a job's own tables.
+    """A fresh folder for a job's own tables, under a location the cluster shares.
 
-    Raises when the cluster names no checkpoint folder: a machine-local
-    temporary folder would not be visible to other executors.
+    The checkpoint folder (``spark.checkpoint.dir``) is used when set, else the
+    SQL warehouse folder; never a machine-local temporary folder.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/viewcast/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
