@@ -40,48 +40,62 @@ def with_typed(df: DataFrame) -> DataFrame:
     )
 
 
+def with_parsed(df: DataFrame) -> DataFrame:
+    """Parse every raw text column once (``_pub``, ``_trend``, ``_<count>``, ``_flag``,
+    ``_cd``) so later projections reference the results instead of repeating
+    the parsing expressions."""
+    return df.select(
+        "*",
+        parse.parse_time("publishedAt").alias("_pub"),
+        parse.parse_time("trending_date").alias("_trend"),
+        *[parse.decimal_or_null(c).alias(f"_{c}") for c in COUNT_COLUMNS],
+        parse.flag("is_trending").alias("_flag"),
+        parse.flag("comments_disabled").alias("_cd"),
+    )
+
+
 def quarantine_reason() -> Column:
-    """First failed validation rule of a raw row, null when the row is valid."""
+    """First failed validation rule of a row of :func:`with_parsed`, null when valid."""
     bad_count = F.lit(False)
     for c in COUNT_COLUMNS:
-        bad_count = bad_count | ~parse.is_decimal_text(c)
+        bad_count = bad_count | F.col(f"_{c}").isNull()
     return (
         F.when(F.col("video_id").isNull(), "missing_video_id")
         .when(F.col("channelId").isNull(), "missing_channel")
-        .when(parse.parse_time("publishedAt").isNull(), "bad_published_at")
+        .when(F.col("_pub").isNull(), "bad_published_at")
         .when(bad_count, "bad_count")
-        .when(parse.flag("is_trending").isNull(), "bad_flag")
+        .when(F.col("_flag").isNull(), "bad_flag")
     )
 
 
 def typed_snapshot_columns() -> list[Column]:
-    """Projection of a raw row to the typed snapshot table."""
+    """Projection of a row of :func:`with_parsed` to the typed snapshot table."""
     return [
         F.col("video_id"),
         F.col("title"),
-        parse.parse_time("publishedAt").alias("published_at"),
+        F.col("_pub").alias("published_at"),
         F.col("channelId").alias("channel_id"),
         F.col("channelTitle").alias("channel_title"),
         F.col("categoryId").alias("category_id"),
-        F.to_date(parse.parse_time("trending_date")).alias("trending_day"),
+        F.to_date("_trend").alias("trending_day"),
         F.col("tags"),
-        *[parse.decimal_or_null(c).alias(c) for c in COUNT_COLUMNS],
-        parse.truth("comments_disabled").alias("comments_disabled"),
+        *[F.col(f"_{c}").alias(c) for c in COUNT_COLUMNS],
+        (F.col("_cd") == 1).alias("comments_disabled"),
         F.col("description"),
-        parse.truth("is_trending").alias("is_trending"),
+        (F.col("_flag") == 1).alias("is_trending"),
     ]
 
 
 def typed_snapshots(raw: DataFrame) -> DataFrame:
     """Valid typed rows, identical raw rows once (the batch form of the stream ingest)."""
-    dedup = distinct_rows(raw, VIDEO_COLUMNS)
+    dedup = with_parsed(distinct_rows(raw, VIDEO_COLUMNS))
     return dedup.where(quarantine_reason().isNull()).select(*typed_snapshot_columns())
 
 
 def quarantined(raw: DataFrame) -> DataFrame:
     """Rows failing validation with the first failed rule, identical raw rows once."""
     keep = ["video_id", "channelId", "publishedAt", "view_count", "likes", "comment_count", "is_trending"]
-    dedup = distinct_rows(raw, VIDEO_COLUMNS)
+    dedup = with_parsed(distinct_rows(raw, VIDEO_COLUMNS))
     return (
         dedup.withColumn("reason", quarantine_reason())
         .where(F.col("reason").isNotNull())

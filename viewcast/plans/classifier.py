@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import parse, text
-from viewcast.operators import cleaning, metrics, tests_stat
+from viewcast.operators import cleaning, metrics, tests_stat, trend_model
 from viewcast.operators.sampling import kfold, sample_per_group, seeded_hash, stratified_parts
 from viewcast.plans.categories import category_lookup, with_category_name
 from viewcast.session import cut_lineage, work_dir
@@ -249,7 +249,6 @@ def classifier_feature_tests(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Model training and use
 
-from viewcast.operators import trend_model  # noqa: E402
 
 GRID = [0.01, 0.1, 1.0, 10.0]
 FOLDS = 5

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from viewcast.functions import parse, special, text
@@ -153,13 +154,27 @@ def design_spec(features: DataFrame) -> tuple[list[str], list[Column]]:
     return names, exprs
 
 
+DESIGN_INPUTS = [
+    "log_views", "category_id", "period", "is_weekend", "title_length", "title_upper_ratio", "title_has_punct",
+    "channel_activity", "log_channel_avg_views", "channel_avg_comment_rate", "channel_name_len", "tags_count",
+    "tag_density", "desc_length", "desc_has_timestamp", "desc_keyword_count",
+]
+
+
 def design_table(features: DataFrame, keep: list[str]) -> tuple[DataFrame, list[str], list[str]]:
-    """Materialised design rows: ``keep`` columns, x0..x{k-1}, and y; incomplete rows dropped."""
+    """Materialised design rows: ``keep`` columns, x0..x{k-1}, and y.
+
+    Rows with a null or non-finite input are dropped before the design is
+    expanded; every design column is a finite function of finite inputs, so
+    this equals dropping incomplete design rows, with a far smaller filter.
+    """
     names, exprs = design_spec(features)
     x_cols = [f"x{i}" for i in range(len(names))]
-    d = features.select(*keep, *[e.alias(c) for e, c in zip(exprs, x_cols)], F.col("log_views").alias("y"))
-    d = linear.finite_rows(d, [*x_cols, "y"])
-    return cut_lineage(d), names, x_cols
+    numeric_inputs = [c for c in DESIGN_INPUTS if c != "period"]
+    complete = linear.finite_rows(features, numeric_inputs).where(F.col("period").isNotNull())
+    complete = cut_lineage(complete.select(*list(dict.fromkeys(keep + DESIGN_INPUTS))))
+    d = complete.select(*keep, *[e.alias(c) for e, c in zip(exprs, x_cols)], F.col("log_views").alias("y"))
+    return d, names, x_cols
 
 
 def fitted_model(spark: SparkSession, root: str, keep: list[str] | None = None):
@@ -357,7 +372,7 @@ def pandas_normal_pdf(mu: float, sd: float):
     return pdf
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def normal_quantile(p: pd.Series) -> pd.Series:
     """Standard normal quantile, vectorised over an Arrow batch."""
     from statistics import NormalDist

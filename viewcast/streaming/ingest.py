@@ -27,7 +27,7 @@ def snapshot_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.pa
 
 def typed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Valid typed snapshot rows as a stream."""
-    s = snapshot_stream(spark, source_dir, file_glob, max_files)
+    s = cleaning.with_parsed(snapshot_stream(spark, source_dir, file_glob, max_files))
     return s.where(cleaning.quarantine_reason().isNull()).select(*cleaning.typed_snapshot_columns())
 
 
@@ -44,7 +44,9 @@ def start_ingest(
     """Append valid typed rows to ``table_dir`` and invalid rows (with the first
     failed rule) to ``quarantine_dir``; each micro-batch writes its own
     ``batch=<id>`` folder, so a replayed batch overwrites itself."""
-    stream = snapshot_stream(spark, source_dir, file_glob, max_files).withColumn("reason", cleaning.quarantine_reason())
+    stream = cleaning.with_parsed(snapshot_stream(spark, source_dir, file_glob, max_files)).withColumn(
+        "reason", cleaning.quarantine_reason()
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
