@@ -189,3 +189,16 @@ def test_chi_square_with_yates_and_welch():
     se = math.sqrt(4 / 30 + 9 / 40)
     assert math.isclose(t, 1.0 / se)
     assert tests_stat.welch_t(5.0, 4.0, 1, 4.0, 9.0, 40) == (None, None, None)
+
+
+def test_shapiro_wilk_behaves():
+    from viewcast.operators.normality import shapiro_wilk
+
+    rng = np.random.default_rng(0)
+    w_norm, p_norm = shapiro_wilk(rng.normal(size=2000))
+    w_exp, p_exp = shapiro_wilk(rng.exponential(size=2000))
+    assert 0.99 < w_norm <= 1.0 and p_norm > 0.01
+    assert w_exp < 0.95 and p_exp < 1e-6
+    w8, p8 = shapiro_wilk(np.array([2.1, 3.4, 1.9, 5.6, 4.4, 3.3, 2.8, 3.9]))
+    assert 0.8 < w8 <= 1.0 and 0.0 <= p8 <= 1.0
+    assert shapiro_wilk(np.array([1.0, 1.0, 1.0])) == (None, None)

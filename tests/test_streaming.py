@@ -111,3 +111,20 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert_same_rows(rows(ab), rows(ba))
     assert_same_rows(rows(ab), rows(abb))
     assert upsert.current_rows(ab).count() == typed.where(F.col("video_id").isNotNull()).select("video_id").distinct().count()
+
+
+def test_feature_refresh_equals_full_build(spark):
+    from viewcast.plans.regression import feature_table
+    from viewcast.streaming import refresh
+
+    base = tempfile.mkdtemp(prefix="viewcast-refresh-")
+    src = os.path.join(base, "videos.parquet")
+    os.makedirs(src)
+    files = _split("videos", 4, src, reverse=True)
+    _write(files, 2)
+    refresh.start_feature_refresh(spark, src, f"{base}/state", f"{base}/ckpt", max_files=1).awaitTermination()
+    _write(files, 4)
+    refresh.start_feature_refresh(spark, src, f"{base}/state", f"{base}/ckpt", max_files=1).awaitTermination()
+    got = refresh.read_features(spark, f"{base}/state")
+    want = feature_table(spark, base).select(*refresh.OUTPUT_COLUMNS)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], rel=1e-9)

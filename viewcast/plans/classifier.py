@@ -48,6 +48,7 @@ def eligible_features(spark: SparkSession, root: str, year: int = 2022) -> DataF
     feats = elig.select(
         "_row_key",
         "video_id",
+        "title",
         "categoryId",
         *classifier_feature_columns(F.col("title"), F.col("tags"), F.col("published_at")),
         F.col("flag").alias("is_trending"),
@@ -261,7 +262,7 @@ def training_table(spark: SparkSession, root: str, seed: int = SEED) -> DataFram
     """The class-balanced training table (not written; see classifier_dataset_build)."""
     feats = eligible_features(spark, root)
     sample = sample_per_group(feats, "is_trending", PER_CLASS, seed, ["_row_key"])
-    return sample.select("_row_key", *FEATURE_COLUMNS)
+    return sample.select("_row_key", *FEATURE_COLUMNS, "title")
 
 
 def split_table(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
@@ -397,3 +398,50 @@ def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
         F.col("probability_1").alias("probability"),
         (F.col("probability_1") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+TEXT_VOCABULARY = 2000
+TEXT_DIMENSIONS = 50
+
+
+def title_text_trend_model(spark: SparkSession, root: str) -> DataFrame:
+    """The trend classifier extended with title text: TF-IDF over word 1- and
+    2-grams (vocabulary of 2,000 terms, fitted on the training part) reduced
+    to 50 principal components, assembled with the base features.  Trained
+    with the C chosen for the base model on the same split; returns hold-out
+    metrics beside those of the base model."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import IDF, PCA, CountVectorizer, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+
+    base = train_model(spark, root)
+    split = split_table(spark, root).withColumn("title", F.coalesce("title", F.lit("")))
+    train = split.where(F.col("part") == "train")
+    test = split.where(F.col("part") == "test")
+    base_pipeline = trend_model.build_pipeline(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, base["c"])
+    base_stages = base_pipeline.getStages()
+    prep, lr = base_stages[:-2], base_stages[-1]
+    assembler = base_stages[-2]
+    text_stages = [
+        RegexTokenizer(inputCol="title", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        NGram(n=2, inputCol="_words", outputCol="_bigrams"),
+        SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__"),
+        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=TEXT_VOCABULARY),
+        IDF(inputCol="_tf", outputCol="_tfidf"),
+        PCA(k=TEXT_DIMENSIONS, inputCol="_tfidf", outputCol="_title_svd"),
+    ]
+    assembler.setOutputCol("_base_features")
+    combined = VectorAssembler(inputCols=["_base_features", "_title_svd"], outputCol="features")
+    model = Pipeline(stages=[*prep, assembler, *text_stages, combined, lr]).fit(train)
+    scored = cut_lineage(trend_model.score(model, test).select("is_trending", "probability_1"))
+    m = metrics.confusion_metrics(
+        scored.agg(*metrics.confusion_aggs(F.col("is_trending"), F.col("probability_1") >= 0.5))
+    ).first()
+    rows = [
+        ("base", base["c"], base["n_train"], base["n_test"], base["accuracy"], base["precision"], base["recall"], base["f1"], base["auc"]),
+        ("with_title_text", base["c"], base["n_train"], base["n_test"], m["accuracy"], m["precision"], m["recall"], m["f1"], _auc(scored)),
+    ]
+    return spark.createDataFrame(
+        rows,
+        "model string, c double, n_train bigint, n_test bigint, accuracy double, precision double, recall double, "
+        "f1 double, auc double",
+    )

@@ -495,13 +495,17 @@ def _continuous_columns() -> list[Column]:
     ]
 
 
-def _continuous_frame(spark: SparkSession, root: str) -> DataFrame:
+def _continuous_frame_with_key(spark: SparkSession, root: str) -> DataFrame:
     f = feature_table(spark, root)
     counts = regression_rows(spark, root).select(
         "_row_key", F.col("likes_n"), F.col("comment_count_n").alias("comments_n")
     )
     both = f.join(counts, "_row_key")
-    return both.select(*[e.cast("double").alias(n) for n, e in zip(CONTINUOUS_NAMES, _continuous_columns())])
+    return both.select("_row_key", *[e.cast("double").alias(n) for n, e in zip(CONTINUOUS_NAMES, _continuous_columns())])
+
+
+def _continuous_frame(spark: SparkSession, root: str) -> DataFrame:
+    return _continuous_frame_with_key(spark, root).drop("_row_key")
 
 
 def _bias_adjusted(n: Column, g1: Column, g2: Column) -> tuple[Column, Column]:
@@ -627,3 +631,36 @@ def regression_sample_build(
         f"{out_dir}/counts"
     )
     return written
+
+
+def shapiro_wilk_by_variable(spark: SparkSession, root: str, max_rows: int = 5000, seed: int = 42) -> DataFrame:
+    """Shapiro-Wilk W and p per continuous variable, before and after ln(1+x),
+    each on at most ``max_rows`` rows chosen by a seeded hash."""
+    from viewcast.operators.normality import shapiro_wilk
+
+    frame = _continuous_frame_with_key(spark, root)
+    long = frame.select(
+        "_row_key",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("variable"), F.lit(stage).alias("stage"), e.alias("value"))
+                    for n in CONTINUOUS_NAMES
+                    for stage, e in [("original", F.col(n)), ("log", F.log1p(F.col(n)))]
+                ]
+            )
+        ).alias("r"),
+    ).select("_row_key", "r.*").where(F.col("value").isNotNull() & ~F.isnan("value"))
+    long = long.withColumn("_g", F.concat_ws("/", "variable", "stage"))
+    sample = sample_per_group(long, "_g", max_rows, seed, ["_row_key"])
+
+    def test(pdf: pd.DataFrame) -> pd.DataFrame:
+        w, p = shapiro_wilk(pdf["value"].to_numpy())
+        return pd.DataFrame(
+            {"variable": [pdf["variable"].iloc[0]], "stage": [pdf["stage"].iloc[0]], "n": [len(pdf)], "w": [w], "p_value": [p]}
+        )
+
+    ship_package(spark)
+    return sample.groupBy("_g").applyInPandas(
+        test, "variable string, stage string, n bigint, w double, p_value double"
+    )

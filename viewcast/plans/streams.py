@@ -46,3 +46,12 @@ def video_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     q = upsert.start_latest_upsert(spark, root, f"{base}/state", f"{base}/_checkpoint", "videos.parquet")
     q.awaitTermination()
     return upsert.read_latest(spark, f"{base}/state")
+
+
+def regression_feature_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from viewcast.streaming import refresh
+
+    base = work_dir(spark, "feature-refresh")
+    q = refresh.start_feature_refresh(spark, root, base, f"{base}/_checkpoint", "videos.parquet")
+    q.awaitTermination()
+    return refresh.read_features(spark, base)

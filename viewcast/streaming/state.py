@@ -38,3 +38,30 @@ def read_version(spark: SparkSession, path: str, schema: StructType, before: int
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/v={version}")
+
+
+def _batches(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[len("batch="):]))
+    return sorted(out)
+
+
+def read_batches_before(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame:
+    """Union of the append-only ``batch=<k>`` folders with ``k < before``."""
+    ks = [k for k in _batches(spark, path) if k < before]
+    if not ks:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/batch={k}" for k in ks])
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
