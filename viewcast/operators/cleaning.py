@@ -27,7 +27,9 @@ def distinct_rows(df: DataFrame, keep: list[str], columns: list[str] | None = No
     (possibly very long) raw text; partial aggregation removes copies that sit
     in the same input split before the shuffle.
     """
-    return df.select(*keep, row_key(columns).alias("_row_key")).dropDuplicates(["_row_key"])
+    # Identical raw rows share the hash, so grouping on (kept columns, hash) keeps one
+    # of each; a plain distinct plans as a hash aggregate.
+    return df.select(*keep, row_key(columns).alias("_row_key")).distinct()
 
 
 def with_typed(df: DataFrame) -> DataFrame:

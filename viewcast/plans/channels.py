@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from viewcast.functions import parse
 from viewcast.operators import cleaning
 from viewcast.operators.joins import join_group_stats
+from viewcast.session import cut_lineage
 from viewcast.sources import tables
 
 
-def trending_distinct(spark: SparkSession, root: str, keep: list[str]) -> DataFrame:
-    """Trending rows (flag 1), identical raw rows once, projected to ``keep`` + ``_row_key``."""
+def trending_distinct(spark: SparkSession, root: str, keep: list[str], materialize: bool = False) -> DataFrame:
+    """Trending rows (flag 1), identical raw rows once, projected to ``keep`` + ``_row_key``.
+
+    With ``materialize`` the narrow result is checkpointed, for plans that use
+    it in several branches (otherwise each branch re-scans and re-shuffles).
+    """
     raw = tables.videos(spark, root)
     cols = list(dict.fromkeys(keep + ["is_trending"]))
     rows = cleaning.distinct_rows(raw, cols)
-    return rows.where(parse.flag("is_trending") == 1)
+    rows = rows.where(parse.flag("is_trending") == 1)
+    return cut_lineage(rows) if materialize else rows
 
 
 def _rates(df: DataFrame) -> DataFrame:
@@ -57,6 +63,7 @@ def channel_leave_one_out_views(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.where(F.col("channelTitle").isNotNull()).select(
         "video_id", "channelTitle", "_row_key", parse.count_value("view_count").alias("views")
     )
+    rows = cut_lineage(rows)
     stats = rows.groupBy("channelTitle").agg(F.count(F.lit(1)).alias("_n"), F.sum("views").alias("_sum"))
     joined = join_group_stats(rows, stats, "channelTitle", F.xxhash64("_row_key"))
     return joined.select(

@@ -61,6 +61,7 @@ def feature_table(spark: SparkSession, root: str, year: int = 2022, link_pattern
         text.desc_has_timestamp("description").alias("desc_has_timestamp"),
         text.desc_keyword_count("description").alias("desc_keyword_count"),
     )
+    base = cut_lineage(base)
     stats = (
         base.where(F.col("channelTitle").isNotNull())
         .groupBy("channelTitle")
@@ -168,11 +169,11 @@ def design_table(features: DataFrame, keep: list[str]) -> tuple[DataFrame, list[
     expanded; every design column is a finite function of finite inputs, so
     this equals dropping incomplete design rows, with a far smaller filter.
     """
-    names, exprs = design_spec(features)
-    x_cols = [f"x{i}" for i in range(len(names))]
     numeric_inputs = [c for c in DESIGN_INPUTS if c != "period"]
     complete = linear.finite_rows(features, numeric_inputs).where(F.col("period").isNotNull())
     complete = cut_lineage(complete.select(*list(dict.fromkeys(keep + DESIGN_INPUTS))))
+    names, exprs = design_spec(complete)
+    x_cols = [f"x{i}" for i in range(len(names))]
     d = complete.select(*keep, *[e.alias(c) for e, c in zip(exprs, x_cols)], F.col("log_views").alias("y"))
     return d, names, x_cols
 

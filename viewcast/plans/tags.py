@@ -11,6 +11,7 @@ from viewcast.functions import parse, text
 from viewcast.operators import cleaning
 from viewcast.operators.ranking import global_rank, top_k
 from viewcast.plans.channels import trending_distinct
+from viewcast.session import cut_lineage
 from viewcast.sources import tables
 
 # Popular tag sets up to this size are broadcast; larger ones join by shuffle.
@@ -85,7 +86,7 @@ def popular_ratio_rows(rows: DataFrame, fraction: float = 0.001) -> DataFrame:
     The popular set is broadcast when its size (known after ranking) is under
     the limit, so the exploded pieces never shuffle on a hot tag.
     """
-    arr = rows.select("*", text.raw_tags("tags").alias("_tags"))
+    arr = cut_lineage(rows.select("*", text.raw_tags("tags").alias("_tags")))
     pieces = arr.select(F.explode("_tags").alias("tag"))
     popular, k = popular_tags(pieces, fraction)
     popular = popular.withColumn("_pop", F.lit(1))
