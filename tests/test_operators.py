@@ -202,3 +202,22 @@ def test_shapiro_wilk_behaves():
     w8, p8 = shapiro_wilk(np.array([2.1, 3.4, 1.9, 5.6, 4.4, 3.3, 2.8, 3.9]))
     assert 0.8 < w8 <= 1.0 and 0.0 <= p8 <= 1.0
     assert shapiro_wilk(np.array([1.0, 1.0, 1.0])) == (None, None)
+
+
+def test_exact_quantiles_match_percentile(spark):
+    from viewcast.operators.ranking import exact_quantiles
+
+    rng = random.Random(9)
+    rows = [("a" if i % 5 else "b", float(rng.randint(0, 50)) + rng.random() * (i % 3 == 0)) for i in range(700)]
+    rows += [("c", 4.0), ("b", None), (None, 1.5), (None, 2.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
+    got = {r["g"]: (r["n"], r["q"]) for r in exact_quantiles(df, "v", ["g"], probs, partitions=6).collect()}
+    want = {
+        r["g"]: (r["n"], r["q"])
+        for r in df.where("v IS NOT NULL").groupBy("g").agg(F.count("v").alias("n"), F.percentile("v", probs).alias("q")).collect()
+    }
+    assert set(got) == set(want)
+    for g in want:
+        assert got[g][0] == want[g][0]
+        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got[g][1], want[g][1]))

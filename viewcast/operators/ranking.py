@@ -98,3 +98,51 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def exact_quantiles(
+    df: DataFrame, value_col: str, group_cols: list[str], probs: list[float], partitions: int | None = None
+) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics
+    (position p x (n - 1), 0-based), per group, without gathering a group in one task.
+
+    Values are globally ranked in (group, value) order by range partitioning,
+    so a large group spreads over many partitions; for every group and
+    probability only the two order statistics around the position are fetched
+    back with an equi-join.  Returns one row per group with ``n`` and a
+    ``q`` array aligned with ``probs``.  Null values are ignored.
+    """
+    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
+    )
+    ranked = global_rank(vals, [*[F.col(g).asc_nulls_first() for g in group_cols], F.col("_v")], "_r", partitions)
+    groups = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.min("_r").alias("_first"))
+    targets = groups.select(
+        *group_cols,
+        "n",
+        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"),
+        "_first",
+    ).select(
+        *group_cols,
+        "n",
+        "_i",
+        (F.col("_p") * (F.col("n") - 1)).alias("_pos"),
+        "_first",
+    ).select(
+        *group_cols,
+        "n",
+        "_i",
+        (F.col("_pos") - F.floor("_pos")).alias("_frac"),
+        (F.col("_first") + F.floor("_pos")).cast("long").alias("_lo"),
+        (F.col("_first") + F.ceil("_pos")).cast("long").alias("_hi"),
+    )
+    picks = ranked.select(F.col("_r"), F.col("_v"))
+    lo = picks.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
+    hi = picks.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
+    joined = targets.join(lo, "_lo").join(hi, "_hi")
+    per = joined.select(
+        *group_cols, "n", "_i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")
+    )
+    return per.groupBy(*group_cols, "n").agg(
+        F.array_sort(F.collect_list(F.struct("_i", "_q"))).alias("_qs")
+    ).select(*group_cols, "n", F.transform("_qs", lambda s: s["_q"]).alias("q"))

@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from viewcast.functions import parse, special, text
 from viewcast.operators import cleaning, linear
 from viewcast.operators.joins import join_group_stats
-from viewcast.operators.ranking import global_rank
+from viewcast.operators.ranking import exact_quantiles, global_rank
 from viewcast.operators.sampling import sample_per_group
 from viewcast.session import cut_lineage, ship_package, work_dir
 from viewcast.sources import reports, tables
@@ -311,7 +311,11 @@ def regression_scenarios(spark: SparkSession, root: str) -> DataFrame:
     d, fit = fitted_model(spark, root)
     indicator = [i for i, n in enumerate(fit.names) if n.endswith("[T.True]")]
     numeric = [i for i, n in enumerate(fit.names) if i not in indicator and n != "Intercept"]
-    q = d.agg(*[F.percentile(fit.x_cols[i], [0.25, 0.5, 0.75]).alias(fit.x_cols[i]) for i in numeric]).first()
+    long = d.select(
+        F.explode(F.array(*[F.struct(F.lit(fit.x_cols[i]).alias("col"), F.col(fit.x_cols[i]).alias("value")) for i in numeric])).alias("r")
+    ).select("r.*")
+    # One row per design column: bounded by the design width.
+    q = {r["col"]: r["q"] for r in exact_quantiles(long, "value", ["col"], [0.25, 0.5, 0.75]).collect()}
     tq = special.t_ppf(0.975, fit.df_resid)
     rows = []
     for scenario in ["high", "typical", "low"]:
@@ -433,7 +437,11 @@ def r2_log_and_original_scale(spark: SparkSession, root: str) -> DataFrame:
         F.col("y"), F.col("fitted"), F.expm1("y").alias("actual"), F.expm1("fitted").alias("pred")
     )
     diag = cut_lineage(diag)
-    p95 = diag.agg(F.percentile("actual", 0.95).alias("a"), F.percentile("pred", 0.95).alias("p")).first()
+    stacked = diag.select(
+        F.explode(F.array(F.struct(F.lit("a").alias("col"), F.col("actual").alias("value")),
+                          F.struct(F.lit("p").alias("col"), F.col("pred").alias("value")))).alias("r")
+    ).select("r.*")
+    p95 = {r["col"]: r["q"][0] for r in exact_quantiles(stacked, "value", ["col"], [0.95]).collect()}
 
     def score(df: DataFrame, y: str, p: str, scope: str) -> DataFrame:
         mean_y = df.agg(F.avg(y)).scalar()
@@ -470,10 +478,8 @@ def vif_report(spark: SparkSession, root: str) -> DataFrame:
 def log_views_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact log-view quantiles (linear interpolation) per category."""
     f = feature_table(spark, root)
-    q = F.percentile("log_views", [0.25, 0.5, 0.75, 0.95])
-    return f.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "category_id", "n", *[F.col("q")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75", "q95"])]
-    )
+    q = exact_quantiles(f, "log_views", ["category_id"], [0.25, 0.5, 0.75, 0.95])
+    return q.select("category_id", "n", *[F.col("q")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75", "q95"])])
 
 
 CONTINUOUS_NAMES = [
@@ -516,46 +522,44 @@ def _bias_adjusted(n: Column, g1: Column, g2: Column) -> tuple[Column, Column]:
 
 
 def continuous_variable_report(spark: SparkSession, root: str) -> DataFrame:
-    """Moments of each continuous variable before and after ln(1+x), in one aggregation."""
+    """Moments and median of each continuous variable before and after ln(1+x).
+
+    The variables are stacked into (variable, stage, value) rows so that one
+    grouped aggregation computes every moment, and the medians come from the
+    distributed exact quantile operator.
+    """
     frame = cut_lineage(_continuous_frame(spark, root))
     mins = frame.agg(*[F.min(n).alias(n) for n in CONTINUOUS_NAMES]).first()
-    aggs = []
+    structs = []
     for name in CONTINUOUS_NAMES:
         shift = abs(mins[name]) + 1 if mins[name] is not None and mins[name] < 0 else 0.0
         for stage, col in [("original", F.col(name)), ("log", F.log1p(F.col(name) + F.lit(shift)))]:
-            p = f"{name}__{stage}"
-            aggs += [
-                F.count(col).alias(p + "__n"),
-                F.avg(col).alias(p + "__mean"),
-                F.stddev_samp(col).alias(p + "__std"),
-                F.percentile(col, 0.5).alias(p + "__median"),
-                F.skewness(col).alias(p + "__g1"),
-                F.kurtosis(col).alias(p + "__g2"),
-            ]
-    one = frame.agg(*aggs)
-    structs = []
-    for name in CONTINUOUS_NAMES:
-        for stage in ["original", "log"]:
-            p = f"{name}__{stage}"
-            n = F.col(p + "__n").cast("double")
-            skew, kurt = _bias_adjusted(n, F.col(p + "__g1"), F.col(p + "__g2"))
-            skewed = F.abs(skew) > 1
-            if stage == "original":
-                skewed = skewed | (F.abs(kurt) > 3)
-            structs.append(
-                F.struct(
-                    F.lit(name).alias("variable"),
-                    F.lit(stage).alias("stage"),
-                    F.col(p + "__n").cast("long").alias("n"),
-                    F.col(p + "__mean").alias("mean"),
-                    F.col(p + "__std").alias("std"),
-                    F.col(p + "__median").alias("median"),
-                    skew.alias("skew"),
-                    kurt.alias("kurtosis"),
-                    F.when(F.coalesce(skewed, F.lit(False)), "skewed").otherwise("ok").alias("remark"),
-                )
-            )
-    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+            structs.append(F.struct(F.lit(name).alias("variable"), F.lit(stage).alias("stage"), col.alias("value")))
+    long = frame.select(F.explode(F.array(*structs)).alias("r")).select("r.*").where(F.col("value").isNotNull())
+    mom = long.groupBy("variable", "stage").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.skewness("value").alias("g1"),
+        F.kurtosis("value").alias("g2"),
+    )
+    med = exact_quantiles(long, "value", ["variable", "stage"], [0.5]).select(
+        "variable", "stage", F.col("q")[0].alias("median")
+    )
+    n = F.col("n").cast("double")
+    skew, kurt = _bias_adjusted(n, F.col("g1"), F.col("g2"))
+    skewed = (F.abs(skew) > 1) | ((F.col("stage") == "original") & (F.abs(kurt) > 3))
+    return mom.join(med, ["variable", "stage"], "left").select(
+        "variable",
+        "stage",
+        F.col("n").cast("long").alias("n"),
+        "mean",
+        "std",
+        "median",
+        skew.alias("skew"),
+        kurt.alias("kurtosis"),
+        F.when(F.coalesce(skewed, F.lit(False)), "skewed").otherwise("ok").alias("remark"),
+    )
 
 
 def distribution_improvement(spark: SparkSession, root: str, pick: int = 4, forced: str = "views") -> DataFrame:
