@@ -221,3 +221,27 @@ def test_exact_quantiles_match_percentile(spark):
     for g in want:
         assert got[g][0] == want[g][0]
         assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got[g][1], want[g][1]))
+
+
+def test_positive_probability_fallbacks(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from viewcast.operators.trend_model import positive_probability
+
+    with_prob = spark.createDataFrame([(Vectors.dense([0.3, 0.7]),)], ["probability"])
+    assert math.isclose(with_prob.select(positive_probability(with_prob)).first()[0], 0.7)
+    raw = spark.createDataFrame([(Vectors.dense([-1.0, 1.0]),)], ["rawPrediction"])
+    assert math.isclose(raw.select(positive_probability(raw)).first()[0], 1 / (1 + math.exp(-2.0)))
+    only = spark.createDataFrame([(1.0,)], ["prediction"])
+    assert only.select(positive_probability(only)).first()[0] == 1.0
+
+
+def test_assert_complete(spark):
+    import pytest
+
+    from viewcast.operators.cleaning import assert_complete
+
+    df = spark.createDataFrame([(1, None), (2, 3)], "a int, b int")
+    assert_complete(df, ["a"])
+    with pytest.raises(ValueError):
+        assert_complete(df, ["a", "b"])

@@ -132,3 +132,11 @@ def in_year(ts: str, year: int) -> Column:
     lo = F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz")
     hi = F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")
     return (F.col(ts) >= lo) & (F.col(ts) < hi)
+
+
+def assert_complete(df: DataFrame, columns: list[str]) -> None:
+    """Raise when any of ``columns`` has a missing value (one aggregation pass)."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
+    missing = {c: counts[c] for c in columns if counts[c]}
+    if missing:
+        raise ValueError(f"missing values in required columns: {missing}")

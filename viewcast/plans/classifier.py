@@ -293,7 +293,7 @@ def _auc(df: DataFrame) -> float | None:
     return r["auc"]
 
 
-def cross_validate(split: DataFrame, grid: list[float] = GRID, parallelism: int = 4) -> list[tuple[float, float, float]]:
+def cross_validate(split: DataFrame, grid: list[float] = GRID, parallelism: int = 8) -> list[tuple[float, float, float]]:
     """(c, mean AUC, sample std of AUC) over the folds; preprocessing refitted per fold."""
     train = split.where(F.col("part") == "train")
 
@@ -324,6 +324,7 @@ def train_model(spark: SparkSession, root: str, model_dir: str | None = None, se
         return _TRAINED[key]
     model_dir = model_dir or work_dir(spark, "trend-model")
     split = split_table(spark, root, seed)
+    cleaning.assert_complete(split, ["is_trending"])
     cv = cross_validate(split)
     best_c = sorted(cv, key=lambda r: (-(r[1] if r[1] is not None else -1.0), r[0]))[0][0]
     train = split.where(F.col("part") == "train")

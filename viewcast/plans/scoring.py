@@ -170,6 +170,7 @@ def request_trend_scoring(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "request_id",
         F.col("probability_1").alias("probability"),
+        (1.0 - F.col("probability_1")).alias("probability_not_trending"),
         F.lit(threshold).alias("threshold"),
         (F.col("probability_1") >= threshold).cast("int").alias("predicted"),
     )
