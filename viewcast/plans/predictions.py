@@ -15,9 +15,13 @@ SWEEP_METRICS = ["f1", "precision", "recall", "accuracy", "balanced_accuracy", "
 
 
 def labelled_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Scores with a known label; a repeated prediction id counts once."""
+    """Scores with a known label; a repeated prediction id counts once.
+
+    Rows sharing a prediction id are identical copies, so a hash ``distinct``
+    removes them (copies in the same input split collapse before the shuffle).
+    """
     log = tables.prediction_log(spark, root)
-    return log.dropDuplicates(["prediction_id"]).where(F.col("label").isNotNull())
+    return log.where(F.col("label").isNotNull()).distinct()
 
 
 def confusion_at_threshold(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:

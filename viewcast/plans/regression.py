@@ -55,6 +55,8 @@ def feature_table(spark: SparkSession, root: str, year: int = 2022, link_pattern
         text.upper_ratio("title").alias("title_upper_ratio"),
         text.has_punct("title").alias("title_has_punct"),
         (F.col("comment_count_n") / views).alias("_comment_rate"),
+        F.col("likes_n"),
+        F.col("comment_count_n").alias("comments_n"),
         F.size(text.raw_tags("tags")).cast("int").alias("tags_count"),
         text.desc_length("description").alias("desc_length"),
         text.desc_has_link("description", link_pattern).alias("desc_has_link"),
@@ -94,6 +96,8 @@ def feature_table(spark: SparkSession, root: str, year: int = 2022, link_pattern
         "desc_has_link",
         "desc_has_timestamp",
         "desc_keyword_count",
+        "likes_n",
+        "comments_n",
     )
 
 
@@ -503,11 +507,7 @@ def _continuous_columns() -> list[Column]:
 
 
 def _continuous_frame_with_key(spark: SparkSession, root: str) -> DataFrame:
-    f = feature_table(spark, root)
-    counts = regression_rows(spark, root).select(
-        "_row_key", F.col("likes_n"), F.col("comment_count_n").alias("comments_n")
-    )
-    both = f.join(counts, "_row_key")
+    both = feature_table(spark, root)
     return both.select("_row_key", *[e.cast("double").alias(n) for n, e in zip(CONTINUOUS_NAMES, _continuous_columns())])
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewcast.functions import text
 from viewcast.operators import cleaning
+from viewcast.operators.joins import join_group_stats
 from viewcast.sources.tables import VIDEO_COLUMNS, VIDEOS_SCHEMA
 from viewcast.streaming import state
 
@@ -75,7 +76,7 @@ def regression_row_features(raw: DataFrame, year: int = 2022) -> DataFrame:
 
 
 def _features(rows: DataFrame, channels: DataFrame) -> DataFrame:
-    j = rows.join(channels, "channelTitle", "left")
+    j = join_group_stats(rows, channels, "channelTitle", F.xxhash64("_row_key"), count_col="n")
     return j.select(
         "_row_key",
         "channelTitle",
