@@ -378,6 +378,8 @@ def trend_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     model = PipelineModel.load(r["model_dir"])
     names = trend_model.feature_names(model, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     coefs, intercept = trend_model.coefficients(model)
+    if len(names) != len(coefs):
+        raise ValueError(f"{len(names)} feature names for {len(coefs)} coefficients")
     df = spark.createDataFrame(list(zip(names, coefs)), "feature string, coefficient double")
     df = df.withColumn("abs_coefficient", F.abs("coefficient"))
     ranked = df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("abs_coefficient"), F.asc("feature"))).cast("int"))
