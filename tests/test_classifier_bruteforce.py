@@ -92,7 +92,7 @@ def test_title_signal_rates_match_pandas(spark):
         upper = [sum(ch.isupper() for ch in t) / len(t) if t else 0.0 for t in titles]
         punct = titles.map(lambda t: any(ch in t for ch in "?!？！"))
         def tag_in(t, tags):
-            if py_missing(tags):
+            if tags is None:
                 return False
             parts = [p.strip(" ").lower() for p in tags.replace("|", ",").split(",")]
             return any(p and p in t.lower() for p in parts)

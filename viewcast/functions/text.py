@@ -54,13 +54,16 @@ def upper_ratio(title: str | Column) -> Column:
     return F.when(n > 0, upper_count(title) / n).otherwise(F.lit(0.0))
 
 
-def trimmed_tags(tags: str | Column, delimiter_regex: str = ",") -> Column:
-    """Array of trimmed, non-empty pieces; missing tag text gives an empty array."""
+def trimmed_tags(tags: str | Column, delimiter_regex: str = ",", nan_is_missing: bool = True) -> Column:
+    """Array of trimmed, non-empty pieces; missing tag text gives an empty array.
+
+    With ``nan_is_missing`` the text 'nan' (any case, left by CSV exports for
+    empty cells) counts as missing; otherwise it is an ordinary tag.
+    """
     t = _col(tags)
-    pieces = F.transform(F.split(t, delimiter_regex, -1), lambda x: F.trim(x))
-    return F.when(is_missing_text(t), F.array().cast("array<string>")).otherwise(
-        F.filter(pieces, lambda x: x != "")
-    )
+    pieces = F.filter(F.transform(F.split(t, delimiter_regex, -1), lambda x: F.trim(x)), lambda x: x != "")
+    missing = is_missing_text(t) if nan_is_missing else t.isNull()
+    return F.when(missing, F.array().cast("array<string>")).otherwise(pieces)
 
 
 def raw_tags(tags: str | Column) -> Column:

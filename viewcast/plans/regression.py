@@ -219,7 +219,10 @@ def hurdle_regression_fit(spark: SparkSession, root: str, out_dir: str | None =
             "r_squared": fit.r2,
             "adj_r_squared": fit.adj_r2,
             "f_statistic": fit.wald_f(fit.hc3_cov) if robust else fit.f_stat,
+            "f_p_value": special.f_sf(fit.wald_f(fit.hc3_cov), fit.k - 1, fit.df_resid) if robust
+            else special.f_sf(fit.f_stat, fit.k - 1, fit.df_resid),
             "n_observations": float(fit.n),
+            "k": float(fit.k),
             "n_features": float(fit.k - 1),
             "bp_lm": fit.bp_lm,
             "bp_lm_p_value": fit.bp_lm_p,
@@ -470,9 +473,10 @@ def vif_report(spark: SparkSession, root: str) -> DataFrame:
     d, names, x_cols = design_table(features, [])
     g = linear.gram_matrix(d, x_cols)
     vifs = linear.vif_from_gram(g, list(range(len(x_cols))))[1:]
-    rows = [(n, v) for n, v in zip(names[1:], vifs)]
+    # A constant column has no defined VIF (null); an exact linear combination is +inf.
+    rows = [(n, None if math.isnan(v) else v) for n, v in zip(names[1:], vifs)]
     df = spark.createDataFrame(rows, "variable string, vif double")
-    band = F.when(F.col("vif") < 5, "low").when(F.col("vif") < 10, "moderate").otherwise("high")
+    band = F.when(F.col("vif") < 5, "low").when(F.col("vif") < 10, "moderate").when(F.col("vif").isNotNull(), "high")
     from pyspark.sql import Window
 
     w = Window.orderBy(F.desc_nulls_last("vif"), F.asc("variable"))

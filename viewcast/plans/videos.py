@@ -309,7 +309,7 @@ def scatter_sample(spark: SparkSession, root: str, per_class: int = 1000, seed:
         F.col("flag").alias("is_trending"),
         text.title_length("title").alias("title_length"),
         F.log1p(F.col("view_count_n").cast("double")).alias("log_views"),
-        F.size(text.trimmed_tags("tags", r"\|")).cast("int").alias("tag_count"),
+        F.size(text.trimmed_tags("tags", r"\|", nan_is_missing=False)).cast("int").alias("tag_count"),
     )
 
 
@@ -364,7 +364,7 @@ def description_signal_rates(spark: SparkSession, root: str, link_pattern: str =
 def title_signal_rates(spark: SparkSession, root: str) -> DataFrame:
     """Title length, uppercase ratio, punctuation and tag-in-title share by class."""
     typed = _valid_typed(spark, root)
-    tags = text.trimmed_tags("tags", r"[,|]")
+    tags = text.trimmed_tags("tags", r"[,|]", nan_is_missing=False)
     return typed.groupBy("is_trending").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(text.title_length("title")).alias("mean_title_length"),

@@ -132,7 +132,7 @@ def start_trending_top_tags_daily(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        part = batch.select("trending_day", F.explode(text.trimmed_tags("tags", r"\|")).alias("tag")).groupBy(
+        part = batch.select("trending_day", F.explode(text.trimmed_tags("tags", r"\|", nan_is_missing=False)).alias("tag")).groupBy(
             "trending_day", "tag"
         ).agg(F.count(F.lit(1)).alias("occurrences"))
         prev = state.read_version(spark, state_dir, TAG_DAY_SCHEMA, before=batch_id)
