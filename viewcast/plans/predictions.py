@@ -14,14 +14,16 @@ from viewcast.sources import tables
 SWEEP_METRICS = ["f1", "precision", "recall", "accuracy", "balanced_accuracy", "youden"]
 
 
-def labelled_scores(spark: SparkSession, root: str) -> DataFrame:
+def labelled_scores(spark: SparkSession, root: str, extra: tuple[str, ...] = ("model_version",)) -> DataFrame:
     """Scores with a known label; a repeated prediction id counts once.
 
     Rows sharing a prediction id are identical copies, so a hash ``distinct``
-    removes them (copies in the same input split collapse before the shuffle).
+    over the id and the needed columns removes them while the scan reads only
+    those columns (copies in the same input split collapse before the shuffle).
     """
     log = tables.prediction_log(spark, root)
-    return log.where(F.col("label").isNotNull()).distinct()
+    cols = ["prediction_id", *extra, "score", "label"]
+    return log.select(*cols).where(F.col("label").isNotNull()).distinct()
 
 
 def confusion_at_threshold(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
@@ -33,7 +35,7 @@ def confusion_at_threshold(spark: SparkSession, root: str, threshold: float = 0.
 
 def classification_report(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     """Per-class precision/recall/F1/support with macro and weighted averages and accuracy."""
-    rows = labelled_scores(spark, root)
+    rows = labelled_scores(spark, root, ())
     c = rows.agg(*metrics.confusion_aggs(F.col("label"), F.col("score") >= threshold))
     tn, fp, fn, tp = (F.col(x) for x in ["tn", "fp", "fn", "tp"])
     p1, r1 = metrics.ratio(tp, tp + fp), metrics.ratio(tp, tp + fn)
@@ -75,16 +77,16 @@ def roc_auc_by_model_version(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_curve_points(spark: SparkSession, root: str) -> DataFrame:
     """(fpr, tpr) at every distinct score, starting at threshold +infinity."""
-    return metrics.roc_points(labelled_scores(spark, root))
+    return metrics.roc_points(labelled_scores(spark, root, ()))
 
 
 def precision_recall_curve_points(spark: SparkSession, root: str) -> DataFrame:
     """(precision, recall) at every distinct score plus the end point (recall 0, precision 1)."""
-    return metrics.pr_points(labelled_scores(spark, root))
+    return metrics.pr_points(labelled_scores(spark, root, ()))
 
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.threshold_sweep(spark, labelled_scores(spark, root))
+    return metrics.threshold_sweep(spark, labelled_scores(spark, root, ()))
 
 
 def best_threshold_by_metric(spark: SparkSession, root: str) -> DataFrame:
