@@ -1,7 +1,8 @@
 """Streaming monitors that keep exact results under late and repeated rows.
 
 Each micro-batch is reduced to partial aggregates per result key and merged
-into a versioned state table (see :mod:`viewcast.streaming.state`); the merge
+into a bucketed, versioned state table (see :mod:`viewcast.streaming.state`),
+bucketed by day so a batch rewrites only the days it touches; the merge
 functions (sums, maxima) are associative, so the final table equals one batch
 job over all rows whatever the arrival order, and late rows land in their own
 day.  Repeated deliveries are removed before the merge by the streaming
@@ -59,15 +60,17 @@ def start_prediction_daily_metrics(
             F.count_if((lab == 0) & ~pos).alias("tn"),
             F.sum("score").alias("score_sum"),
         )
-        prev = state.read_version(spark, state_dir, DAILY_METRICS_SCHEMA, before=batch_id)
-        merged = prev.unionByName(part).groupBy("model_version", "day").agg(*[F.sum(c).alias(c) for c in _SUM_COLS])
-        state.write_version(merged.select(*DAILY_METRICS_SCHEMA.fieldNames()), state_dir, batch_id)
+        state.merge_state(
+            spark, state_dir, DAILY_METRICS_SCHEMA, part, ["day"],
+            lambda rows: rows.groupBy("model_version", "day").agg(*[F.sum(c).alias(c) for c in _SUM_COLS]),
+            batch_id,
+        )
 
     return _run(log, merge, checkpoint, available_now)
 
 
 def read_prediction_daily_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
-    s = state.read_version(spark, state_dir, DAILY_METRICS_SCHEMA)
+    s = state.read_state(spark, state_dir, DAILY_METRICS_SCHEMA)
     return s.select(
         "model_version", "day", "scored", "labelled", (F.col("score_sum") / F.col("scored")).alias("mean_score"),
         "predicted_positive", "tp", "fp", "fn", "tn",
@@ -98,17 +101,19 @@ def start_trending_channel_daily(
         part = batch.groupBy("channel_id", "trending_day", "video_id").agg(
             F.count(F.lit(1)).alias("snapshots"), F.max("view_count").alias("max_views")
         )
-        prev = state.read_version(spark, state_dir, CHANNEL_DAY_SCHEMA, before=batch_id)
-        merged = prev.unionByName(part).groupBy("channel_id", "trending_day", "video_id").agg(
-            F.sum("snapshots").alias("snapshots"), F.max("max_views").alias("max_views")
+        state.merge_state(
+            spark, state_dir, CHANNEL_DAY_SCHEMA, part, ["trending_day"],
+            lambda rows: rows.groupBy("channel_id", "trending_day", "video_id").agg(
+                F.sum("snapshots").alias("snapshots"), F.max("max_views").alias("max_views")
+            ),
+            batch_id,
         )
-        state.write_version(merged, state_dir, batch_id)
 
     return _run(rows, merge, checkpoint, available_now)
 
 
 def read_trending_channel_daily(spark: SparkSession, state_dir: str) -> DataFrame:
-    s = state.read_version(spark, state_dir, CHANNEL_DAY_SCHEMA)
+    s = state.read_state(spark, state_dir, CHANNEL_DAY_SCHEMA)
     return s.groupBy("channel_id", "trending_day").agg(
         F.count("video_id").alias("videos"), F.sum("snapshots").alias("snapshots"), F.max("max_views").alias("max_views")
     )
@@ -135,9 +140,11 @@ def start_trending_top_tags_daily(
         part = batch.select("trending_day", F.explode(text.trimmed_tags("tags", r"\|", nan_is_missing=False)).alias("tag")).groupBy(
             "trending_day", "tag"
         ).agg(F.count(F.lit(1)).alias("occurrences"))
-        prev = state.read_version(spark, state_dir, TAG_DAY_SCHEMA, before=batch_id)
-        merged = prev.unionByName(part).groupBy("trending_day", "tag").agg(F.sum("occurrences").alias("occurrences"))
-        state.write_version(merged, state_dir, batch_id)
+        state.merge_state(
+            spark, state_dir, TAG_DAY_SCHEMA, part, ["trending_day"],
+            lambda rows: rows.groupBy("trending_day", "tag").agg(F.sum("occurrences").alias("occurrences")),
+            batch_id,
+        )
 
     return _run(rows, merge, checkpoint, available_now)
 
@@ -145,7 +152,7 @@ def start_trending_top_tags_daily(
 def read_trending_top_tags_daily(spark: SparkSession, state_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` tags per day; the rank filter is applied per partition before the
     shuffle (window group limit), so a day never gathers all its tags in one task."""
-    s = state.read_version(spark, state_dir, TAG_DAY_SCHEMA)
+    s = state.read_state(spark, state_dir, TAG_DAY_SCHEMA)
     w = Window.partitionBy("trending_day").orderBy(F.desc("occurrences"), F.asc("tag"))
     return s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "trending_day", F.col("rank").cast("int").alias("rank"), "tag", "occurrences"

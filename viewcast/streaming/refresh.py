@@ -1,13 +1,17 @@
 """Incremental refresh of the regression feature table as snapshot batches arrive.
 
 Per-row features (views, tags, text) never change once a row is known; the
-channel features depend on every row of the channel.  Each batch therefore
-
-1. keeps only rows not seen before (anti-join on the row hash with the
-   append-only row store) and appends them;
-2. adds the new rows' per-channel sums to the channel aggregate table;
-3. recomputes the feature rows of the channels that received rows, and
-   carries every other feature row over unchanged.
+channel features depend on every row of the channel.  The row store and the
+feature table are both bucketed by channel (see :mod:`viewcast.streaming.state`),
+so all rows of a channel live in one bucket.  Each batch
+
+1. finds the buckets its rows fall into and reads only those buckets' known
+   rows;
+2. keeps the batch rows not seen before (anti-join on the row hash) and writes
+   the touched buckets of the row store anew;
+3. recomputes the channel statistics and feature rows of the touched buckets
+   from their complete rows; every other bucket of the feature table is
+   carried over untouched.
 
 Batch ``b`` reads only state written before ``b``, so a replay after a
 restart rewrites the same output.
@@ -15,6 +19,7 @@ restart rewrites the same output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,14 +42,6 @@ ROW_SCHEMA = T.StructType(
         T.StructField("tags_count", T.IntegerType()),
     ]
 )
-CHANNEL_SCHEMA = T.StructType(
-    [
-        T.StructField("channelTitle", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("views_sum", T.DoubleType()),
-        T.StructField("rate_sum", T.DoubleType()),
-    ]
-)
 FEATURE_SCHEMA = T.StructType(
     [
         T.StructField("_row_key", T.StringType()),
@@ -90,27 +87,23 @@ def _features(rows: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
-    rows_dir, ch_dir, feat_dir = f"{base}/rows", f"{base}/channels", f"{base}/features"
-    known = state.read_batches_before(spark, rows_dir, ROW_SCHEMA, batch_id)
-    new = regression_row_features(batch).join(known.select("_row_key"), "_row_key", "left_anti")
-    state.write_batch(new, rows_dir, batch_id)
-    new = spark.read.schema(ROW_SCHEMA).parquet(f"{rows_dir}/batch={batch_id}")
-    delta = new.where(F.col("channelTitle").isNotNull()).groupBy("channelTitle").agg(
+    rows_dir, feat_dir = f"{base}/rows", f"{base}/features"
+    key = ["channelTitle"]
+    part = regression_row_features(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = state.touched_buckets(part, key)
+        if not touched:
+            return
+        known = state.read_state(spark, rows_dir, ROW_SCHEMA, before=batch_id, buckets=touched)
+        new = part.join(known.select("_row_key"), "_row_key", "left_anti")
+        state.write_state(known.unionByName(new), rows_dir, batch_id, key)
+    finally:
+        part.unpersist()
+    rows = state.read_state(spark, rows_dir, ROW_SCHEMA, before=batch_id + 1, buckets=touched)
+    channels = rows.where(F.col("channelTitle").isNotNull()).groupBy("channelTitle").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("views").cast("double")).alias("views_sum"), F.sum("comment_rate").alias("rate_sum")
     )
-    prev_ch = state.read_version(spark, ch_dir, CHANNEL_SCHEMA, before=batch_id)
-    merged = prev_ch.unionByName(delta).groupBy("channelTitle").agg(
-        F.sum("n").alias("n"), F.sum("views_sum").alias("views_sum"), F.sum("rate_sum").alias("rate_sum")
-    )
-    state.write_version(merged, ch_dir, batch_id)
-    channels = state.read_version(spark, ch_dir, CHANNEL_SCHEMA)
-    changed = delta.select("channelTitle")
-    prev_feat = state.read_version(spark, feat_dir, FEATURE_SCHEMA, before=batch_id)
-    unchanged = prev_feat.join(changed, "channelTitle", "left_anti")
-    all_rows = known.unionByName(new)
-    touched = _features(all_rows.join(changed, "channelTitle", "left_semi"), channels)
-    no_channel = _features(new.where(F.col("channelTitle").isNull()), channels)
-    state.write_version(unchanged.unionByName(touched).unionByName(no_channel), feat_dir, batch_id)
+    state.write_state(_features(rows, channels), feat_dir, batch_id, key)
 
 
 def start_feature_refresh(
@@ -127,4 +120,4 @@ def start_feature_refresh(
 
 
 def read_features(spark: SparkSession, base: str) -> DataFrame:
-    return state.read_version(spark, f"{base}/features", FEATURE_SCHEMA).select(*OUTPUT_COLUMNS)
+    return state.read_state(spark, f"{base}/features", FEATURE_SCHEMA).select(*OUTPUT_COLUMNS)

@@ -1,4 +1,8 @@
-"""Current-row-per-video state table maintained by merging snapshot batches."""
+"""Current-row-per-video state table maintained by merging snapshot batches.
+
+The state holds one row per (video, trending day) and is bucketed by the day,
+so a batch of recent snapshots rewrites only the buckets of its days.
+"""
 
 from __future__ import annotations
 
@@ -69,8 +73,8 @@ def start_latest_upsert(
     rows = typed_stream(spark, source_dir, file_glob, max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read_version(spark, state_dir, DAY_SCHEMA, before=batch_id)
-        state.write_version(merge_snapshots(prev, batch), state_dir, batch_id)
+        part = batch.where(F.col("video_id").isNotNull()).select(*DAY_SCHEMA.fieldNames())
+        state.merge_state(spark, state_dir, DAY_SCHEMA, part, ["trending_day"], _best_per_day, batch_id)
 
     w = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -78,4 +82,4 @@ def start_latest_upsert(
 
 
 def read_latest(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current_rows(state.read_version(spark, state_dir, DAY_SCHEMA))
+    return current_rows(state.read_state(spark, state_dir, DAY_SCHEMA))
