@@ -374,6 +374,31 @@ def title_signal_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def channel_name_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Channel-name signals by class: share of names with a digit or a special
+    character (& @ # $ % - _), mean name length, and the mean log views of rows
+    whose channel name has or lacks each signal.
+
+    A missing channel name has neither signal and no length; negative view
+    counts have no log views.
+    """
+    typed = _valid_typed(spark, root)
+    name = F.col("channel_title")
+    digit = F.coalesce(text.channel_has_digit(name), F.lit(0))
+    special = F.coalesce(text.channel_has_special(name), F.lit(0))
+    lv = F.when(F.col("view_count") >= 0, F.log1p(F.col("view_count").cast("double")))
+    return typed.groupBy("is_trending").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(digit).alias("digit_share"),
+        F.avg(special).alias("special_share"),
+        F.avg(text.channel_name_len(name)).alias("mean_name_length"),
+        F.avg(F.when(digit == 1, lv)).alias("mean_log_views_with_digit"),
+        F.avg(F.when(digit == 0, lv)).alias("mean_log_views_without_digit"),
+        F.avg(F.when(special == 1, lv)).alias("mean_log_views_with_special"),
+        F.avg(F.when(special == 0, lv)).alias("mean_log_views_without_special"),
+    )
+
+
 def snapshot_view_growth(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day view growth of each video across its trending snapshots.
 
