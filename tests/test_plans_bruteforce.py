@@ -145,6 +145,51 @@ def test_fit_summary_and_coefficients(spark, fitted):
         assert math.isclose(by[name]["robust_se"], robust[i], rel_tol=1e-7)
 
 
+def _t_quantile(q, df):
+    """Student t quantile by bisection on a trapezoid integral of the density."""
+    c = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
+
+    def cdf(t):
+        g = np.linspace(0.0, t, 200_001)
+        dens = c * (1 + g * g / df) ** (-(df + 1) / 2)
+        return 0.5 + float(np.sum((dens[1:] + dens[:-1]) * np.diff(g)) / 2)
+
+    lo, hi = 0.0, 50.0
+    for _ in range(60):
+        mid = (lo + hi) / 2
+        lo, hi = (mid, hi) if cdf(mid) < q else (lo, mid)
+    return (lo + hi) / 2
+
+
+def test_coefficient_drift_against_pandas(spark, fitted):
+    f = fitted
+    got = {r["variable"]: r for r in regression.regression_coefficient_drift(spark, f["root"]).collect()}
+    stored = pd.read_parquet(f"{f['root']}/model_terms.parquet").drop_duplicates()
+    fresh = {r["variable"]: r for r in regression.hurdle_regression_fit(spark, f["root"]).collect()}
+    for i, name in enumerate(f["names"]):
+        assert math.isclose(fresh[name]["coefficient"], f["beta"][i], rel_tol=1e-7, abs_tol=1e-9)
+    crit = _t_quantile(0.975, f["n"] - f["k"])
+    st = {r.variable: r for r in stored.itertuples()}
+    assert set(got) == set(st) | set(fresh)
+    for name, g in got.items():
+        s, fr = st.get(name), fresh.get(name)
+        if s is None or fr is None:
+            assert g["drifted"] and g["difference"] is None
+            continue
+        diff = fr["coefficient"] - s.coefficient
+        assert math.isclose(g["difference"], diff, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(g["z_difference"], diff / math.hypot(fr["std_err"], s.std_err), rel_tol=1e-9, abs_tol=1e-12)
+        lo_s, hi_s = s.coefficient - crit * s.std_err, s.coefficient + crit * s.std_err
+        lo_f, hi_f = fr["coefficient"] - crit * fr["std_err"], fr["coefficient"] + crit * fr["std_err"]
+        assert math.isclose(g["stored_ci_low"], lo_s, rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(g["fresh_ci_high"], hi_f, rel_tol=1e-6, abs_tol=1e-9)
+        overlap = lo_f <= hi_s and lo_s <= hi_f
+        assert g["intervals_overlap"] == overlap
+        flipped = bool(fr["is_significant"]) != bool(s.is_significant)
+        assert g["significance_changed"] == flipped
+        assert g["drifted"] == ((not overlap) or flipped)
+
+
 def test_residual_jobs(spark, fitted):
     f = fitted
     e, n, k, mse, h = f["e"], f["n"], f["k"], f["mse"], f["h"]

@@ -232,6 +232,60 @@ def hurdle_regression_fit(spark: SparkSession, root: str, out_dir: str | None =
     return written
 
 
+def regression_coefficient_drift(spark: SparkSession, root: str, level: float = 0.95) -> DataFrame:
+    """A fresh fit of the log-views regression against the stored coefficient table
+    (``model_terms``), to tell when the served coefficients need refitting.
+
+    One row per design term found in either table: both estimates, their
+    difference and its z score (difference over the root of the summed
+    variances, the two fits taken as independent), both confidence intervals at
+    ``level`` (Student t with the fresh fit's residual degrees of freedom),
+    whether the intervals overlap, and whether the term's significance changed.
+    A term missing from one side has nulls there and counts as drifted.
+    ``drifted`` marks terms whose intervals do not overlap, whose significance
+    flipped, or that exist on one side only.  Identical repeated stored rows
+    count once.
+    """
+    _, fit = fitted_model(spark, root)
+    fresh = spark.createDataFrame(_coefficient_rows(fit, fit.heteroskedastic), COEF_SCHEMA)
+    crit = F.lit(special.t_ppf(0.5 + level / 2, fit.df_resid))
+    stored = tables.model_terms(spark, root).dropDuplicates()
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        b, se = F.col("coefficient"), F.col("std_err")
+        return df.select(
+            "variable",
+            b.alias(f"{prefix}_coefficient"),
+            se.alias(f"{prefix}_std_err"),
+            (b - crit * se).alias(f"{prefix}_ci_low"),
+            (b + crit * se).alias(f"{prefix}_ci_high"),
+            F.col("is_significant").alias(f"{prefix}_significant"),
+        )
+
+    j = side(stored, "stored").join(side(fresh, "fresh"), "variable", "full")
+    diff = F.col("fresh_coefficient") - F.col("stored_coefficient")
+    pooled = F.sqrt(F.col("fresh_std_err") ** 2 + F.col("stored_std_err") ** 2)
+    overlap = (F.col("fresh_ci_low") <= F.col("stored_ci_high")) & (F.col("stored_ci_low") <= F.col("fresh_ci_high"))
+    changed = F.col("fresh_significant") != F.col("stored_significant")
+    one_sided = F.col("fresh_coefficient").isNull() | F.col("stored_coefficient").isNull()
+    return j.select(
+        "variable",
+        "stored_coefficient",
+        "fresh_coefficient",
+        diff.alias("difference"),
+        F.when(pooled > 0, diff / pooled).alias("z_difference"),
+        "stored_ci_low",
+        "stored_ci_high",
+        "fresh_ci_low",
+        "fresh_ci_high",
+        overlap.alias("intervals_overlap"),
+        "stored_significant",
+        "fresh_significant",
+        changed.alias("significance_changed"),
+        (one_sided | ~F.coalesce(overlap, F.lit(False)) | F.coalesce(changed, F.lit(False))).alias("drifted"),
+    )
+
+
 def regression_fit_summary(spark: SparkSession, root: str) -> DataFrame:
     _, fit = fitted_model(spark, root)
     robust = fit.heteroskedastic
