@@ -60,6 +60,36 @@ def test_describe_summary_matches_pandas(spark, eligible_pandas):
             assert r["q25"] == np.percentile(s, 25) and r["q75"] == np.percentile(s, 75)
 
 
+def _chi2(table):
+    t = np.asarray(table, dtype=float)
+    exp = t.sum(1, keepdims=True) * t.sum(0, keepdims=True) / t.sum()
+    dof = (t.shape[0] - 1) * (t.shape[1] - 1)
+    diff = np.abs(t - exp)
+    if dof == 1:
+        diff = np.maximum(diff - 0.5, 0.0)
+    return float((diff**2 / exp).sum())
+
+
+def test_contingency_cells_and_chi_square_match_pandas(spark, eligible_pandas):
+    root = data_dir("odd")
+    got = classifier.feature_contingency_cells(spark, root).collect()
+    tests = {r["variable"]: r for r in classifier.classifier_feature_tests(spark, root).collect() if r["test"] == "chi_square"}
+    e = eligible_pandas
+    for var in ["tags_in_title", "is_weekend", "time_period", "category"]:
+        ct = pd.crosstab(e[var].astype(str), e["is_trending"]).reindex(columns=[0, 1], fill_value=0)
+        mine = {r["level"]: r for r in got if r["variable"] == var}
+        assert set(mine) == set(ct.index)
+        for level, row in ct.iterrows():
+            assert (mine[level]["ordinary"], mine[level]["trending"]) == (row[0], row[1])
+            assert math.isclose(mine[level]["share_of_trending"], row[1] / ct[1].sum(), rel_tol=1e-12)
+        order = sorted(ct.index, key=lambda lv: (-(ct.loc[lv, 0] + ct.loc[lv, 1]), lv))
+        assert [mine[lv]["level_rank"] for lv in order] == list(range(1, len(order) + 1))
+        text = "; ".join(f"{lv}: ordinary={ct.loc[lv, 0]}, trending={ct.loc[lv, 1]}" for lv in order[:5])
+        assert all(r["table_text"] == text for r in mine.values())
+        if ct.shape[0] > 1:
+            assert math.isclose(tests[var]["statistic"], _chi2(ct.to_numpy()), rel_tol=1e-9, abs_tol=1e-12)
+
+
 def test_balanced_sample_sizes(spark, eligible_pandas):
     out = classifier.classifier_dataset_build(spark, data_dir("odd"), out_dir=tempfile.mkdtemp(prefix="viewcast-ds-"))
     got = out.toPandas()

@@ -206,6 +206,15 @@ def classifier_feature_scaling_stats(spark: SparkSession, root: str) -> DataFram
     return scaling_stats(eligible_features(spark, root))
 
 
+CHI_SQUARE_VARIABLES = ["tags_in_title", "is_weekend", "time_period", "category"]
+
+
+def _levels_long(f: DataFrame, variables: list[str]) -> DataFrame:
+    """(is_trending, variable, level as text) rows, one per row and variable."""
+    structs = [F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("level")) for c in variables]
+    return f.select("is_trending", F.explode(F.array(*structs)).alias("r")).select("is_trending", "r.*")
+
+
 def classifier_feature_tests(spark: SparkSession, root: str) -> DataFrame:
     """Welch t tests (3) and chi-square tests of independence (4) against the class."""
     f = cut_lineage(eligible_features(spark, root))
@@ -223,11 +232,8 @@ def classifier_feature_tests(spark: SparkSession, root: str) -> DataFrame:
         else:
             t, df, p = tests_stat.welch_t(r1[f"{c}__m"], r1[f"{c}__v"], r1["n"], r0[f"{c}__m"], r0[f"{c}__v"], r0["n"])
         rows.append(("welch_t", c, t, df, p, (p is not None and p < 0.05)))
-    cat_vars = ["tags_in_title", "is_weekend", "time_period", "category"]
-    long = f.select(
-        "is_trending",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("level")) for c in cat_vars])).alias("r"),
-    ).select("is_trending", "r.*")
+    cat_vars = CHI_SQUARE_VARIABLES
+    long = _levels_long(f, cat_vars)
     # Contingency cells: one per (variable, level, class), bounded by the levels.
     cells = long.groupBy("variable", "level", "is_trending").agg(F.count(F.lit(1)).alias("n")).collect()
     n_class = {k: v["n"] for k, v in by.items()}
@@ -247,6 +253,41 @@ def classifier_feature_tests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def feature_contingency_cells(spark: SparkSession, root: str, text_levels: int = 5) -> DataFrame:
+    """Cells of the level x class tables behind the chi-square feature tests.
+
+    One row per (variable, level) of tags_in_title, is_weekend, time_period and
+    category over all eligible rows: rows of ordinary and trending videos, the
+    level's share of each class, and its rank by rows (ties by level text).
+    ``table_text`` repeats on every row of a variable the one-line summary of
+    its table, ``level: ordinary=n0, trending=n1`` for the ``text_levels``
+    largest levels in rank order, joined by ``; ``.  Cell counts are summed
+    map-side; only the few level rows of each variable are ranked.
+    """
+    f = eligible_features(spark, root)
+    cells = _levels_long(f, CHI_SQUARE_VARIABLES).groupBy("variable", "level").agg(
+        F.count_if(F.col("is_trending") == 0).alias("ordinary"),
+        F.count_if(F.col("is_trending") == 1).alias("trending"),
+    )
+    per_var = Window.partitionBy("variable")
+    rank_w = per_var.orderBy(F.desc(F.col("ordinary") + F.col("trending")), F.asc_nulls_last("level"))
+    ranked = cells.select(
+        "variable",
+        "level",
+        F.row_number().over(rank_w).cast("int").alias("level_rank"),
+        "ordinary",
+        "trending",
+        (F.col("ordinary") / F.sum("ordinary").over(per_var)).alias("share_of_ordinary"),
+        (F.col("trending") / F.sum("trending").over(per_var)).alias("share_of_trending"),
+    )
+    piece = F.format_string("%s: ordinary=%d, trending=%d", F.coalesce("level", F.lit("null")), "ordinary", "trending")
+    texts = ranked.where(F.col("level_rank") <= text_levels).groupBy("variable").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("level_rank", piece.alias("t")))), lambda x: x["t"]), "; ")
+        .alias("table_text")
+    )
+    return ranked.join(texts, "variable")
+
+
 # ---------------------------------------------------------------------------
 # Model training and use
 
