@@ -135,6 +135,20 @@ def test_title_signal_rates_match_pandas(spark):
         assert math.isclose(r["tag_in_title_share"], float(np.mean(tin)), rel_tol=1e-12)
 
 
+def test_top_feature_labels_follow_importance(spark):
+    root = data_dir("sf0.001")
+    imp = classifier.trend_feature_importance(spark, root).where("rank IS NOT NULL").toPandas()
+    got = classifier.trend_top_feature_labels(spark, root).toPandas().sort_values("rank")
+    want = imp.sort_values("rank").head(12)
+    assert got["feature"].tolist() == want["feature"].tolist()
+    for prefix_free, name in zip(got["label"], got["feature"]):
+        expect = name
+        for prefix in ["num_", "cat_", "category_", "time_period_"]:
+            expect = expect[len(prefix):] if expect.startswith(prefix) else expect
+        assert prefix_free == expect
+    assert all((d == "raises") == (c > 0) for d, c in zip(got["direction"], got["coefficient"]))
+
+
 def test_model_save_and_reload_scores_identically(spark):
     from pyspark.ml import PipelineModel
 

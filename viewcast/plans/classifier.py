@@ -428,6 +428,20 @@ def trend_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("rank", "feature", "coefficient", "abs_coefficient").unionByName(icpt)
 
 
+def trend_top_feature_labels(spark: SparkSession, root: str, k: int = 12) -> DataFrame:
+    """The ``k`` largest coefficients of the saved trend model (intercept excluded)
+    with a display label (feature name without its 'num_', 'cat_', 'category_',
+    'time_period_' prefixes) and the direction of the effect."""
+    ranked = trend_feature_importance(spark, root).where(F.col("rank") <= k)
+    return ranked.select(
+        "rank",
+        "feature",
+        text.strip_feature_prefix("feature").alias("label"),
+        "coefficient",
+        F.when(F.col("coefficient") > 0, "raises").when(F.col("coefficient") < 0, "lowers").otherwise("none").alias("direction"),
+    )
+
+
 def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Score the rebuilt hold-out part with the saved (reloaded) model."""
     from pyspark.ml import PipelineModel
