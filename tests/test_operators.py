@@ -14,6 +14,7 @@ from viewcast.operators import linear, metrics, tests_stat
 from viewcast.operators.joins import join_group_stats
 from viewcast.operators.ranking import global_rank, running_sums
 from viewcast.operators.sampling import kfold, sample_per_group, stratified_parts, unit_hash
+from viewcast.operators.smoothing import savgol_smooth
 
 
 def test_special_functions_known_values():
@@ -245,3 +246,39 @@ def test_assert_complete(spark):
     assert_complete(df, ["a"])
     with pytest.raises(ValueError):
         assert_complete(df, ["a", "b"])
+
+
+def savgol_brute(y: np.ndarray, window: int, polyorder: int) -> np.ndarray:
+    """Savitzky-Golay by one least-squares fit per window; edges fitted to the first/last window."""
+    n, h = len(y), window // 2
+    out = np.empty(n)
+    j = np.arange(-h, h + 1, dtype=float)
+    for i in range(h, n - h):
+        out[i] = np.polyval(np.polyfit(j, y[i - h : i + h + 1], polyorder), 0.0)
+    pos = np.arange(window, dtype=float)
+    head = np.polyfit(pos, y[:window], polyorder)
+    tail = np.polyfit(pos, y[n - window :], polyorder)
+    out[:h] = np.polyval(head, pos[:h])
+    out[n - h :] = np.polyval(tail, pos[window - h :])
+    return out
+
+
+def test_savgol_smooth_matches_per_window_fits(spark):
+    rng = np.random.default_rng(7)
+    n = 403
+    x = np.round(rng.uniform(0, 10, n), 1)  # rounded so the order has ties, broken by id
+    y = np.sin(x) + rng.normal(0, 0.3, n)
+    y[5] = 40.0  # one far outlier
+    pdf = pd.DataFrame({"id": np.arange(n), "x": x, "y": y})
+    df = spark.createDataFrame(pdf).repartition(5)
+    want_order = pdf.sort_values(["x", "id"]).reset_index(drop=True)
+    for window, order in [(21, 3), (51, 2), (403, 3)]:
+        got = (
+            savgol_smooth(df, [F.asc("x"), F.asc("id")], "y", window, order, "rank", "s")
+            .toPandas()
+            .sort_values("rank")
+        )
+        assert got["rank"].tolist() == list(range(1, n + 1))
+        assert got["id"].tolist() == want_order["id"].tolist()
+        want = savgol_brute(want_order["y"].to_numpy(), window, order)
+        assert np.allclose(got["s"].to_numpy(), want, atol=1e-9), (window, order)

@@ -14,6 +14,7 @@ JOBS = {
     "roc_curve_points": predictions.roc_curve_points,
     "roc_auc_by_model_version": predictions.roc_auc_by_model_version,
     "residual_trend_by_fitted_bucket": regression.residual_trend_by_fitted_bucket,
+    "residual_smooth_curve": regression.residual_smooth_curve,
     "log_views_quantiles": regression.log_views_quantiles,
 }
 

@@ -239,6 +239,27 @@ def test_trend_buckets_and_intervals(spark, fitted):
     assert np.allclose(np.sort(got_pi["lower"]), np.sort(lower), rtol=1e-7)
 
 
+def test_residual_smooth_curve(spark, fitted):
+    from tests.test_operators import savgol_brute
+
+    f = fitted
+    pdf = f["pdf"].copy()
+    pdf["fitted"] = f["x"] @ f["beta"]
+    pdf["residual"] = f["e"]
+    pdf = pdf.sort_values(["fitted", "video_id", "residual"], na_position="first").reset_index(drop=True)
+    n = len(pdf)
+    w = max(50, n // 20)
+    w += 1 - w % 2
+    got = regression.residual_smooth_curve(spark, f["root"]).toPandas().sort_values("rank")
+    assert len(got) == n and set(got["window"]) == {w}
+    assert np.allclose(got["residual"].to_numpy(), pdf["residual"].to_numpy(), atol=1e-9)
+    if n > w:
+        want = savgol_brute(pdf["residual"].to_numpy(), w, 3)
+        assert np.allclose(got["smooth_residual"].to_numpy(), want, atol=1e-8)
+    else:
+        assert got["smooth_residual"].isna().all()
+
+
 def test_approximate_jobs_within_bounds(spark, raw_odd):
     root = data_dir("sf0.01")
     q = videos.approx_views_quantiles(spark, root).toPandas().set_index("channel_id")

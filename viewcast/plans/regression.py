@@ -22,6 +22,7 @@ from viewcast.operators import cleaning, linear
 from viewcast.operators.joins import join_group_stats
 from viewcast.operators.ranking import exact_quantiles, global_rank
 from viewcast.operators.sampling import sample_per_group
+from viewcast.operators.smoothing import savgol_smooth
 from viewcast.session import cut_lineage, ship_package, work_dir
 from viewcast.sources import reports, tables
 
@@ -462,6 +463,32 @@ def residual_trend_by_fitted_bucket(spark: SparkSession, root: str, buckets: int
     )
 
 
+def smooth_window(n: int) -> int:
+    """Odd smoother length of about a twentieth of the rows (at least 51)."""
+    w = max(50, n // 20)
+    return w + 1 if w % 2 == 0 else w
+
+
+def residual_smooth_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Residuals along the fitted values with a cubic Savitzky-Golay smooth.
+
+    Rows are ranked by fitted value (ties by video_id, then residual); the
+    smoother's length follows :func:`smooth_window`.  With no more rows than
+    that length there is no curve and ``smooth_residual`` is null.
+    """
+    d, fit = fitted_model(spark, root)
+    diag = linear.row_diagnostics(d, fit, ["video_id"]).select("video_id", "fitted", "residual")
+    order = [F.asc("fitted"), F.asc_nulls_first("video_id"), F.asc("residual")]
+    w = smooth_window(fit.n)
+    if fit.n <= w:
+        out = global_rank(diag, order, "rank").withColumn("smooth_residual", F.lit(None).cast("double"))
+    else:
+        out = savgol_smooth(diag, order, "residual", w, 3, "rank", "smooth_residual")
+    return out.select(
+        F.col("rank").cast("long"), "video_id", "fitted", "residual", "smooth_residual", F.lit(w).alias("window")
+    )
+
+
 def residual_normality_ks(spark: SparkSession, root: str) -> DataFrame:
     """One-sample Kolmogorov-Smirnov test of the residuals against N(mean, sd)."""
     from pyspark.ml.stat import KolmogorovSmirnovTest
