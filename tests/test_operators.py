@@ -282,3 +282,17 @@ def test_savgol_smooth_matches_per_window_fits(spark):
         assert got["id"].tolist() == want_order["id"].tolist()
         want = savgol_brute(want_order["y"].to_numpy(), window, order)
         assert np.allclose(got["s"].to_numpy(), want, atol=1e-9), (window, order)
+
+
+def test_savgol_smooth_keeps_precision_with_a_wide_window(spark):
+    n, window = 120_000, 6_001
+    h = window // 2
+    rng = np.random.default_rng(11)
+    y = rng.normal(0, 1, n) + 1e3  # a large offset makes cancellation in the prefix sums visible
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(n), "y": y})).repartition(8)
+    got = savgol_smooth(df, [F.asc("id")], "y", window, 3, "rank", "s").select("rank", "s").toPandas()
+    got = got.sort_values("rank")["s"].to_numpy()
+    j = np.arange(-h, h + 1, dtype=float)
+    c = 3.0 * (3 * h * h + 3 * h - 1 - 5 * j * j) / ((2 * h - 1) * (2 * h + 1) * (2 * h + 3))
+    want = np.convolve(y, c[::-1], mode="valid")
+    assert np.allclose(got[h : n - h], want, rtol=0, atol=1e-10)
