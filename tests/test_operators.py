@@ -296,3 +296,14 @@ def test_savgol_smooth_keeps_precision_with_a_wide_window(spark):
     c = 3.0 * (3 * h * h + 3 * h - 1 - 5 * j * j) / ((2 * h - 1) * (2 * h + 1) * (2 * h + 3))
     want = np.convolve(y, c[::-1], mode="valid")
     assert np.allclose(got[h : n - h], want, rtol=0, atol=1e-10)
+
+
+def test_savgol_smooth_rejects_bad_windows(spark):
+    import pytest
+
+    df = spark.range(10).withColumn("y", F.col("id").cast("double"))
+    for window, order in [(20, 3), (3, 2), (21, 4)]:
+        with pytest.raises(ValueError):
+            savgol_smooth(df, [F.asc("id")], "y", window, order)
+    with pytest.raises(ValueError):
+        savgol_smooth(df, [F.asc("id")], "y", 11, 3)
