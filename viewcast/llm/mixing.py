@@ -101,7 +101,10 @@ def mix_sources(
         .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
         .select(F.col("source").alias("cut_source"), F.col("bucket").alias("cut"), "before")
     )
-    plan = plan.join(last_range, F.col("plan_source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
+    # One row per source, written first: both joins below can then split a large source.
+    plan = cut_lineage(
+        plan.join(last_range, F.col("plan_source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
+    )
     planned = sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
     out = ["doc_id", "source", "size", "source_size", "target"]
     whole = planned.where(F.col("cut").isNull() | (F.col("bucket") != F.col("cut"))).select(
@@ -110,7 +113,9 @@ def mix_sources(
     )
     order = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     left = F.col("rest") - F.col("before") - (F.sum("size").over(order) - F.col("size"))
-    border = planned.where(F.col("bucket") == F.col("cut")).withColumn("left", left).select(
+    # Joined by range too, so that a large source is not gathered for its one border range.
+    border = sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("bucket") == F.col("cut")))
+    border = border.withColumn("left", left).select(
         *out,
         (F.col("size") * F.col("passes") + F.greatest(F.lit(0), F.least("size", "left"))).alias("taken"),
     )
