@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -30,6 +32,21 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LOOKAHEAD = 3
 
 
+class _Known(dict):
+    """The ids of pieces seen before; a new piece is encoded when it is asked for."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]], most: int):
+        self.encode, self.most = encode, most
+
+    def __missing__(self, piece: str) -> list[int]:
+        ids = self.encode(piece.encode("utf-8", "surrogatepass"))
+        if len(piece) <= 32:
+            if len(self) >= self.most:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class TreeEncoder:
     """Encodes and decodes with the ranks of one vocabulary file.
 
@@ -42,21 +59,11 @@ class TreeEncoder:
         self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.tokens = {r: t for t, r in ranks.items()}
         self.split = regex.compile(PATTERN)
-        self.leaf_chars, self.leaf_bytes, self.remembered = leaf_chars, leaf_bytes, remembered
-        self.known: dict[str, list[int]] = {}
+        self.leaf_chars, self.leaf_bytes = leaf_chars, leaf_bytes
+        self.known = _Known(self.encode_piece, remembered)
 
     def encode(self, text: str) -> list[int]:
-        known, out = self.known, []
-        for piece in self.pieces(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.encode_piece(piece.encode("utf-8", "surrogatepass"))
-                if len(piece) <= 32:
-                    if len(known) >= self.remembered:
-                        known.clear()
-                    known[piece] = ids
-            out += ids
-        return out
+        return list(chain.from_iterable(map(self.known.__getitem__, self.pieces(text))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -142,8 +149,10 @@ def encode_texts(docs: DataFrame, rank_file: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [encoder.encode(t) for t in part.column(1).to_pylist()]
-                yield pa.record_batch([part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                ids = [np.array(encoder.encode(t), dtype=np.int32) for t in part.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.record_batch([part.column(0), column], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
@@ -160,7 +169,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [encoder.decode(i) for i in part.column(1).to_pylist()]
+                texts = [encoder.decode(i.values.to_numpy().tolist()) for i in part.column(1)]
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "bytes"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
