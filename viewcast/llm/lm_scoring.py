@@ -22,7 +22,7 @@ BYTES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
 END = 0
 GROUPS = 32
 CLASSES, CLASS_WORDS = 32, 32
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 
 
 @lru_cache(maxsize=2)
@@ -42,7 +42,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     data = np.frombuffer(b" " + b" ".join(texts).translate(LOWER) + b" ", dtype=np.uint8)
     edges = np.flatnonzero(np.diff(SPACES[data]))
     start, end = edges[::2] + 1, edges[1::2] + 1
-    room = 1 << len(data).bit_length()
+    room = max(2 * CHUNK, 1 << len(data).bit_length())
     up, down = _powers(room, STEP), _powers(room, pow(STEP, -1, 2**64))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * up[: len(data)], dtype=np.uint64)])
     h = (sums[end] - sums[start]) * down[start]
@@ -153,8 +153,12 @@ def score_documents(
 
     sample = _sample(training, train_rows)
     model = GatedLM(hidden, CLASSES, CLASS_WORDS, GROUPS)
-    h, group, sizes = word_hashes(sample) if sample else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    model.fit(_with_ends(number(h, group, hashes, place)[0], sizes, END)[:train_words], epochs)
+    stream, words_left = [np.zeros(0, np.int64)], train_words
+    for part in _chunks(sample):
+        h, group, sizes = word_hashes(sample[part])
+        stream.append(_with_ends(number(h, group, hashes, place)[0], sizes, END)[: max(words_left, 0)])
+        words_left -= len(stream[-1])
+    model.fit(np.concatenate(stream), epochs)
     ends = int(counts.where(F.col("word") == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0])
     shared = spark.sparkContext.broadcast((model, hashes, numbers, place, np.log10(np.maximum(mass, 0.5))))
 
