@@ -15,7 +15,7 @@ once, however many copies it holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -59,16 +59,18 @@ class _Hasher:
         return h
 
 
-def runs(data: np.ndarray, sizes: np.ndarray, length: int, hot: np.ndarray) -> dict[str, np.ndarray]:
+def runs(
+    data: np.ndarray, sizes: np.ndarray, length: int, hot: Callable[[np.ndarray], np.ndarray] | None = None
+) -> dict[str, np.ndarray]:
     """The strings of ``length`` bytes inside each text, as runs of neighbours with the same anchor.
 
     ``first`` and ``last``: where the run's strings start; ``anchor`` and ``whole``: hashes of the anchor
-    and of the run's text; ``text``: the row.  Strings with an anchor in ``hot`` are runs of
-    their own, and their own anchors.
+    and of the run's text; ``skip``: where in the run the anchor is; ``text``: the row.  Strings whose
+    anchor is ``hot`` are runs of their own and their own anchors, with a ``skip`` of -1.
     """
     n, k = len(data), min(KMER, length)
     if n < length:
-        return {c: np.zeros(0, np.int64) for c in ("first", "last", "anchor", "whole", "text")}
+        return {c: np.zeros(0, np.int64) for c in ("first", "last", "anchor", "whole", "skip", "text")}
     hashed = _Hasher(data)
     kmers = hashed(slice(0, n - k + 1), slice(k, n + 1))
     place = np.uint64((1 << n.bit_length()) - 1)
@@ -89,16 +91,18 @@ def runs(data: np.ndarray, sizes: np.ndarray, length: int, hot: np.ndarray) -> d
     done = np.concatenate([new[1:], [True]])
     done[:-1] |= ~inside[1:]
     first, last = np.flatnonzero(new & inside), np.flatnonzero(done & inside)
-    anchor = kmers[(low[first] & place).astype(np.int64)].view(np.int64) & ~1  # the last bit is a mark
+    at = (low[first] & place).astype(np.int64)
+    anchor, skip = kmers[at].view(np.int64), at - first
     whole = hashed(first, last + length).view(np.int64)
-    common = _among(anchor, hot)
+    common = hot(anchor) if hot else np.zeros(0, dtype=bool)
     if common.any():
         start, _ = _spread(first[common], (last - first + 1)[common])
         single = hashed(start, start + length).view(np.int64)
         join = lambda a, b: np.concatenate([a[~common], b])
         first, last, anchor, whole = join(first, start), join(last, start), join(anchor, single), join(whole, single)
+        skip = join(skip, np.full(len(start), -1))
     text = np.searchsorted(ends, first, side="right")
-    return {"first": first, "last": last, "anchor": anchor, "whole": whole, "text": text}
+    return {"first": first, "last": last, "anchor": anchor, "whole": whole, "skip": skip, "text": text}
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -125,7 +129,7 @@ def pack_texts(docs: DataFrame) -> DataFrame:
                 if i == len(texts) or (size and size + len(texts[i]) > PACK):
                     own = texts[first:i]
                     if own:
-                        data = pa.compress(b"".join(own), codec="zstd", asbytes=True)
+                        data = _zip(np.frombuffer(b"".join(own), np.uint8))
                         sizes = np.array([len(t) for t in own], dtype=np.int64)
                         row = [[ids[first:i].tobytes()], [sizes.tobytes()], [data]]
                         yield pa.record_batch([pa.array(c, pa.binary()) for c in row], ["ids", "sizes", "data"])
@@ -138,14 +142,35 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 
 def _unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids, sizes = np.frombuffer(row.ids, np.int64), np.frombuffer(row.sizes, np.int64)
-    total = int(sizes.sum())
-    data = pa.decompress(row.data, total, codec="zstd", asbytes=True) if total else b""
-    return ids, sizes, np.frombuffer(data, np.uint8)
+    return ids, sizes, _unzip(row.data, sizes.sum(), np.uint8)
 
 
-def _longs(parts) -> np.ndarray:
-    """Arrays of longs, stored as bytes, put together; none if there are no parts."""
-    return np.frombuffer(b"".join(parts), np.int64) if parts is not None else np.zeros(0, np.int64)
+def _zip(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unzip(packed: bytes, n: int, kind: type) -> np.ndarray:
+    size = int(n) * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(packed, size, codec="zstd", asbytes=True) if size else b"", kind)
+
+
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (hashes.view(np.uint64) % np.uint64(shards)).astype(np.int64)
+
+
+def _short(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash, then 31 of its upper bits: all that is needed to tell anchors apart.
+
+    Two anchors that are taken for one only cost a needless comparison.
+    """
+    return (_shard(hashes, shards) << 31) | ((hashes >> 33) & 0x7FFFFFFF)
+
+
+def _told(answers, field: str, shards: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for the anchors that the answers to a pack name."""
+    known = [np.frombuffer(a[field], np.uint32).astype(np.int64) | (a["shard"] << 31) for a in ([] if answers is None else answers)]
+    known = np.sort(np.concatenate(known)) if known else np.zeros(0, np.int64)
+    return lambda anchors: _among(_short(anchors, shards), known)
 
 
 def shared_anchors(packs: DataFrame, length: int, shards: int, hot_packs: int) -> DataFrame:
@@ -154,33 +179,32 @@ def shared_anchors(packs: DataFrame, length: int, shards: int, hot_packs: int) -
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (r for f in frames for r in f.itertuples()):
             _, sizes, data = _unpack(row)
-            found = runs(data, sizes, length, np.zeros(0, np.int64))
-            order = np.argsort(found["anchor"], kind="stable")  # keeps the texts of an anchor in order
-            anchor, text = found["anchor"][order], found["text"][order]
-            start = np.flatnonzero(np.diff(anchor, prepend=anchor[:1] - 1))
+            found = runs(data, sizes, length)
+            short = _short(found["anchor"], shards)
+            order = np.argsort(short, kind="stable")  # keeps the texts of an anchor in order
+            short, text = short[order], found["text"][order]
+            start = np.flatnonzero(np.diff(short, prepend=-1))
             if len(start):
                 twice = np.maximum.reduceat(text, start) != text[start]
-                code = anchor[start] | twice
-                shard = (code >> 1) % shards
-                order = np.argsort(shard, kind="stable")
-                cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                asked = [code[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+                code = (((short[start] & 0x7FFFFFFF) << 1) | twice).astype(np.uint32)
+                cuts = np.searchsorted(short[start] >> 31, np.arange(shards + 1))
+                asked = [code[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
                 yield pd.DataFrame({"pack": row.pack, "shard": np.arange(shards), "anchors": asked})
 
     def answer(pdf: pd.DataFrame) -> pd.DataFrame:
-        codes = np.sort(_longs(pdf["anchors"]))
-        anchor = codes & ~1
-        start = np.flatnonzero(np.diff(anchor, prepend=anchor[:1] - 2))
+        own = [np.frombuffer(a, np.uint32) for a in pdf["anchors"]]
+        codes = np.sort(np.concatenate(own))
+        anchor = codes >> 1
+        start = np.flatnonzero(np.diff(anchor.astype(np.int64), prepend=-1))
         seen = np.diff(start, append=len(anchor))
         again = (seen > 1) | ((codes[start + seen - 1] & 1) == 1)
         shared, hot = anchor[start[again]], anchor[start[seen > hot_packs]]
-        own = [np.frombuffer(a, np.int64) & ~1 for a in pdf["anchors"]]
-        pick = lambda known: [a[_among(a, known)].tobytes() for a in own]
-        return pd.DataFrame({"pack": pdf["pack"], "shared": pick(shared), "hot": pick(hot)})
+        pick = lambda known: [a[_among(a, known)].tobytes() for a in (x >> 1 for x in own)]
+        return pd.DataFrame({"pack": pdf["pack"], "shard": pdf["shard"], "shared": pick(shared), "hot": pick(hot)})
 
     asked = packs.mapInPandas(ask, "pack long, shard long, anchors binary")
-    answers = asked.groupBy("shard").applyInPandas(answer, "pack long, shared binary, hot binary")
-    return answers.groupBy("pack").agg(F.collect_list("shared").alias("shared"), F.collect_list("hot").alias("hot"))
+    answers = asked.groupBy("shard").applyInPandas(answer, "pack long, shard long, shared binary, hot binary")
+    return answers.groupBy("pack").agg(F.collect_list(F.struct("shard", "shared", "hot")).alias("anchors"))
 
 
 def first_owners(
@@ -225,74 +249,84 @@ def first_owners(
 
 def repeated_strings(packs: DataFrame, length: int, shards: int) -> DataFrame:
     """For each pack, the stretches of its runs that a document with a smaller id has too."""
-    parts = ["anchor", "whole", "size", "low", "high"]
+    parts = {"size": np.int32, "skip": np.int16, "low": np.int64, "high": np.int64}
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (r for f in frames for r in f.itertuples()):
             ids, sizes, data = _unpack(row)
-            hot = np.sort(_longs(row.hot))
-            found = runs(data, sizes, length, hot)
-            known = np.sort(_longs(row.shared))
-            wanted = _among(found["anchor"], known) | (found["anchor"] == found["whole"])
-            order = np.flatnonzero(wanted)
+            found = runs(data, sizes, length, _told(row.anchors, "hot", shards))
+            shared = _told(row.anchors, "shared", shards)
+            order = np.flatnonzero(shared(found["anchor"]) | (found["skip"] < 0))
             order = order[np.argsort(found["whole"][order], kind="stable")]
             whole, doc = found["whole"][order], ids[found["text"][order]]
             start = np.flatnonzero(np.diff(whole, prepend=whole[:1] - 1))
             if not len(start):
                 continue
-            one = order[start]
+            # In the order of the text, the columns of a shard compress well.
+            by = np.argsort(order[start])
+            one = order[start][by]
             size = found["last"][one] - found["first"][one] + length
-            columns = [found["anchor"][one], whole[start], size, np.minimum.reduceat(doc, start), np.maximum.reduceat(doc, start)]
-            shard = (columns[0] >> 1) % shards
+            columns = [size, found["skip"][one], np.minimum.reduceat(doc, start)[by], np.maximum.reduceat(doc, start)[by]]
+            shard = _shard(found["anchor"][one], shards)
             for s in np.unique(shard):
                 own = np.flatnonzero(shard == s)
-                text = data[_spread(found["first"][one[own]], size[own])[0]].tobytes()
-                packed = pa.compress(text, codec="zstd", asbytes=True)
-                yield pd.DataFrame({"pack": row.pack, "shard": [s], "text": [packed], **{c: [v[own].tobytes()] for c, v in zip(parts, columns)}})
+                text = data[_spread(found["first"][one[own]], size[own])[0]]
+                sent = {c: [_zip(v[own].astype(kind))] for v, (c, kind) in zip(columns, parts.items())}
+                yield pd.DataFrame({"pack": row.pack, "shard": [s], "text": [_zip(text)], "runs": [len(own)], **sent})
 
     def answer(pdf: pd.DataFrame) -> pd.DataFrame:
-        anchor, whole, size, low, high = (_longs(pdf[c]) for c in parts)
-        own = np.array([len(w) // 8 for w in pdf["whole"]])
+        own = pdf["runs"].to_numpy()
+        unzip = lambda c: np.concatenate([_unzip(v, n, parts[c]) for v, n in zip(pdf[c], own)])
+        size, skip, low, high = map(unzip, parts)
         ends = np.cumsum(own)
+        texts, anchors, wholes = [], [], []
+        for text, a, b in zip(pdf["text"], ends - own, ends):
+            text = _unzip(text, int(size[a:b].sum()), np.uint8)
+            hashed, start = _Hasher(text), np.cumsum(size[a:b]) - size[a:b]
+            whole = hashed(start, start + size[a:b])
+            at = start + np.maximum(skip[a:b], 0)
+            anchors.append(np.where(skip[a:b] < 0, whole, hashed(at, at + min(KMER, length))).view(np.int64))
+            wholes.append(whole.view(np.int64))
+            texts.append(text)
+        anchor, whole = np.concatenate(anchors), np.concatenate(wholes)
         order = np.argsort(whole, kind="stable")
         start = np.flatnonzero(np.diff(whole[order], prepend=whole[order[:1]] - 1))
-        one = order[start]
-        keep = np.zeros(len(whole), dtype=bool)
-        keep[one] = True
-        texts = []
-        for text, a, b in zip(pdf["text"], ends - own, ends):  # each run's text once
-            text = np.frombuffer(pa.decompress(text, int(size[a:b].sum()), codec="zstd", asbytes=True), np.uint8)
-            texts.append(text[np.repeat(keep[a:b], size[a:b])])
-        taken = np.flatnonzero(keep)
         lowest = np.empty(len(whole), dtype=np.int64)
-        lowest[one] = np.minimum.reduceat(low[order], start)
+        lowest[order[start]] = np.minimum.reduceat(low[order], start)
+        taken = np.zeros(len(whole), dtype=bool)  # each run's text once
+        taken[order[start]] = True
+        texts = [t[np.repeat(taken[a:b], size[a:b])] for t, a, b in zip(texts, ends - own, ends)]
         run, skip, count, owner = first_owners(anchor[taken], size[taken], lowest[taken], np.concatenate(texts), length)
-        by = np.argsort(whole[taken][run], kind="stable")
-        key, skip, count, owner = whole[taken][run][by], skip[by], count[by], owner[by]
+        key = whole[taken][run]
+        by = np.argsort(key, kind="stable")
+        key, skip, count, owner = key[by], skip[by], count[by], owner[by]
         out = []
         for a, b in zip(ends - own, ends):
             left = np.searchsorted(key, whole[a:b])
             at, row = _spread(left, np.searchsorted(key, whole[a:b], side="right") - left)
             at = at[owner[at] < high[a:b][row]]
-            out.append([x[at].tobytes() for x in (key, skip, count, owner)])
-        return pd.DataFrame(out, columns=["whole", "skip", "count", "owner"]).assign(pack=pdf["pack"].to_numpy())
+            kinds = (key, np.int64), (skip, np.int32), (count, np.int32), (owner, np.int64)
+            out.append([len(at), *(_zip(x[at].astype(kind)) for x, kind in kinds)])
+        return pd.DataFrame(out, columns=["n", "whole", "skip", "count", "owner"]).assign(pack=pdf["pack"].to_numpy())
 
-    asked = packs.mapInPandas(ask, "pack long, shard long, text binary, " + ", ".join(f"{c} binary" for c in parts))
+    asked = packs.mapInPandas(ask, "pack long, shard long, text binary, runs long, " + ", ".join(f"{c} binary" for c in parts))
     answers = asked.groupBy("shard").applyInPandas(
-        answer, "whole binary, skip binary, count binary, owner binary, pack long"
+        answer, "n long, whole binary, skip binary, count binary, owner binary, pack long"
     )
-    return answers.groupBy("pack").agg(F.collect_list(F.struct("whole", "skip", "count", "owner")).alias("found"))
+    return answers.groupBy("pack").agg(F.collect_list(F.struct("n", "whole", "skip", "count", "owner")).alias("found"))
 
 
-def _covered(row, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _covered(row, length: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A pack's ids, sizes, bytes, and which bytes are to be removed."""
     ids, sizes, data = _unpack(row)
     edge = np.zeros(len(data) + 1, dtype=np.int32)
     if row.found is not None and len(row.found):
-        key, skip, count, owner = (_longs([f[c] for f in row.found]) for c in ("whole", "skip", "count", "owner"))
+        kinds = {"whole": np.int64, "skip": np.int32, "count": np.int32, "owner": np.int64}
+        unzip = lambda c, kind: np.concatenate([_unzip(f[c], f["n"], kind) for f in row.found])
+        key, skip, count, owner = (unzip(*x) for x in kinds.items())
         order = np.argsort(key, kind="stable")
         key, skip, count, owner = key[order], skip[order], count[order], owner[order]
-        own = runs(data, sizes, length, np.sort(_longs(row.hot)))
+        own = runs(data, sizes, length, _told(row.anchors, "hot", shards))
         left = np.searchsorted(key, own["whole"])
         at, run = _spread(left, np.searchsorted(key, own["whole"], side="right") - left)
         earlier = owner[at] < ids[own["text"][run]]
@@ -306,7 +340,7 @@ def remove_repeats(
     docs: DataFrame,
     length: int = 50,
     whole_characters: bool = False,
-    shard_bytes: int = 64 << 20,
+    shard_bytes: int = 16 << 20,
     hot_packs: int = 5000,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts in an earlier document.
@@ -325,12 +359,13 @@ def remove_repeats(
     total = packs.agg(F.sum(F.length("data"))).first()[0] or 0
     shards = 1 + 2 * int(total) // shard_bytes
     anchors = cut_lineage(shared_anchors(packs, length, shards, hot_packs))
-    found = cut_lineage(repeated_strings(packs.join(anchors, "pack"), length, shards))
+    # Not written in between: both joins with the packs are in one plan and share one shuffle of them.
+    found = repeated_strings(packs.join(anchors, "pack"), length, shards)
 
     def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
         for batch in frames:
             for row in batch.to_pandas().itertuples():
-                ids, sizes, data, gone = _covered(row, length)
+                ids, sizes, data, gone = _covered(row, length, shards)
                 if whole_characters:
                     character = np.cumsum((data & 0xC0) != 0x80)
                     gone = (np.bincount(character, gone) > 0)[character] if len(data) else gone
@@ -349,7 +384,7 @@ def remove_repeats(
                 columns = [pa.array(ids, mask=ids == LAST_ID), *map(pa.array, (sizes, n_removed, spans[ends] - spans[ends - sizes])), kept]
                 yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    told = packs.join(anchors.select("pack", "hot"), "pack", "left").join(found, "pack", "left")
-    return told.select("ids", "sizes", "data", "hot", "found").mapInArrow(
+    told = packs.join(anchors, "pack", "left").join(found, "pack", "left")
+    return told.select("ids", "sizes", "data", "anchors", "found").mapInArrow(
         apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
