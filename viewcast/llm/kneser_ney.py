@@ -159,18 +159,19 @@ def judge_quality(
     language: ``slack`` times the ``quantile`` of its perplexities.  As short texts scatter more, both
     compare the excess over the language's median, times the root of the text's length.
 
-    Null and empty texts have no perplexity and are kept, as are all rows if no text is trusted; a language without trusted
-    text uses the threshold of all.  All columns stay; clashing names are replaced.
+    Null and empty texts have no perplexity and are kept, as are all rows if there is too little
+    trusted text to fill both halves; a language without any uses the threshold of all.  All columns
+    stay; clashing names are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     sample = cut_lineage(trusted_sample(docs, labels, train_rows, train_bytes))
     half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
     counts = count_grams(sample.where(half == 0).select("text"), order).toPandas()
-    if counts.empty:
+    held = sample.where(half == 1).select("lang", "text").toPandas()
+    if counts.empty or held.empty:
         return docs.withColumn("bits_per_byte", F.lit(None).cast("double")).withColumn("keep", F.lit(True))
     model = spark.sparkContext.broadcast(KneserNey.fit(counts["gram"].to_numpy(), counts["count"].to_numpy(), order))
-    held = sample.where(half == 1).select("lang", "text").toPandas()
     rate = np.concatenate([model.value.bits(g) for g in _groups(list(held["text"]))]) / held["text"].str.len()
     limits = {}
     for lang, rows in [(None, held.index), *held.groupby("lang").groups.items()]:
