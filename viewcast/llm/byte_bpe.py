@@ -32,6 +32,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LOOKAHEAD = 3
 
 
+@lru_cache(maxsize=1)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of every token, by rank."""
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
+
+
 class _Known(dict):
     """The ids of pieces seen before; a new piece is encoded when it is asked for."""
 
@@ -47,6 +54,11 @@ class _Known(dict):
         return ids
 
 
+def decode(ids: list[int], tokens: dict[int, bytes]) -> bytes:
+    """The tokens' bytes put together; like encoding, it can be done in any grouping."""
+    return b"".join(map(tokens.__getitem__, ids))
+
+
 class TreeEncoder:
     """Encodes and decodes with the ranks of one vocabulary file.
 
@@ -54,10 +66,10 @@ class TreeEncoder:
     bytes.  The ids of up to ``remembered`` pieces are kept for reuse.
     """
 
-    def __init__(self, rank_file: bytes, leaf_chars: int = 2048, leaf_bytes: int = 64, remembered: int = 200_000):
-        ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
+    def __init__(self, rank_file: bytes, leaf_chars: int = 2048, leaf_bytes: int = 64, remembered: int = 100_000):
+        self.tokens = _tokens(rank_file)
+        ranks = {token: rank for rank, token in self.tokens.items()}
         self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.tokens = {r: t for t, r in ranks.items()}
         self.split = regex.compile(PATTERN)
         self.leaf_chars, self.leaf_bytes = leaf_chars, leaf_bytes
         self.known = _Known(self.encode_piece, remembered)
@@ -66,7 +78,7 @@ class TreeEncoder:
         return list(chain.from_iterable(map(self.known.__getitem__, self.pieces(text))))
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return decode(ids, self.tokens)
 
     def pieces(self, text: str) -> list[str]:
         """The matches of the split pattern, by halves."""
@@ -126,7 +138,7 @@ class TreeEncoder:
         return len(pair) < 2 or self.bpe._encode_single_piece(self.decode(pair)) == pair
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(rank_file: bytes) -> TreeEncoder:
     return TreeEncoder(rank_file)
 
@@ -165,11 +177,11 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     ship_package(encoded.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(rank_file)
+        tokens = _tokens(rank_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [encoder.decode(i.values.to_numpy().tolist()) for i in part.column(1)]
+                texts = [decode(i.values.to_numpy().tolist(), tokens) for i in part.column(1)]
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "bytes"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

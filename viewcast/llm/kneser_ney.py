@@ -113,7 +113,7 @@ class KneserNey:
         return -np.bincount(row, np.repeat(value, np.diff(new, append=len(codes))), len(texts))
 
 
-def _groups(texts: list[bytes], most: int = 2 << 20) -> Iterator[list[bytes]]:
+def _groups(texts: list[bytes], most: int = 1 << 20) -> Iterator[list[bytes]]:
     """Neighbouring texts with up to ``most`` bytes together; a longer text stands alone."""
     group, size = [], 0
     for t in texts:
@@ -186,10 +186,8 @@ def _scored(docs: DataFrame, model, limits: dict) -> DataFrame:
     schema = docs.select(names).schema.add("bits_per_byte", "double").add("keep", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 1024) for b in batches for at in range(0, b.num_rows, 1024)):
             texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
-            if not texts:
-                continue
             size = np.array([len(t) for t in texts])
             bits = np.concatenate([model.value.bits(g) for g in _groups(texts)])
             rate = bits / np.maximum(size, 1)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from viewcast.session import cut_lineage, ship_package
 STEP = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
 KMER = 20
-PACK = 3 << 20
+PACK = 3 << 19
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -122,7 +123,7 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     """Neighbouring texts together in rows of about ``PACK`` bytes; a longer text stands alone."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 1024) for b in batches for at in range(0, b.num_rows, 1024)):
             ids = batch.column(0).fill_null(LAST_ID).to_numpy(zero_copy_only=False)
             texts, first, size = batch.column(1).to_pylist(), 0, 0
             for i in range(len(texts) + 1):
@@ -140,7 +141,14 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "ids binary, sizes binary, data binary")
 
 
-def _unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
+    """One row at a time, so that a task unpacks no more than one pack."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield SimpleNamespace(**batch.slice(i, 1).to_pylist()[0])
+
+
+def _unpack(row: SimpleNamespace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids, sizes = np.frombuffer(row.ids, np.int64), np.frombuffer(row.sizes, np.int64)
     return ids, sizes, _unzip(row.data, sizes.sum(), np.uint8)
 
@@ -168,7 +176,7 @@ def _short(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def _told(answers, field: str, shards: int) -> Callable[[np.ndarray], np.ndarray]:
     """A test for the anchors that the answers to a pack name."""
-    known = [np.frombuffer(a[field], np.uint32).astype(np.int64) | (a["shard"] << 31) for a in ([] if answers is None else answers)]
+    known = [np.frombuffer(a[field], np.uint32).astype(np.int64) | (a["shard"] << 31) for a in answers or []]
     known = np.sort(np.concatenate(known)) if known else np.zeros(0, np.int64)
     return lambda anchors: _among(_short(anchors, shards), known)
 
@@ -176,8 +184,8 @@ def _told(answers, field: str, shards: int) -> Callable[[np.ndarray], np.ndarray
 def shared_anchors(packs: DataFrame, length: int, shards: int, hot_packs: int) -> DataFrame:
     """For each pack, its anchors that more than one text has, and those in over ``hot_packs`` packs."""
 
-    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (r for f in frames for r in f.itertuples()):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
             _, sizes, data = _unpack(row)
             found = runs(data, sizes, length)
             short = _short(found["anchor"], shards)
@@ -187,9 +195,9 @@ def shared_anchors(packs: DataFrame, length: int, shards: int, hot_packs: int) -
             if len(start):
                 twice = np.maximum.reduceat(text, start) != text[start]
                 code = (((short[start] & 0x7FFFFFFF) << 1) | twice).astype(np.uint32)
-                cuts = np.searchsorted(short[start] >> 31, np.arange(shards + 1))
-                asked = [code[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-                yield pd.DataFrame({"pack": row.pack, "shard": np.arange(shards), "anchors": asked})
+                shard, cuts = np.unique(short[start] >> 31, return_index=True)
+                asked = [c.tobytes() for c in np.split(code, cuts[1:])]
+                yield pa.RecordBatch.from_pydict({"pack": [row.pack] * len(shard), "shard": shard, "anchors": asked})
 
     def answer(pdf: pd.DataFrame) -> pd.DataFrame:
         own = [np.frombuffer(a, np.uint32) for a in pdf["anchors"]]
@@ -202,7 +210,7 @@ def shared_anchors(packs: DataFrame, length: int, shards: int, hot_packs: int) -
         pick = lambda known: [a[_among(a, known)].tobytes() for a in (x >> 1 for x in own)]
         return pd.DataFrame({"pack": pdf["pack"], "shard": pdf["shard"], "shared": pick(shared), "hot": pick(hot)})
 
-    asked = packs.mapInPandas(ask, "pack long, shard long, anchors binary")
+    asked = packs.mapInArrow(ask, "pack long, shard long, anchors binary")
     answers = asked.groupBy("shard").applyInPandas(answer, "pack long, shard long, shared binary, hot binary")
     return answers.groupBy("pack").agg(F.collect_list(F.struct("shard", "shared", "hot")).alias("anchors"))
 
@@ -224,8 +232,8 @@ def first_owners(
     several = np.repeat(several, np.diff(group, append=len(order)))
     todo = order[several]
     key = anchor[todo]
-    while len(todo):  # whole groups, as many as fit into about two million bytes
-        most = max(int(np.searchsorted(np.cumsum(size[todo]), 2_000_000)), 1)
+    while len(todo):  # whole groups, as many as fit into about 400,000 bytes
+        most = max(int(np.searchsorted(np.cumsum(size[todo]), 400_000)), 1)
         most = int(np.searchsorted(key, key[most - 1], side="right"))
         some, todo, key = todo[:most], todo[most:], key[most:]
         at, _ = _spread(start[some], size[some])
@@ -251,8 +259,8 @@ def repeated_strings(packs: DataFrame, length: int, shards: int) -> DataFrame:
     """For each pack, the stretches of its runs that a document with a smaller id has too."""
     parts = {"size": np.int32, "skip": np.int16, "low": np.int64, "high": np.int64}
 
-    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (r for f in frames for r in f.itertuples()):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
             ids, sizes, data = _unpack(row)
             found = runs(data, sizes, length, _told(row.anchors, "hot", shards))
             shared = _told(row.anchors, "shared", shards)
@@ -272,7 +280,8 @@ def repeated_strings(packs: DataFrame, length: int, shards: int) -> DataFrame:
                 own = np.flatnonzero(shard == s)
                 text = data[_spread(found["first"][one[own]], size[own])[0]]
                 sent = {c: [_zip(v[own].astype(kind))] for v, (c, kind) in zip(columns, parts.items())}
-                yield pd.DataFrame({"pack": row.pack, "shard": [s], "text": [_zip(text)], "runs": [len(own)], **sent})
+                head = {"pack": [row.pack], "shard": [int(s)], "text": [_zip(text)], "runs": [len(own)]}
+                yield pa.RecordBatch.from_pydict(head | sent)
 
     def answer(pdf: pd.DataFrame) -> pd.DataFrame:
         own = pdf["runs"].to_numpy()
@@ -309,18 +318,18 @@ def repeated_strings(packs: DataFrame, length: int, shards: int) -> DataFrame:
             out.append([len(at), *(_zip(x[at].astype(kind)) for x, kind in kinds)])
         return pd.DataFrame(out, columns=["n", "whole", "skip", "count", "owner"]).assign(pack=pdf["pack"].to_numpy())
 
-    asked = packs.mapInPandas(ask, "pack long, shard long, text binary, runs long, " + ", ".join(f"{c} binary" for c in parts))
+    asked = packs.mapInArrow(ask, "pack long, shard long, text binary, runs long, " + ", ".join(f"{c} binary" for c in parts))
     answers = asked.groupBy("shard").applyInPandas(
         answer, "n long, whole binary, skip binary, count binary, owner binary, pack long"
     )
     return answers.groupBy("pack").agg(F.collect_list(F.struct("n", "whole", "skip", "count", "owner")).alias("found"))
 
 
-def _covered(row, length: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _covered(row: SimpleNamespace, length: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A pack's ids, sizes, bytes, and which bytes are to be removed."""
     ids, sizes, data = _unpack(row)
     edge = np.zeros(len(data) + 1, dtype=np.int32)
-    if row.found is not None and len(row.found):
+    if row.found:
         kinds = {"whole": np.int64, "skip": np.int32, "count": np.int32, "owner": np.int64}
         unzip = lambda c, kind: np.concatenate([_unzip(f[c], f["n"], kind) for f in row.found])
         key, skip, count, owner = (unzip(*x) for x in kinds.items())
@@ -340,7 +349,7 @@ def remove_repeats(
     docs: DataFrame,
     length: int = 50,
     whole_characters: bool = False,
-    shard_bytes: int = 16 << 20,
+    shard_bytes: int = 12 << 20,
     hot_packs: int = 5000,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts in an earlier document.
@@ -362,27 +371,26 @@ def remove_repeats(
     # Not written in between: both joins with the packs are in one plan and share one shuffle of them.
     found = repeated_strings(packs.join(anchors, "pack"), length, shards)
 
-    def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
-        for batch in frames:
-            for row in batch.to_pandas().itertuples():
-                ids, sizes, data, gone = _covered(row, length, shards)
-                if whole_characters:
-                    character = np.cumsum((data & 0xC0) != 0x80)
-                    gone = (np.bincount(character, gone) > 0)[character] if len(data) else gone
-                ends = np.cumsum(sizes)
-                removed = np.concatenate([[0], np.cumsum(gone)])
-                opens = gone.copy()
-                opens[1:] &= ~gone[:-1]
-                starts = (ends - sizes)[sizes > 0]
-                opens[starts] = gone[starts]
-                spans = np.concatenate([[0], np.cumsum(opens)])
-                n_removed = removed[ends] - removed[ends - sizes]
-                offsets = np.concatenate([[0], np.cumsum(sizes - n_removed)]).astype(np.int32)
-                kept = pa.Array.from_buffers(
-                    pa.binary(), len(ids), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data[~gone].tobytes())]
-                )
-                columns = [pa.array(ids, mask=ids == LAST_ID), *map(pa.array, (sizes, n_removed, spans[ends] - spans[ends - sizes])), kept]
-                yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            ids, sizes, data, gone = _covered(row, length, shards)
+            if whole_characters:
+                character = np.cumsum((data & 0xC0) != 0x80)
+                gone = (np.bincount(character, gone) > 0)[character] if len(data) else gone
+            ends = np.cumsum(sizes)
+            removed = np.concatenate([[0], np.cumsum(gone)])
+            opens = gone.copy()
+            opens[1:] &= ~gone[:-1]
+            starts = (ends - sizes)[sizes > 0]
+            opens[starts] = gone[starts]
+            spans = np.concatenate([[0], np.cumsum(opens)])
+            n_removed = removed[ends] - removed[ends - sizes]
+            offsets = np.concatenate([[0], np.cumsum(sizes - n_removed)]).astype(np.int32)
+            kept = pa.Array.from_buffers(
+                pa.binary(), len(ids), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data[~gone].tobytes())]
+            )
+            columns = [pa.array(ids, mask=ids == LAST_ID), *map(pa.array, (sizes, n_removed, spans[ends] - spans[ends - sizes])), kept]
+            yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     told = packs.join(anchors, "pack", "left").join(found, "pack", "left")
     return told.select("ids", "sizes", "data", "anchors", "found").mapInArrow(
