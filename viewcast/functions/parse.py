@@ -34,8 +34,14 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_with(c: str | Column, fmt: str) -> Column:
-    """Timestamp (without zone) of the trimmed text in one layout, else null."""
-    return F.try_to_timestamp(F.trim(_col(c)), F.lit(fmt)).cast("timestamp_ntz")
+    """Timestamp (without zone) of the trimmed text in one layout, else null.
+
+    The text is read as UTC and taken back from the epoch, so clock changes of the session's
+    time zone cannot shift it.
+    """
+    utc = F.try_to_timestamp(F.concat(F.trim(_col(c)), F.lit(" Z")), F.lit(f"{fmt} X"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=F.unix_seconds(utc).cast("decimal(18,6)"))
 
 
 def parse_time(c: str | Column, formats: list[str] | None = None) -> Column:
