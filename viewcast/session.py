@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -45,22 +46,31 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for a job's own tables, under a location the cluster shares.
 
-    The checkpoint folder (``spark.checkpoint.dir``) is used when set, else the
-    SQL warehouse folder; never a machine-local temporary folder.
+    The checkpoint folder (``spark.checkpoint.dir``) is used when set.  Without it,
+    a local session uses the SQL warehouse folder and a cluster raises an error.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_dir(spark) or _local_only(spark, spark.conf.get("spark.sql.warehouse.dir"))
     return f"{base.rstrip('/')}/viewcast/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _local_only(spark: SparkSession, value: str | None = None) -> str | None:
+    """``value`` in a local session; on a cluster, an error that names the missing setting."""
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
+    return value
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably so later stages reuse it and lost executors
     do not force a recompute from the source.
 
     Uses ``checkpoint()`` into the shared checkpoint folder when one is set,
-    otherwise falls back to a disk-backed persist.
+    otherwise, in a local session only, falls back to a disk-backed persist.
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
+    _local_only(df.sparkSession)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
