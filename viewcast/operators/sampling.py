@@ -89,12 +89,12 @@ def stratified_parts(df: DataFrame, class_col: str, test_share: float, seed: int
 
 
 def kfold(df: DataFrame, class_col: str, k: int, seed: int, key_cols: list[str]) -> DataFrame:
-    """Add ``fold`` 0..k-1: within each class, the i-th row in seeded-hash order
-    goes to fold i mod k, so fold sizes differ by at most one and lower folds
-    are the larger ones."""
+    """Add ``fold`` 0..k-1: each class, in seeded-hash order, is cut into k stretches whose
+    sizes differ by at most one, larger ones first.  Copies of a row are neighbours in
+    that order, so they share a fold unless a cut falls between them."""
     w = Window.partitionBy(class_col).orderBy("_h", *key_cols)
     return (
         df.withColumn("_h", seeded_hash(seed, *key_cols))
-        .withColumn("fold", F.pmod(F.row_number().over(w) - 1, F.lit(k)).cast("int"))
+        .withColumn("fold", (F.ntile(k).over(w) - 1).cast("int"))
         .drop("_h")
     )
