@@ -274,8 +274,8 @@ def vif_from_gram(xtx: np.ndarray, cols: list[int], tol: float = 1e-10) -> list[
     for j in range(len(cols)):
         others = [i for i in range(len(cols)) if i != j]
         cjj = c[j, j]
-        if cjj <= tol * max(1.0, abs(n)):
-            out.append(float("nan"))
+        if cjj <= tol * xtx[cols[j], cols[j]]:  # constant: a multiple of the constant column
+            out.append(float("nan") if cols[j] == 0 else float("inf"))
             continue
         if others:
             coo = c[np.ix_(others, others)]
