@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import parse, text
 from viewcast.operators import cleaning
+from viewcast.operators.joins import join_group_stats
 from viewcast.operators.ranking import global_rank, top_k
 from viewcast.plans.channels import trending_distinct
 from viewcast.session import cut_lineage
@@ -76,25 +77,28 @@ def popular_tags(pieces: DataFrame, fraction: float) -> tuple[DataFrame, int]:
     ranked = global_rank(freq, tag_order())
     u = ranked.count()
     k = top_share_count(u, fraction)
-    return ranked.where(F.col("rank") <= k).select("tag"), k
+    return ranked.where(F.col("rank") <= k).select("tag", F.col("occurrences").alias("_n")), k
 
 
-def popular_ratio_rows(rows: DataFrame, fraction: float = 0.001) -> DataFrame:
+def popular_ratio_rows(
+    rows: DataFrame, fraction: float = 0.001, broadcast_tags: int = POPULAR_BROADCAST_LIMIT
+) -> DataFrame:
     """Per row of ``rows`` (``_row_key``, ``tags``): raw '|'-piece count, pieces in the
     popular set, and their ratio.
 
-    The popular set is broadcast when its size (known after ranking) is under
-    the limit, so the exploded pieces never shuffle on a hot tag.
+    The popular set is broadcast if it has at most ``broadcast_tags`` tags; a larger one is
+    joined by shuffle, with the rows of frequent tags spread over several tasks.
     """
     arr = cut_lineage(rows.select("*", text.raw_tags("tags").alias("_tags")))
     pieces = arr.select(F.explode("_tags").alias("tag"))
     popular, k = popular_tags(pieces, fraction)
     popular = popular.withColumn("_pop", F.lit(1))
-    if k <= POPULAR_BROADCAST_LIMIT:
-        popular = F.broadcast(popular)
     keys = [c for c in rows.columns if c != "tags"]
     exploded = arr.select(*keys, F.size("_tags").alias("tags_count"), F.explode_outer("_tags").alias("tag"))
-    flagged = exploded.join(popular, "tag", "left")
+    if k <= broadcast_tags:
+        flagged = exploded.join(F.broadcast(popular), "tag", "left")
+    else:
+        flagged = join_group_stats(exploded, popular, "tag", F.xxhash64("_row_key"))
     per_row = flagged.groupBy(*keys, "tags_count").agg(F.sum(F.coalesce("_pop", F.lit(0))).alias("popular_tags"))
     return per_row.select(
         *keys,
