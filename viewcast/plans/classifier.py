@@ -296,7 +296,7 @@ GRID = [0.01, 0.1, 1.0, 10.0]
 FOLDS = 5
 TEST_SHARE = 0.2
 
-_TRAINED: dict[tuple[str, int], dict] = {}
+_TRAINED: dict[tuple, dict] = {}
 
 
 def training_table(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
@@ -360,7 +360,9 @@ def cross_validate(split: DataFrame, grid: list[float] = GRID, parallelism: int
 def train_model(spark: SparkSession, root: str, model_dir: str | None = None, seed: int = SEED) -> dict:
     """Split, grid-search C by 5-fold AUC, refit on the training part, evaluate on
     the hold-out, save the model.  Memoised per (root, seed) within a process."""
-    key = (root, seed)
+    # New files or rows in the folder give a new model.
+    state = tables.videos(spark, root).agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first()
+    key = (root, seed, *state)
     if key in _TRAINED and model_dir is None:
         return _TRAINED[key]
     model_dir = model_dir or work_dir(spark, "trend-model")
