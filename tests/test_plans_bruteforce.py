@@ -246,7 +246,8 @@ def test_residual_smooth_curve(spark, fitted):
     pdf = f["pdf"].copy()
     pdf["fitted"] = f["x"] @ f["beta"]
     pdf["residual"] = f["e"]
-    pdf = pdf.sort_values(["fitted", "video_id", "residual"], na_position="first").reset_index(drop=True)
+    pdf["near"] = pdf["fitted"].round(9)  # equal rows differ in the last digits
+    pdf = pdf.sort_values(["near", "video_id", "residual"], na_position="first").reset_index(drop=True)
     n = len(pdf)
     w = max(50, n // 20)
     w += 1 - w % 2

@@ -88,21 +88,24 @@ def typed_snapshot_columns() -> list[Column]:
     ]
 
 
-def typed_snapshots(raw: DataFrame) -> DataFrame:
-    """Valid typed rows, identical raw rows once (the batch form of the stream ingest)."""
-    dedup = with_parsed(distinct_rows(raw, VIDEO_COLUMNS))
-    return dedup.where(quarantine_reason().isNull()).select(*typed_snapshot_columns())
+def typed_snapshots(raw: DataFrame, columns: list[str | Column] | None = None) -> DataFrame:
+    """Valid typed rows, identical raw rows once (the batch form of the stream ingest).
+
+    ``columns`` is a projection of the typed table.  It is applied before repeats are
+    removed, so that long texts a job only derives numbers from are not shuffled.
+    """
+    valid = with_parsed(raw.withColumn("_row_key", row_key())).where(quarantine_reason().isNull())
+    typed = valid.select("_row_key", *typed_snapshot_columns())
+    if columns:
+        typed = typed.select("_row_key", *columns)
+    return typed.distinct().drop("_row_key")
 
 
 def quarantined(raw: DataFrame) -> DataFrame:
     """Rows failing validation with the first failed rule, identical raw rows once."""
     keep = ["video_id", "channelId", "publishedAt", "view_count", "likes", "comment_count", "is_trending"]
-    dedup = with_parsed(distinct_rows(raw, VIDEO_COLUMNS))
-    return (
-        dedup.withColumn("reason", quarantine_reason())
-        .where(F.col("reason").isNotNull())
-        .select(*keep, "reason")
-    )
+    bad = with_parsed(raw.withColumn("_row_key", row_key())).withColumn("reason", quarantine_reason())
+    return bad.where(F.col("reason").isNotNull()).select("_row_key", *keep, "reason").distinct().drop("_row_key")
 
 
 def classifier_eligible(raw: DataFrame, year: int = 2022) -> DataFrame:

@@ -30,11 +30,16 @@ REFERENCE_CATEGORY = 24
 PERIOD_LEVELS = ["Dawn", "Evening", "Morning"]  # Afternoon is the reference level
 
 
+def fitted_order() -> list[Column]:
+    """Rows along the fitted values, ties by video, then residual.  Equal rows can get fitted
+    values that differ in the last digits, by the batch they are computed in."""
+    return [F.round("fitted", 9), F.asc_nulls_first("video_id"), F.asc("residual")]
+
+
 def regression_rows(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
-    """Trending rows published in ``year`` with positive views, identical raw rows once."""
-    raw = tables.videos(spark, root)
-    rows = cleaning.distinct_rows(raw, tables.VIDEO_COLUMNS)
-    typed = cleaning.with_typed(rows)
+    """Trending rows published in ``year`` with positive views.  Identical raw rows share their
+    ``_row_key``; remove repeats after projecting to the columns a job needs."""
+    typed = cleaning.with_typed(tables.videos(spark, root).withColumn("_row_key", cleaning.row_key()))
     return typed.where((F.col("flag") == 1) & cleaning.in_year("published_at", year) & (F.col("view_count_n") > 0))
 
 
@@ -46,7 +51,6 @@ def feature_table(spark: SparkSession, root: str, year: int = 2022, link_pattern
         "_row_key",
         "video_id",
         "channelTitle",
-        "tags",
         views.alias("views"),
         F.log1p(views.cast("double")).alias("log_views"),
         F.col("categoryId").alias("category_id"),
@@ -64,7 +68,7 @@ def feature_table(spark: SparkSession, root: str, year: int = 2022, link_pattern
         text.desc_has_timestamp("description").alias("desc_has_timestamp"),
         text.desc_keyword_count("description").alias("desc_keyword_count"),
     )
-    base = cut_lineage(base)
+    base = cut_lineage(base.distinct())
     stats = (
         base.where(F.col("channelTitle").isNotNull())
         .groupBy("channelTitle")
@@ -79,7 +83,6 @@ def feature_table(spark: SparkSession, root: str, year: int = 2022, link_pattern
         "_row_key",
         "video_id",
         "views",
-        "tags",
         "log_views",
         "category_id",
         "period",
@@ -371,7 +374,7 @@ def regression_scenarios(spark: SparkSession, root: str) -> DataFrame:
     'typical').  Percentiles of all columns come from one aggregation.
     """
     d, fit = fitted_model(spark, root)
-    indicator = [i for i, n in enumerate(fit.names) if n.endswith("[T.True]")]
+    indicator = [i for i, n in enumerate(fit.names) if n.endswith("[T.True]") or n == "desc_has_timestamp"]
     numeric = [i for i, n in enumerate(fit.names) if i not in indicator and n != "Intercept"]
     long = d.select(
         F.explode(F.array(*[F.struct(F.lit(fit.x_cols[i]).alias("col"), F.col(fit.x_cols[i]).alias("value")) for i in numeric])).alias("r")
@@ -452,7 +455,7 @@ def residual_trend_by_fitted_bucket(spark: SparkSession, root: str, buckets: int
     """Mean residual in each of ``buckets`` equal-count slices ordered by fitted value."""
     d, fit = fitted_model(spark, root)
     diag = linear.row_diagnostics(d, fit, ["video_id"]).select("video_id", "fitted", "residual")
-    ranked = global_rank(diag, [F.asc("fitted"), F.asc_nulls_first("video_id"), F.asc("residual")], "r")
+    ranked = global_rank(diag, fitted_order(), "r")
     n = fit.n
     b = F.floor((F.col("r") * buckets + (n - 1)) / n).cast("int")
     return ranked.groupBy(b.alias("bucket")).agg(
@@ -464,23 +467,23 @@ def residual_trend_by_fitted_bucket(spark: SparkSession, root: str, buckets: int
 
 
 def smooth_window(n: int) -> int:
-    """Odd smoother length of about a twentieth of the rows (at least 51)."""
-    w = max(50, n // 20)
-    return w + 1 if w % 2 == 0 else w
+    """Odd smoother length of about a twentieth of the rows, at least 51 if there are as many."""
+    w = min(max(51, n // 20), n)
+    return w if w % 2 else w + 1 if w < n else w - 1
 
 
 def residual_smooth_curve(spark: SparkSession, root: str) -> DataFrame:
     """Residuals along the fitted values with a cubic Savitzky-Golay smooth.
 
     Rows are ranked by fitted value (ties by video_id, then residual); the
-    smoother's length follows :func:`smooth_window`.  With no more rows than
-    that length there is no curve and ``smooth_residual`` is null.
+    smoother's length follows :func:`smooth_window`.  A cubic needs five rows;
+    with fewer there is no curve and ``smooth_residual`` is null.
     """
     d, fit = fitted_model(spark, root)
     diag = linear.row_diagnostics(d, fit, ["video_id"]).select("video_id", "fitted", "residual")
-    order = [F.asc("fitted"), F.asc_nulls_first("video_id"), F.asc("residual")]
+    order = fitted_order()
     w = smooth_window(fit.n)
-    if fit.n <= w:
+    if w < 5:
         out = global_rank(diag, order, "rank").withColumn("smooth_residual", F.lit(None).cast("double"))
     else:
         out = savgol_smooth(diag, order, "residual", w, 3, "rank", "smooth_residual")
@@ -711,9 +714,12 @@ def regression_sample_build(
     sample and a count report; returns the sample as written (raw columns)."""
     out_dir = out_dir or work_dir(spark, "regression-sample")
     raw = tables.videos(spark, root)
-    rows = cleaning.with_typed(cleaning.distinct_rows(raw, tables.VIDEO_COLUMNS))
-    cand = rows.where((F.col("flag") == 1) & cleaning.in_year("published_at", year)).withColumn("_g", F.lit(0))
-    sample = sample_per_group(cand, "_g", n, seed, ["_row_key"]).select(*tables.VIDEO_COLUMNS)
+    keyed = raw.withColumn("_row_key", cleaning.row_key())
+    cand = cleaning.with_typed(keyed).where((F.col("flag") == 1) & cleaning.in_year("published_at", year))
+    # Keys are sampled first; only the sampled rows, at most ``n``, are fetched with their texts.
+    cand = cut_lineage(cand.select("_row_key", F.lit(0).alias("_g")).distinct())
+    keys = sample_per_group(cand, "_g", n, seed, ["_row_key"]).select("_row_key")
+    sample = keyed.join(F.broadcast(keys), "_row_key").dropDuplicates(["_row_key"]).select(*tables.VIDEO_COLUMNS)
     sample.write.mode("overwrite").parquet(f"{out_dir}/sample")
     written = spark.read.parquet(f"{out_dir}/sample")
     counts = {"candidates": cand.count(), "sampled": written.count()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import parse, text
@@ -301,25 +301,25 @@ def period_class_crosstab(spark: SparkSession, root: str) -> DataFrame:
 def scatter_sample(spark: SparkSession, root: str, per_class: int = 1000, seed: int = 42) -> DataFrame:
     """Seeded sample of up to ``per_class`` distinct rows per class for scatter plots."""
     raw = tables.videos(spark, root)
-    distinct = cleaning.distinct_rows(raw, tables.VIDEO_COLUMNS)
-    typed = cleaning.with_typed(distinct).where(F.col("flag").isNotNull() & F.col("published_at").isNotNull())
-    sample = sample_per_group(typed, "flag", per_class, seed, ["_row_key"])
-    return sample.select(
+    typed = cleaning.with_typed(raw.withColumn("_row_key", cleaning.row_key()))
+    points = typed.where(F.col("flag").isNotNull() & F.col("published_at").isNotNull()).select(
+        "_row_key",
         "video_id",
         F.col("flag").alias("is_trending"),
         text.title_length("title").alias("title_length"),
         F.log1p(F.col("view_count_n").cast("double")).alias("log_views"),
         F.size(text.trimmed_tags("tags", r"\|", nan_is_missing=False)).cast("int").alias("tag_count"),
     )
+    return sample_per_group(points.distinct(), "is_trending", per_class, seed, ["_row_key"]).drop("_row_key")
 
 
-def _valid_typed(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.typed_snapshots(tables.videos(spark, root))
+def _valid_typed(spark: SparkSession, root: str, *columns: str | Column) -> DataFrame:
+    return cleaning.typed_snapshots(tables.videos(spark, root), list(columns))
 
 
 def channel_concentration(spark: SparkSession, root: str, sizes: tuple[int, ...] = (1, 10, 100)) -> DataFrame:
     """Share of rows and views held by the top 1, 10 and 100 channels."""
-    typed = _valid_typed(spark, root)
+    typed = _valid_typed(spark, root, "channel_id", "view_count")
     per = typed.groupBy("channel_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("view_count").alias("views")
     )
@@ -349,28 +349,44 @@ def channel_concentration(spark: SparkSession, root: str, sizes: tuple[int, ...]
 
 def description_signal_rates(spark: SparkSession, root: str, link_pattern: str = text.LINK_PATTERN) -> DataFrame:
     """Share of descriptions with a link, a chapter time, and mean keyword count, by class."""
-    typed = _valid_typed(spark, root)
     d = F.col("description")
     missing = parse.is_missing_text(d)
+    typed = _valid_typed(
+        spark,
+        root,
+        "is_trending",
+        F.when(missing, 0).otherwise(text.desc_has_link(d, link_pattern)).alias("link"),
+        F.when(missing, 0).otherwise(text.desc_has_timestamp(d)).alias("timestamp"),
+        F.when(missing, 0).otherwise(text.desc_keyword_count(d)).alias("keywords"),
+        text.desc_length(d, blank_is_missing=True).alias("length"),
+    )
     return typed.groupBy("is_trending").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg(F.when(missing, 0).otherwise(text.desc_has_link(d, link_pattern))).alias("link_share"),
-        F.avg(F.when(missing, 0).otherwise(text.desc_has_timestamp(d))).alias("timestamp_share"),
-        F.avg(F.when(missing, 0).otherwise(text.desc_keyword_count(d))).alias("mean_keyword_count"),
-        F.avg(text.desc_length(d, blank_is_missing=True)).alias("mean_desc_length"),
+        F.avg("link").alias("link_share"),
+        F.avg("timestamp").alias("timestamp_share"),
+        F.avg("keywords").alias("mean_keyword_count"),
+        F.avg("length").alias("mean_desc_length"),
     )
 
 
 def title_signal_rates(spark: SparkSession, root: str) -> DataFrame:
     """Title length, uppercase ratio, punctuation and tag-in-title share by class."""
-    typed = _valid_typed(spark, root)
     tags = text.trimmed_tags("tags", r"[,|]", nan_is_missing=False)
+    typed = _valid_typed(
+        spark,
+        root,
+        "is_trending",
+        text.title_length("title").alias("length"),
+        text.upper_ratio("title").alias("upper"),
+        text.has_punct("title").alias("punct"),
+        text.tags_in_title(tags, "title").alias("tag_in_title"),
+    )
     return typed.groupBy("is_trending").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg(text.title_length("title")).alias("mean_title_length"),
-        F.avg(text.upper_ratio("title")).alias("mean_upper_ratio"),
-        F.avg(text.has_punct("title")).alias("punct_share"),
-        F.avg(text.tags_in_title(tags, "title")).alias("tag_in_title_share"),
+        F.avg("length").alias("mean_title_length"),
+        F.avg("upper").alias("mean_upper_ratio"),
+        F.avg("punct").alias("punct_share"),
+        F.avg("tag_in_title").alias("tag_in_title_share"),
     )
 
 
@@ -382,7 +398,7 @@ def channel_name_signals(spark: SparkSession, root: str) -> DataFrame:
     A missing channel name has neither signal and no length; negative view
     counts have no log views.
     """
-    typed = _valid_typed(spark, root)
+    typed = _valid_typed(spark, root, "is_trending", "channel_title", "view_count")
     name = F.col("channel_title")
     digit = F.coalesce(text.channel_has_digit(name), F.lit(0))
     special = F.coalesce(text.channel_has_special(name), F.lit(0))
@@ -405,7 +421,8 @@ def snapshot_view_growth(spark: SparkSession, root: str) -> DataFrame:
     After the (video, day) aggregation a video has at most one row per
     calendar day, so the per-video window is bounded by the number of days.
     """
-    typed = _valid_typed(spark, root).where(F.col("video_id").isNotNull() & F.col("trending_day").isNotNull())
+    typed = _valid_typed(spark, root, "video_id", "trending_day", "view_count", "published_at")
+    typed = typed.where(F.col("video_id").isNotNull() & F.col("trending_day").isNotNull())
     per_day = typed.groupBy("video_id", "trending_day").agg(
         F.max("view_count").alias("views"), F.min("published_at").alias("_pub")
     )
@@ -424,7 +441,7 @@ def snapshot_view_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_views_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Per-channel view-count quantiles from a mergeable sketch (rank error 1/accuracy)."""
-    typed = _valid_typed(spark, root)
+    typed = _valid_typed(spark, root, "channel_id", "view_count")
     q = F.percentile_approx("view_count", [0.5, 0.9, 0.99], accuracy)
     return typed.groupBy("channel_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "channel_id",
