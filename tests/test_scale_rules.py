@@ -12,7 +12,8 @@ from viewcast import session
 from viewcast.functions.parse import parse_time
 from viewcast.operators import linear
 from viewcast.operators.sampling import kfold
-from viewcast.plans import regression, tags, videos
+from viewcast.plans import predictions, regression, tags, videos
+from viewcast.sources import tables
 
 
 def test_times_do_not_depend_on_the_session_time_zone(spark):
@@ -67,3 +68,10 @@ def test_a_cluster_needs_a_shared_folder(monkeypatch):
     for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             session.work_dir(on(master), "x")
+
+
+def test_completing_labels_again_changes_nothing(spark):
+    root = data_dir("odd")
+    once = predictions.prediction_label_backfill(spark, root)
+    again = predictions.complete_labels(once, tables.videos(spark, root))
+    assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()

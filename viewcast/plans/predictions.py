@@ -7,6 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewcast.functions import parse
 from viewcast.operators import metrics
 from viewcast.session import work_dir
 from viewcast.sources import tables
@@ -132,3 +133,40 @@ def threshold_optimization_report(spark: SparkSession, root: str, out_dir: str |
         f"{out_dir}/report"
     )
     return written
+
+
+def complete_labels(log: DataFrame, videos: DataFrame) -> DataFrame:
+    """``log`` with missing labels filled from the video feed.
+
+    A video's feed label is 1 if any of its rows has flag 1, else 0 if any has flag 0.  Adds
+    ``label_source`` (``logged``, ``feed`` or ``unknown``) and ``conflict``: the logged label differs
+    from the feed's.  A table that was completed before keeps its logged labels and can be
+    completed again when the feed has grown.
+    """
+    logged = F.col("label")
+    if "label_source" in log.columns:
+        logged = F.when(F.col("label_source") == "logged", logged)
+    feed = (
+        videos.select("video_id", parse.flag("is_trending").alias("feed"))
+        .where(F.col("video_id").isNotNull() & F.col("feed").isNotNull())
+        .groupBy("video_id")
+        .agg(F.max("feed").alias("feed"))
+    )
+    rows = log.select("prediction_id", "video_id", "model_version", "scored_at", "score", logged.alias("logged")).distinct()
+    return rows.join(feed, "video_id", "left").select(
+        "prediction_id",
+        "video_id",
+        "model_version",
+        "scored_at",
+        "score",
+        F.coalesce("logged", "feed").alias("label"),
+        F.when(F.col("logged").isNotNull(), "logged").when(F.col("feed").isNotNull(), "feed").otherwise("unknown").alias("label_source"),
+        F.coalesce(F.col("logged") != F.col("feed"), F.lit(False)).alias("conflict"),
+    )
+
+
+def prediction_label_backfill(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Complete the prediction log's labels from the video feed; write the table and return it as written."""
+    out_dir = out_dir or work_dir(spark, "completed-predictions")
+    complete_labels(tables.prediction_log(spark, root), tables.videos(spark, root)).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)

@@ -415,17 +415,55 @@ def channel_name_signals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _trending_days(spark: SparkSession, root: str) -> DataFrame:
+    """One row per video and trending day: the largest view count and the publish time."""
+    typed = _valid_typed(spark, root, "video_id", "trending_day", "view_count", "published_at")
+    typed = typed.where(F.col("video_id").isNotNull() & F.col("trending_day").isNotNull())
+    return typed.groupBy("video_id", "trending_day").agg(
+        F.max("view_count").alias("views"), F.min("published_at").alias("_pub")
+    )
+
+
+def trending_spells(spark: SparkSession, root: str) -> DataFrame:
+    """How long videos stay on the trending list: each unbroken run of trending days.
+
+    A video has at most one row per calendar day here, so its windows are bounded.
+    """
+    by_day = Window.partitionBy("video_id").orderBy("trending_day")
+    # Consecutive days less their position in the video's list give the same date.
+    run = F.date_sub("trending_day", F.row_number().over(by_day))
+    spells = (
+        _trending_days(spark, root)
+        .withColumn("_run", run)
+        .groupBy("video_id", "_run")
+        .agg(
+            F.min("trending_day").alias("first_day"),
+            F.max("trending_day").alias("last_day"),
+            F.count(F.lit(1)).cast("int").alias("days"),
+            F.min_by("views", "trending_day").alias("first_views"),
+            F.max_by("views", "trending_day").alias("last_views"),
+        )
+    )
+    w = Window.partitionBy("video_id").orderBy("first_day")
+    return spells.select(
+        "video_id",
+        F.row_number().over(w).alias("spell_no"),
+        "first_day",
+        "last_day",
+        "days",
+        (F.datediff("first_day", F.lag("last_day").over(w)) - 1).alias("gap_days"),
+        "first_views",
+        "last_views",
+    )
+
+
 def snapshot_view_growth(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day view growth of each video across its trending snapshots.
 
     After the (video, day) aggregation a video has at most one row per
     calendar day, so the per-video window is bounded by the number of days.
     """
-    typed = _valid_typed(spark, root, "video_id", "trending_day", "view_count", "published_at")
-    typed = typed.where(F.col("video_id").isNotNull() & F.col("trending_day").isNotNull())
-    per_day = typed.groupBy("video_id", "trending_day").agg(
-        F.max("view_count").alias("views"), F.min("published_at").alias("_pub")
-    )
+    per_day = _trending_days(spark, root)
     w = Window.partitionBy("video_id").orderBy("trending_day")
     return per_day.select(
         "video_id",
