@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import data_dir
 from viewcast import session
@@ -14,6 +15,7 @@ from viewcast.operators import linear
 from viewcast.operators.sampling import kfold
 from viewcast.plans import predictions, regression, tags, videos
 from viewcast.sources import tables
+from viewcast.sources.encodings import read_csv_with_fallback
 
 
 def test_times_do_not_depend_on_the_session_time_zone(spark):
@@ -75,3 +77,12 @@ def test_completing_labels_again_changes_nothing(spark):
     once = predictions.prediction_label_backfill(spark, root)
     again = predictions.complete_labels(once, tables.videos(spark, root))
     assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()
+
+
+def test_valid_utf8_with_a_replacement_character_stays_utf8(spark, tmp_path):
+    # Made-up exports: one holds a real U+FFFD, one is Latin-1.
+    (tmp_path / "a.csv").write_bytes("id,name\n1,caf\u00e9 \ufffd\n".encode())
+    (tmp_path / "b.csv").write_bytes("id,name\n2,caf\u00e9\n".encode("latin1"))
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
+    got = {(r.id, r.name, r.encoding) for r in read_csv_with_fallback(spark, str(tmp_path), schema).collect()}
+    assert got == {("1", "caf\u00e9 \ufffd", "utf-8"), ("2", "caf\u00e9", "latin1")}

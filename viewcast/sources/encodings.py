@@ -44,14 +44,25 @@ def _garbled(schema: T.StructType):
     return reduce(lambda a, b: a | b, texts, F.lit(False))
 
 
+def _undecodable(spark: SparkSession, paths: list[str], schema: T.StructType, encoding: str) -> list[str]:
+    """The files that ``encoding`` cannot decode.  UTF-8 is judged by the bytes of each line, as a
+    valid file may hold a replacement character of its own."""
+    if encoding == "utf-8":
+        lines = spark.read.text(paths).withColumn("source_file", F.col("_metadata.file_path"))
+        bad = lines.where(~F.is_valid_utf8("value"))
+    else:
+        bad = _read(spark, paths, schema, encoding).where(_garbled(schema))
+    return sorted(r[0] for r in bad.select("source_file").distinct().collect())
+
+
 def read_csv_with_fallback(
     spark: SparkSession, path: str, schema: T.StructType, encodings: list[str] | None = None
 ) -> DataFrame:
     """Read every CSV file under ``path`` with the first encoding in ``encodings``
-    that decodes it without replacement characters.
+    that decodes it.
 
     Each round reads only the files still undecided and finds, in one
-    distributed pass, which of them decode with U+FFFD; only that list of file
+    distributed pass, which of them it cannot decode; only that list of file
     names (not their rows) comes back to the Spark driver.  Adds ``source_file``
     and ``encoding``; files no encoding decodes cleanly are read with the
     first encoding and ``encoding`` null.
@@ -63,8 +74,7 @@ def read_csv_with_fallback(
     for enc in encodings:
         if not pending:
             break
-        df = _read(spark, pending, schema, enc)
-        bad = sorted(r[0] for r in df.where(_garbled(schema)).select("source_file").distinct().collect())
+        bad = _undecodable(spark, pending, schema, enc)
         clean = [p for p in pending if p not in set(bad)]
         if clean:
             parts.append(_read(spark, clean, schema, enc).withColumn("encoding", F.lit(enc)))
