@@ -60,6 +60,20 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert got == {**{i: 100 for i in range(101, 161)}, **{i: 7 for i in range(200, 230)}, 2: 1, 3: 1}
 
 
+def test_components_of_randomly_numbered_graphs(spark):
+    rng = random.Random(8)
+    graphs = [[(1, 5), (5, 3), (3, 6), (6, 2)]]  # after one round, node 3 hangs on two roots
+    for n in (8, 30, 60):
+        graphs.append([(rng.randrange(n), rng.randrange(n)) for _ in range(n * 3 // 4)])
+    for links in graphs:
+        root = {n: n for link in links for n in link}
+        for _ in root:
+            for a, b in links:
+                root[a] = root[b] = min(root[a], root[b])
+        got = sorted(map(tuple, smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()))
+        assert got == sorted((n, r) for n, r in root.items() if n != r)
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(5, "a b c d", "s"), (5, "a b c d", "s"), (3, "a b c d", "s"), (None, None, None)]
     assert sorted((r.component_id or 0) for r in near_duplicates(documents(spark, rows)).collect()) == [0, 3, 3, 3]

@@ -30,6 +30,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             .unionByName(small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
             .distinct()
         )
+        # Stars: no target is a source, and no node hangs on two roots.
         inner = links.join(links.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-        if inner.isEmpty():
+        shared = links.groupBy("a").count().where("count > 1")
+        if inner.isEmpty() and shared.isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
