@@ -43,6 +43,18 @@ def test_held_out_junk_goes_and_clean_text_stays(spark):
     assert all(r.keep and r.bits_per_byte is None for r in got if r.doc_id in (1000, 1001))
 
 
+def test_thresholds_come_from_all_trusted_texts(spark):
+    # Made-up prose; one language has three trusted texts, and the model learns from few rows.
+    rng = random.Random(6)
+    words, langs = ["the", "river", "runs", "past", "old", "stones"], ["en"] * 1500 + ["sco"] * 300
+    rows = [(i, " ".join(rng.choice(words) for _ in range(rng.randint(3, 60))), x, "") for i, x in enumerate(langs)]
+    good = [(i, 1, 0) for i in [*range(1200), 1500, 1501, 1502]]
+    labels = spark.createDataFrame(good, "doc_id long, quality int, toxic int")
+    got = judge_quality(spark.createDataFrame(rows, SCHEMA), labels, train_rows=40).collect()
+    for lang in ("en", "sco"):
+        assert np.mean([r.keep for r in got if r.lang == lang]) > 0.98, lang
+
+
 def test_without_labels_or_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert judge_quality(spark.createDataFrame([(1, "a", "en", "")], SCHEMA), labels).collect()[0].keep is True

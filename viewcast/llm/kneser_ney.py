@@ -126,12 +126,15 @@ def _groups(texts: list[bytes], most: int = 1 << 20) -> Iterator[list[bytes]]:
         yield group
 
 
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """``good_id``: the ids labelled good and clean."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return labels.where(good).select(F.col("doc_id").alias("good_id")).distinct()
+
+
 def trusted_sample(docs: DataFrame, labels: DataFrame, train_rows: int, train_bytes: int) -> DataFrame:
     """Up to ``train_rows`` texts labelled good and clean, and up to ``train_bytes`` of them."""
-    good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select(
-        F.col("doc_id").alias("good_id")
-    ).distinct()
-    ids = good.orderBy(F.xxhash64("good_id"), "good_id").limit(train_rows)
+    ids = trusted_ids(labels).orderBy(F.xxhash64("good_id"), "good_id").limit(train_rows)
     order = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     picked = docs.where(F.length("text") > 0).join(F.broadcast(ids), F.col("doc_id") == F.col("good_id"))
     return (
@@ -155,30 +158,75 @@ def judge_quality(
 
     The model is trained on half of a bounded sample of texts that ``labels`` (``doc_id``,
     ``quality``, ``toxic``) call good and clean: at most ``train_rows`` rows and ``train_bytes``
-    bytes, which also bounds the model that every task holds.  The other half sets the threshold of each
-    language: ``slack`` times the ``quantile`` of its perplexities.  As short texts scatter more, both
-    compare the excess over the language's median, times the root of the text's length.
+    bytes, which also bounds the model that every task holds.  All other good and clean texts set the
+    thresholds, see ``_limits``.
 
-    Null and empty texts have no perplexity and are kept, as are all rows if there is too little
-    trusted text to fill both halves; a language without any uses the threshold of all.  All columns
-    stay; clashing names are replaced.
+    Null and empty texts have no perplexity and are kept, as are all rows if there is no trusted
+    text to train on or none besides.  All columns stay; clashing names are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     sample = cut_lineage(trusted_sample(docs, labels, train_rows, train_bytes))
-    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
-    counts = count_grams(sample.where(half == 0).select("text"), order).toPandas()
-    held = sample.where(half == 1).select("lang", "text").toPandas()
-    if counts.empty or held.empty:
-        return docs.withColumn("bits_per_byte", F.lit(None).cast("double")).withColumn("keep", F.lit(True))
+    learned = sample.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0)
+    counts = count_grams(learned.select("text"), order).toPandas()
+    if counts.empty:
+        return _all_kept(docs)
     model = spark.sparkContext.broadcast(KneserNey.fit(counts["gram"].to_numpy(), counts["count"].to_numpy(), order))
-    rate = np.concatenate([model.value.bits(g) for g in _groups(list(held["text"]))]) / held["text"].str.len()
-    limits = {}
-    for lang, rows in [(None, held.index), *held.groupby("lang").groups.items()]:
-        middle, size = float(rate[rows].median()), held["text"][rows].str.len()
-        excess = (rate[rows] - middle) * np.sqrt(np.minimum(size, 1000))
-        limits[lang] = (middle, float(excess.quantile(quantile)) * slack)
-    return _scored(docs, model, limits)
+    # Only ids and numbers are joined with the labels: the texts are never shuffled.
+    held = (
+        _rates(docs, model)
+        .join(trusted_ids(labels), F.col("doc_id") == F.col("good_id"), "left_semi")
+        .join(F.broadcast(learned.select("doc_id").distinct()), "doc_id", "left_anti")  # at most train_rows
+    )
+    limits = _limits(cut_lineage(held), quantile, slack)
+    return _scored(docs, model, limits) if limits else _all_kept(docs)
+
+
+def _all_kept(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("bits_per_byte", F.lit(None).cast("double")).withColumn("keep", F.lit(True))
+
+
+def _rates(docs: DataFrame, model) -> DataFrame:
+    """``doc_id``, ``lang``, ``rate`` (bits per byte) and ``size`` of every text that is not empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 1024) for b in batches for at in range(0, b.num_rows, 1024)):
+            texts = batch.column(2).to_pylist()
+            size = np.array([len(t) for t in texts])
+            rate = np.concatenate([model.value.bits(g) for g in _groups(texts)]) / size
+            yield pa.record_batch([*batch.columns[:2], pa.array(rate), pa.array(size)], ["doc_id", "lang", "rate", "size"])
+
+    texts = docs.where(F.length("text") > 0).select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"doc_id {kind}, lang string, rate double, size long")
+
+
+def _limits(held: DataFrame, quantile: float, slack: float) -> dict[str | None, tuple[float, float]]:
+    """Median and largest excess of each language, and under None those for all others.
+
+    The largest excess is ``slack`` times the ``quantile`` of the excesses over the median.  As short texts
+    scatter more, an excess is multiplied by the root of the text's length.
+
+    A language with too few texts to have any above its quantile takes the quantile of all
+    texts' excesses over the median of their own language, and the median of all texts, unless its
+    own values are higher.  Quantiles are exact up to a rank error of one in 100,000.
+    """
+    at = lambda value, share: F.percentile_approx(value, share, 100_000)
+    excess = lambda middle: (F.col("rate") - middle) * F.sqrt(F.least("size", F.lit(1000)))
+    middle = held.agg(at("rate", 0.5)).first()[0]
+    if middle is None:
+        return {}
+    medians = held.groupBy("lang").agg(at("rate", 0.5).alias("middle"), F.count(F.lit(1)).alias("texts"))
+    medians = cut_lineage(medians.where(F.col("lang").isNotNull()))  # one row for each language
+    own = held.join(F.broadcast(medians), "lang", "left").withColumn("own", excess(F.coalesce("middle", F.lit(middle))))
+    every, within = own.agg(at(excess(F.lit(middle)), quantile), at("own", quantile)).first()
+    limits = {None: (middle, every * slack)}
+    for r in own.groupBy("lang", "middle", "texts").agg(at("own", quantile).alias("most")).collect():
+        if r.lang is not None:
+            enough = r.texts * (1 - quantile) >= 1
+            few = max(r.middle, middle), max(r.most, within) * slack
+            limits[r.lang] = (r.middle, r.most * slack) if enough else few
+    return limits
 
 
 def _scored(docs: DataFrame, model, limits: dict) -> DataFrame:
