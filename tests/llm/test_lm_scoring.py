@@ -71,6 +71,15 @@ def test_model_beats_word_frequencies_on_held_out_text(spark):
     assert model > 0.7 * base
 
 
+def test_model_learns_from_all_training_text(spark):
+    # Made-up text in which every word tells the next one; the first sample is a single text.
+    cycle = ["one", "two", "three", "four", "five", "six"]
+    rows = [(i, " ".join(cycle[(i + j) % 6] for j in range(400)), "s") for i in range(3000)]
+    scores = score_documents(documents(spark, rows), F.col("doc_id") % 5 == 1, train_rows=1).where("held_out")
+    model, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
+    assert model > base  # word frequencies alone cannot tell the next word
+
+
 def test_empty_table(spark):
     assert score_documents(documents(spark, []), F.lit(False)).count() == 0
     only = score_documents(documents(spark, [(1, "a b", "s"), (1, "a b", "s")]), F.lit(True)).collect()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import copy
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,8 @@ END = 0
 GROUPS = 32
 CLASSES, CLASS_WORDS = 32, 32
 CHUNK = 2 << 20
+#: Words that a task trains on at a time, and those of each of the lanes that advance together.
+STREAM, LANE_WORDS = 400_000, 1600
 
 
 @lru_cache(maxsize=2)
@@ -97,6 +100,41 @@ def frequent_words(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(level(F.col("count")) >= F.lit(int(kept.min()) if len(kept) else 1 << 30))
 
 
+def train_on_all(model: GatedLM, training: DataFrame, numbered: Callable[[list[bytes]], np.ndarray], rounds: int) -> None:
+    """Train ``model`` further on every row of ``training`` (``doc_id``, ``text``).
+
+    Each row has its turn in one of the rounds.  All tasks start a round from the same weights and train
+    on their own rows; the mean of their weights, by number of words, starts the next round.
+    """
+    names, context = sorted(model.weights), training.sparkSession.sparkContext
+    for turn in range(rounds):
+        start = context.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
+            own, ready, words = copy.deepcopy(start.value), np.zeros(0, np.int64), 0
+            for batch in batches:
+                texts = batch.column(0).to_pylist()
+                for part in _chunks(texts):
+                    new = numbered(texts[part])
+                    ready, words = np.concatenate([ready, new]), words + len(new)
+                    while len(ready) >= 2 * STREAM:
+                        own.fit(ready[:STREAM], 1, lanes=STREAM // LANE_WORDS, rate=0.003)
+                        ready = ready[STREAM:]
+            if words:
+                own.fit(ready, 1, lanes=max(len(ready) // LANE_WORDS, 1), rate=0.003)
+                flat = np.concatenate([own.weights[k].ravel() for k in names]).astype(np.float64)
+                columns = np.arange(len(flat)), flat * words, np.full(len(flat), words)
+                yield pa.record_batch([pa.array(c) for c in columns], ["at", "total", "words"])
+
+        due = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
+        trained = due.mapInArrow(learn, "at long, total double, words long").groupBy("at")
+        mean = trained.agg((F.sum("total") / F.sum("words")).alias("mean")).toPandas().sort_values("at")["mean"]
+        if len(mean):  # one row for each weight of the model
+            ends = np.cumsum([model.weights[k].size for k in names])
+            for k, part in zip(names, np.split(mean.to_numpy(np.float32), ends[:-1])):
+                model.weights[k] = part.reshape(model.weights[k].shape)
+
+
 def score_documents(
     docs: DataFrame,
     held_out: Column,
@@ -105,12 +143,13 @@ def score_documents(
     train_words: int = 800_000,
     epochs: int = 2,
     known_words: int = 1 << 18,
+    rounds: int = 4,
 ) -> DataFrame:
     """Log10 probability of every whole text under the model and under word frequencies.
 
     Reads ``doc_id`` and ``text``; ``held_out`` says which rows to learn nothing from.  Word counts
-    come from all other rows; the network is trained on a bounded sample of them (``train_rows``
-    texts, ``train_words`` words).  Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens
+    come from all other rows.  The network starts on a bounded sample of them (``train_rows`` texts,
+    ``train_words`` words) and then learns from all of them in ``rounds``, see ``train_on_all``.  Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     seen in training rows), ``train_tokens``, ``base_score`` and ``score``.
 
     The 1,024 most frequent words have outputs of their own.  A rarer word's probability is that
@@ -158,12 +197,22 @@ def score_documents(
         h, group, sizes = word_hashes(sample[part])
         stream.append(_with_ends(number(h, group, hashes, place)[0], sizes, END)[: max(words_left, 0)])
         words_left -= len(stream[-1])
-    model.fit(np.concatenate(stream), epochs)
+    stream = np.concatenate(stream)
+    model.fit(stream, epochs)
+    tables = spark.sparkContext.broadcast((hashes, numbers, place))
+
+    def numbered_texts(own: list[bytes]) -> np.ndarray:
+        h, group, sizes = word_hashes(own)
+        hashes, _, place = tables.value
+        return _with_ends(number(h, group, hashes, place)[0], sizes, END)
+
+    if tokens > len(stream):
+        train_on_all(model, training, numbered_texts, rounds)
     ends = int(counts.where(F.col("word") == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0])
-    shared = spark.sparkContext.broadcast((model, hashes, numbers, place, np.log10(np.maximum(mass, 0.5))))
+    shared = spark.sparkContext.broadcast((model, np.log10(np.maximum(mass, 0.5))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, hashes, numbers, place, log_mass = shared.value
+        (model, log_mass), (hashes, numbers, place) = shared.value, tables.value
         log_count = np.log10(numbers + 0.5)
         for batch in batches:
             everything = batch.column(2).to_pylist()
