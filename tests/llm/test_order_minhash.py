@@ -36,6 +36,14 @@ def test_order_counts_and_repeats_are_numbered(spark):
     assert near[0, 3] < 1  # the same k-mers, but three times
 
 
+def test_near_copies_of_any_length_are_alike(spark):
+    words, letters = [f"w{i}" for i in range(400)], "".join(chr(0x4E00 + i) for i in range(400))
+    pairs = [(" ".join(words[:n]), " ".join(words[: n + 1])) for n in (20, 62, 63, 64, 300)]
+    pairs += [(letters[:n], letters[: n + 1]) for n in (63, 300)]
+    near = spark.createDataFrame(pairs, "a string, b string").select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))))
+    assert all(r[0] > 0.6 for r in near.collect())
+
+
 def test_single_row_repeats_and_empty_table(spark):
     assert edit_sensitivity(documents(spark, [])).count() == 0
     one = edit_sensitivity(documents(spark, [(5, "abcdef", "s"), (None, "x", "s")])).collect()

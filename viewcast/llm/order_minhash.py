@@ -16,6 +16,8 @@ from viewcast.operators.ranking import global_rank
 from viewcast.session import cut_lineage
 
 SPACE = " \t\n\x0b\f\r"
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 #: Low bits of a k-mer's code, which hold its position in the text.
 POSITION = (1 << 26) - 1
 
@@ -29,15 +31,15 @@ def _same(a: Column, b: Column) -> Column:
     return a.bitwiseAND(F.lit(~POSITION)) == b.bitwiseAND(F.lit(~POSITION))
 
 
-def fingerprint(text: Column, k: int = 3, parts_bits: int = 5, short_words: int = 64) -> Column:
+def fingerprint(text: Column, k: int = 3, parts_bits: int = 5) -> Column:
     """Order MinHash of a text: sorted integers, one for each part that has k-mers.
 
-    K-mers are runs of ``k`` words, or of ``k`` characters in texts under ``short_words``
-    words; repeats are numbered, so they count apart.  The hash of a numbered k-mer puts it in one of
+    K-mers are runs of ``k`` words, one from each word on; those at the end of the text are shorter, so a
+    text of fewer than ``k`` words has some too.  Repeats are numbered, so they count apart.  The hash of a numbered k-mer puts it in one of
     ``2 ** parts_bits`` parts; a part hashes its two smallest k-mers in text order.
     """
-    words = F.split(F.btrim(text, F.lit(SPACE)), r"[\x20\x09-\x0D]+")
-    symbols = _let(words, lambda w: F.when(F.size(w) < short_words, F.split(text, "")).otherwise(w))
+    spaced = F.regexp_replace(text, UNSPACED, " $1 ")
+    words = F.split(F.btrim(spaced, F.lit(SPACE)), r"[\x20\x09-\x0D]+")
 
     def code(hashed: Column, position: Column) -> Column:
         return hashed.bitwiseAND(F.lit(~POSITION)).bitwiseOR(position.bitwiseAND(F.lit(POSITION)))
@@ -84,7 +86,7 @@ def fingerprint(text: Column, k: int = 3, parts_bits: int = 5, short_words: int
 
         return F.filter(F.transform(s, one), lambda x: x.isNotNull())
 
-    picked = _let(symbols, lambda s: _let(F.sort_array(codes(s)), lambda c: _let(numbered(c), smallest)))
+    picked = _let(words, lambda s: _let(F.sort_array(codes(s)), lambda c: _let(numbered(c), smallest)))
     return F.when(F.length(text) == 0, F.array().cast("array<bigint>")).otherwise(_let(picked, tuples))
 
 
