@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.llm import byte_bpe, kneser_ney, mixing, simhash, suffix_dedup
-from viewcast.session import work_dir
+from viewcast.session import cut_lineage, work_dir
 from viewcast.sources.tables import read_table
 
 
@@ -21,8 +21,27 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return judged.where("keep").select(docs.columns)
 
 
+def unique_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id of its own for every row, by which later stages can join.
+
+    Rows without an id get a large one made from their text.  Of rows with equal id and text one
+    stays; if an id has several texts, one keeps it and the others get a large one too.
+    """
+    made = lambda *of: F.shiftrightunsigned(F.xxhash64(*of), 2).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", made("text")))
+    texts = named.select("doc_id", F.xxhash64("text").alias("hash")).groupBy(F.col("doc_id").alias("_id"))
+    repeated = cut_lineage(texts.agg(F.min("hash").alias("_first"), F.count("hash").alias("_rows")).where("_rows > 1"))
+    if repeated.isEmpty():
+        return named
+    same = F.col("doc_id") == F.col("_id")
+    own = F.when(F.xxhash64("text") == F.col("_first"), F.col("doc_id")).otherwise(made("doc_id", "text"))
+    others = named.join(repeated, same).withColumn("doc_id", own).dropDuplicates(["doc_id"]).select(docs.columns)
+    return cut_lineage(named.join(repeated, same, "left_anti").unionByName(others))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, see also ``unique_ids``."""
+    docs = unique_ids(docs)
     copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
     return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
 

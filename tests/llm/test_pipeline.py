@@ -1,7 +1,7 @@
 """The corpus pipeline on made-up documents."""
 
 import corpus_pipeline
-from tests.llm.rows import texts
+from tests.llm.rows import documents, texts
 from viewcast.llm.byte_bpe import TreeEncoder, read_ranks
 
 
@@ -23,3 +23,20 @@ def test_stages_pass_documents_on(spark, tmp_path):
     mixed = sorted((r.doc_id, r.text) for r in current.collect())
     tokens = sorted((r.doc_id, decode(r.ids).decode()) for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
     assert tokens == mixed and len(tokens) > 10
+
+
+def test_missing_and_repeated_ids_in_all_stages(spark, tmp_path):
+    own = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcde"]
+    rows = [(1, own[0]), (1, own[0]), (2, own[1]), (2, own[2]), (None, own[3]), (None, own[3]), (None, own[4])]
+    current = documents(spark, [(*r, "s") for r in rows])
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    results = []
+    for _, stage in corpus_pipeline.STAGES:
+        current = stage(spark, current, str(tmp_path)).cache()
+        results.append(current.collect())
+    assert len(results[0]) == len(rows)
+    for kept in results[1:3]:
+        assert sorted(r.text for r in kept) == own and len({r.doc_id for r in kept}) == 5
+        assert {1, 2} < {r.doc_id for r in kept}
+    assert sum(len(r.text.split()) for r in results[3]) == 300  # one and a half times all words
+    assert len(results[4]) == len(results[3])
