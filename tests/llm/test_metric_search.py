@@ -33,6 +33,13 @@ def test_matches_all_inner_products(spark, spread):
     assert not got
 
 
+def test_row_without_id_changes_no_other_id(spark):
+    first = 1 << 60  # not exact as a float
+    own = quantize(frame(spark, [(None, [9.0]), *((first + i, [float(i)]) for i in range(1, 5))]))
+    found = top_k_inner_product(own, own, k=1).collect()
+    assert {r.query_id - first: r.id - first for r in found} == {1: 4, 2: 4, 3: 4, 4: 3}
+
+
 def test_few_rows_and_empty_table(spark):
     few = quantize(frame(spark, [(0, [1.0]), (20, [2.0])]))
     assert [tuple(r) for r in top_k_inner_product(few, few).orderBy("query_id").collect()] == [(0, 1, 20, 131072), (20, 1, 0, 131072)]

@@ -22,13 +22,13 @@ SLACK = 1 + 1e-9
 def quantize(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
     """``id`` and ``vector`` (``floor(scale * x)``) of the rows whose vector is usable.
 
-    Null vectors and vectors with a null or non-finite component are left out.
+    Null vectors and vectors with a null or non-finite component are left out, as are rows without an id.
     """
     v = F.col("v")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
         vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-        .where(v.isNotNull() & F.coalesce(finite, F.lit(False)))
+        .where(F.col("id").isNotNull() & v.isNotNull() & F.coalesce(finite, F.lit(False)))
         .select("id", F.transform(v, lambda x: F.floor(x * scale).cast("double")).alias("vector"))
     )
 
