@@ -40,5 +40,13 @@ def test_branches_learn_from_labelled_urls(spark):
     assert (got[81].rule, got[81].verdict, got[81].template) == (None, "allow", "/help")
 
 
+def test_few_blocked_pages_do_not_block_other_sections(spark):
+    blocked = [f"http://small.com/de/{n}" for n in (1, 2)]
+    open_ = [f"http://small.com/{part}/{n}" for part in ("en", "es") for n in range(20)]
+    allowed = [f"http://other.org/{n}" for n in range(6)]
+    got = judged(spark, blocked + open_ + allowed)
+    assert [got[i].verdict for i in range(len(got))] == ["block"] * 2 + ["allow"] * 46
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}

@@ -55,7 +55,8 @@ def judge_urls(
     2. The templates of a host form a tree.  A branch whose blocked share does not differ from
        its parent's (two-proportion test at ``similar_z``) is merged into the parent.
     3. A url is blocked if the blocked share of its branch, smoothed with ``prior_weight``
-       pages at the overall blocked share, is above ``reject_purity``.
+       pages at the overall blocked share, is above ``reject_purity``.  Labels say nothing about a
+       template that has none of its own: there the overall share decides.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none), ``verdict``, ``template``
     and ``purity``.  Null urls and urls without ``://`` have an empty host and path and are
@@ -75,12 +76,13 @@ def judge_urls(
     )
     trees = _merged_branches(_templates(paths, rare_share), similar_z)
     overall = paths.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
-    branches = trees.groupBy("host", "branch").agg(
+    trees = trees.withColumn("known", F.col("template_labelled") > 0)
+    branches = trees.groupBy("host", "branch", "known").agg(
         F.sum("labelled").alias("branch_labelled"), F.sum("blocked").alias("branch_blocked")
     )
     purity = (F.col("branch_blocked") + prior_weight * F.col("overall")) / (F.col("branch_labelled") + prior_weight)
     judged = (
-        trees.join(branches, ["host", "branch"])
+        trees.join(branches, ["host", "branch", "known"])
         .crossJoin(F.broadcast(overall))  # one row
         .select("host", "path", F.concat(F.lit("/"), F.array_join("branch", "/")).alias("template"), purity.alias("purity"))
     )
@@ -115,7 +117,8 @@ def _templates(paths: DataFrame, rare_share: float) -> DataFrame:
 
 
 def _merged_branches(paths: DataFrame, similar_z: float) -> DataFrame:
-    """``paths`` with ``branch``: the deepest prefix of the template that differs from its parent."""
+    """``paths`` with ``branch``, the deepest prefix of the template that differs from its parent,
+    and ``template_labelled``, the labelled pages of the template."""
     stats = paths.groupBy("host", "template").agg(
         F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
     )
@@ -134,8 +137,12 @@ def _merged_branches(paths: DataFrame, similar_z: float) -> DataFrame:
         .select("host", "node", F.lit(True).alias("differs"))
     )
     branch = F.max(F.when(F.col("differs"), F.struct("depth", "node")))
-    chosen = prefixes.join(own, ["host", "node"], "left").groupBy("host", "template").agg(branch.alias("best"))
+    chosen = (
+        prefixes.join(own, ["host", "node"], "left")
+        .groupBy("host", "template")
+        .agg(branch.alias("best"), F.first("labelled").alias("template_labelled"))
+    )
     chosen = chosen.select(
-        "host", "template", F.coalesce("best.node", F.array().cast("array<string>")).alias("branch")
+        "host", "template", "template_labelled", F.coalesce("best.node", F.array().cast("array<string>")).alias("branch")
     )
     return paths.join(chosen, ["host", "template"])
