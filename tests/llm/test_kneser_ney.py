@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from viewcast.llm.kneser_ney import KneserNey, _grams, judge_quality
+from viewcast.llm.kneser_ney import KneserNey, _grams, judge_quality, trusted_sample
 
 SCHEMA = "doc_id long, text string, lang string, keep string"
 
@@ -61,3 +61,10 @@ def test_without_labels_or_rows(spark):
     some = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
     assert judge_quality(spark.createDataFrame([], SCHEMA), some).count() == 0
     assert judge_quality(spark.createDataFrame([(1, "one text", "en", "")], SCHEMA), some).count() == 1
+
+
+def test_one_very_long_text_leaves_room_for_others(spark):
+    rows = [(i, "some ordinary text about rivers " * (10_000 if i == 7 else 1), "en", "") for i in range(300)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(300)], "doc_id long, quality int, toxic int")
+    sample = trusted_sample(spark.createDataFrame(rows, SCHEMA), labels, 300, 1 << 14).collect()
+    assert len(sample) > 250 and sum(len(r.text) for r in sample) <= 1 << 14

@@ -40,3 +40,18 @@ def test_missing_and_repeated_ids_in_all_stages(spark, tmp_path):
         assert {1, 2} < {r.doc_id for r in kept}
     assert sum(len(r.text.split()) for r in results[3]) == 300  # one and a half times all words
     assert len(results[4]) == len(results[3])
+
+
+def test_empty_tables_and_clashing_columns_in_all_stages(spark, tmp_path):
+    names = ("good_id", "keep", "copy", "own_id", "cut_id", "mix_id", "mix_size", "Keep_", "first_hash", "rows")
+    own = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"] + [None, ""]
+    spark.createDataFrame([(0, 1, 0), (1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for rows in ([], [(i, t, "s") for i, t in enumerate(own)]):
+        current = documents(spark, rows, names)
+        columns = current.columns
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            current = stage(spark, current, str(tmp_path)).cache()
+            assert current.columns == columns, name
+            assert all(r[c] == "extra" for r in current.collect() for c in names), name
+        assert corpus_pipeline.STAGES[-1][1](spark, current, str(tmp_path)).count() == current.count()
+        assert current.isEmpty() == (not rows)

@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.rows import documents, texts
 from viewcast.llm.suffix_array import suffix_array
-from viewcast.llm.suffix_dedup import remove_repeats
+from viewcast.llm.suffix_dedup import remove_repeats, runs
 
 
 def test_suffix_array_matches_sorting():
@@ -15,6 +15,16 @@ def test_suffix_array_matches_sorting():
     assert suffix_array(wide).tolist() == sorted(range(300), key=lambda i: wide[i:].tolist())
 
 
+def test_long_texts_are_hashed_in_windows():
+    data = np.random.default_rng(3).integers(0, 4, 5000).astype(np.uint8)
+    sizes = np.array([10, 0, 3000, 1200, 60, 730])
+    begins = lambda found: [(i, t) for a, b, t in zip(found["first"], found["last"], found["text"]) for i in range(a, b + 1)]
+    whole, parts = runs(data, sizes, 50), runs(data, sizes, 50, window=128)
+    assert begins(whole) == begins(parts)
+    anchors = lambda found: np.repeat(found["anchor"], found["last"] - found["first"] + 1).tolist()
+    assert anchors(whole) == anchors(parts)
+
+
 def expected(rows, length):
     """(bytes, removed, spans, kept) of each row, by looking every string up."""
     first: dict[bytes, int] = {}

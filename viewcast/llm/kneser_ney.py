@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewcast.llm.memory import giving_back
 from viewcast.session import cut_lineage, ship_package
 
 #: Bytes of an n-gram are packed into a long: the newest in the low byte, the order fixed.
@@ -39,7 +40,7 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
             gram, count = np.unique(np.concatenate(codes), return_counts=True) if codes else ([], [])
             yield pa.record_batch([pa.array(gram, pa.int64()), pa.array(count, pa.int64())], ["gram", "count"])
 
-    return texts.mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(giving_back(run), "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 @dataclass
@@ -133,12 +134,16 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def trusted_sample(docs: DataFrame, labels: DataFrame, train_rows: int, train_bytes: int) -> DataFrame:
-    """Up to ``train_rows`` texts labelled good and clean, and up to ``train_bytes`` of them."""
+    """Up to ``train_rows`` texts labelled good and clean, and up to ``train_bytes`` of them.
+
+    A text gives at most a 64th of the bytes, so that a very long one leaves room for others.
+    """
     ids = trusted_ids(labels).orderBy(F.xxhash64("good_id"), "good_id").limit(train_rows)
     order = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    picked = docs.where(F.length("text") > 0).join(F.broadcast(ids), F.col("doc_id") == F.col("good_id"))
+    texts = docs.where(F.length("text") > 0).select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
+    picked = texts.join(F.broadcast(ids), F.col("doc_id") == F.col("good_id")).drop("good_id")
     return (
-        picked.select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
+        picked.withColumn("text", F.substring("text", 1, train_bytes // 64))
         .withColumn("sum", F.sum(F.length("text")).over(order))
         .where(F.col("sum") <= train_bytes)
         .drop("sum")
@@ -198,7 +203,7 @@ def _rates(docs: DataFrame, model) -> DataFrame:
 
     texts = docs.where(F.length("text") > 0).select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, lang string, rate double, size long")
+    return texts.mapInArrow(giving_back(run), f"doc_id {kind}, lang string, rate double, size long")
 
 
 def _limits(held: DataFrame, quantile: float, slack: float) -> dict[str | None, tuple[float, float]]:
@@ -244,4 +249,4 @@ def _scored(docs: DataFrame, model, limits: dict) -> DataFrame:
             found = pa.array(rate, mask=size == 0)
             yield pa.record_batch([*batch.columns, found, pa.array(keep)], [*names, "bits_per_byte", "keep"])
 
-    return docs.select(names).mapInArrow(run, schema)
+    return docs.select(names).mapInArrow(giving_back(run), schema)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.operators.ranking import global_rank
+from viewcast.llm.columns import free_names
 from viewcast.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -129,18 +130,19 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     ``doc_id`` must be unique.  Documents that the mix does not take, or that have no words,
     are left out.
     """
-    size, taken = F.col("_size"), F.col("_taken")
+    own_id, own_size, own_taken, copy = free_names(docs, "mix_id", "mix_size", "mix_taken", "copy")
+    size, taken = F.col(own_size), F.col(own_taken)
     plan = mix.where(F.col("taken") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
+        F.col("doc_id").alias(own_id), F.col("size").alias(own_size), F.col("taken").alias(own_taken)
     )
     part = F.array_join(
         F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), (taken % size).cast("int")),
         "",
     )
     copies = F.sequence(F.lit(1), F.ceil(taken / size).cast("int"))
-    rows = docs.join(plan, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(copies))
-    text = F.when(F.col("_copy") * size <= taken, F.col("text")).otherwise(part)
-    changed = {"text": text}
+    rows = docs.join(plan, F.col("doc_id") == F.col(own_id)).withColumn(copy, F.explode(copies))
+    whole = F.col(copy) * size <= taken
+    changed = {"text": F.when(whole, F.col("text")).otherwise(part)}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_copy") * size <= taken, F.col("n_chars")).otherwise(F.length(part))
+        changed["n_chars"] = F.when(whole, F.col("n_chars")).otherwise(F.length(part))
     return rows.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])

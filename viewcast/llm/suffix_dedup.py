@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.llm.memory import give_back, giving_back
 from viewcast.llm.suffix_array import suffix_array
 from viewcast.session import cut_lineage, ship_package
 
@@ -32,6 +33,8 @@ STEP = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
 KMER = 20
 PACK = 3 << 19
+#: Hashes are made for so many bytes at a time.
+WINDOW = 1_000_000
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -61,17 +64,42 @@ class _Hasher:
 
 
 def runs(
-    data: np.ndarray, sizes: np.ndarray, length: int, hot: Callable[[np.ndarray], np.ndarray] | None = None
+    data: np.ndarray,
+    sizes: np.ndarray,
+    length: int,
+    hot: Callable[[np.ndarray], np.ndarray] | None = None,
+    window: int = WINDOW,
 ) -> dict[str, np.ndarray]:
     """The strings of ``length`` bytes inside each text, as runs of neighbours with the same anchor.
 
     ``first`` and ``last``: where the run's strings start; ``anchor`` and ``whole``: hashes of the anchor
     and of the run's text; ``skip``: where in the run the anchor is; ``text``: the row.  Strings whose
     anchor is ``hot`` are runs of their own and their own anchors, with a ``skip`` of -1.
+
+    Works through the strings that start in ``window`` bytes at a time, so that a very long text needs
+    no more memory for its hashes than a short one; runs end where a window ends.
     """
+    ends = np.cumsum(sizes)
+    long = sizes >= length
+    edge = np.zeros(max(len(data) - length + 1, 0) + 1, dtype=np.int8)
+    edge[(ends - sizes)[long]] += 1
+    edge[(ends - length + 1)[long]] -= 1
+    inside = np.cumsum(edge, dtype=np.int8)[:-1].astype(bool)
+    found = []
+    for a in range(0, len(inside), window):
+        part = _window_runs(data[a : a + window + length - 1], inside[a : a + window], length, hot)
+        part["first"], part["last"] = part["first"] + a, part["last"] + a
+        found.append(part)
+    names = ("first", "last", "anchor", "whole", "skip")
+    out = {c: np.concatenate([f[c] for f in found]) if found else np.zeros(0, np.int64) for c in names}
+    return out | {"text": np.searchsorted(ends, out["first"], side="right")}
+
+
+def _window_runs(
+    data: np.ndarray, inside: np.ndarray, length: int, hot: Callable[[np.ndarray], np.ndarray] | None
+) -> dict[str, np.ndarray]:
+    """The runs of the strings that start where ``inside`` is true."""
     n, k = len(data), min(KMER, length)
-    if n < length:
-        return {c: np.zeros(0, np.int64) for c in ("first", "last", "anchor", "whole", "skip", "text")}
     hashed = _Hasher(data)
     kmers = hashed(slice(0, n - k + 1), slice(k, n + 1))
     place = np.uint64((1 << n.bit_length()) - 1)
@@ -81,12 +109,6 @@ def runs(
         low, width = np.minimum(low[:-width], low[width:]), 2 * width
     if width < wide:
         low = np.minimum(low[: len(low) - (wide - width)], low[wide - width :])
-    ends = np.cumsum(sizes)
-    long = sizes >= length
-    edge = np.zeros(len(low) + 1, dtype=np.int8)
-    edge[(ends - sizes)[long]] += 1
-    edge[(ends - length + 1)[long]] -= 1
-    inside = np.cumsum(edge, dtype=np.int8)[:-1].astype(bool)
     new = np.concatenate([[True], low[1:] != low[:-1]])
     new[1:] |= ~inside[:-1]
     done = np.concatenate([new[1:], [True]])
@@ -102,8 +124,7 @@ def runs(
         join = lambda a, b: np.concatenate([a[~common], b])
         first, last, anchor, whole = join(first, start), join(last, start), join(anchor, single), join(whole, single)
         skip = join(skip, np.full(len(start), -1))
-    text = np.searchsorted(ends, first, side="right")
-    return {"first": first, "last": last, "anchor": anchor, "whole": whole, "skip": skip, "text": text}
+    return {"first": first, "last": last, "anchor": anchor, "whole": whole, "skip": skip}
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -210,49 +231,56 @@ def shared_anchors(packs: DataFrame, length: int, shards: int, hot_packs: int) -
         pick = lambda known: [a[_among(a, known)].tobytes() for a in (x >> 1 for x in own)]
         return pd.DataFrame({"pack": pdf["pack"], "shard": pdf["shard"], "shared": pick(shared), "hot": pick(hot)})
 
-    asked = packs.mapInArrow(ask, "pack long, shard long, anchors binary")
+    asked = packs.mapInArrow(giving_back(ask), "pack long, shard long, anchors binary")
     answers = asked.groupBy("shard").applyInPandas(answer, "pack long, shard long, shared binary, hot binary")
     return answers.groupBy("pack").agg(F.collect_list(F.struct("shard", "shared", "hot")).alias("anchors"))
 
 
 def first_owners(
-    anchor: np.ndarray, size: np.ndarray, low: np.ndarray, text: np.ndarray, length: int
+    anchor: np.ndarray, size: np.ndarray, low: np.ndarray, text: np.ndarray, length: int, block: int = 400_000
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The smallest document id for each string of different runs (``text``: theirs, end to end).
 
-    Runs are grouped by ``anchor`` and compared by suffix sorting.  Returns ``run``, ``skip`` (where in
-    the run), ``count`` and ``low``: stretches of neighbouring strings with the same smallest id.
+    Runs are grouped by ``anchor`` and compared by suffix sorting, whole groups at a time, as many as fit
+    into about ``block`` bytes.  Returns ``run``, ``skip`` (where in the run), ``count`` and ``low``:
+    stretches of neighbouring strings with the same smallest id.
     """
     start = np.cumsum(size) - size
-    position, run = _spread(start, size - length + 1)
-    owner = low[run]
     order = np.argsort(anchor, kind="stable")
-    group = np.flatnonzero(np.diff(anchor[order], prepend=anchor[order[:1]] - 1))
-    several = np.diff(group, append=len(order)) > 1
-    several = np.repeat(several, np.diff(group, append=len(order)))
-    todo = order[several]
-    key = anchor[todo]
-    while len(todo):  # whole groups, as many as fit into about 400,000 bytes
-        most = max(int(np.searchsorted(np.cumsum(size[todo]), 400_000)), 1)
+    key = anchor[order]
+    group = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
+    several = np.repeat(np.diff(group, append=len(order)) > 1, np.diff(group, append=len(order)))
+    alone = order[~several]  # nothing to compare with: the run's own id holds for all its strings
+    found = [(alone, np.zeros(len(alone), np.int64), size[alone] - length + 1, low[alone])]
+    todo, key = order[several], key[several]
+    ends = np.cumsum(size[todo])
+    done = 0
+    while done < len(todo):
+        most = max(int(np.searchsorted(ends, (ends[done - 1] if done else 0) + block)), done + 1)
         most = int(np.searchsorted(key, key[most - 1], side="right"))
-        some, todo, key = todo[:most], todo[most:], key[most:]
+        some, done = todo[done:most], most
         at, _ = _spread(start[some], size[some])
-        own_start = np.cumsum(size[some]) - size[some]
-        string, mine = _spread(own_start, size[some] - length + 1)
-        block = text[at]
-        is_start = np.full(len(block), -1)
-        is_start[string] = np.cumsum(np.concatenate([[0], (size - length + 1)]))[some][mine] + string - own_start[mine]
-        sorted_at = suffix_array(block.astype(np.int64) + 1)
-        sorted_at = sorted_at[is_start[sorted_at] >= 0]
-        windows = np.lib.stride_tricks.sliding_window_view(block, length)
-        new = np.ones(len(sorted_at), dtype=bool)
-        for a in range(1, len(sorted_at), 200_000):
-            b = min(a + 200_000, len(sorted_at))
-            new[a:b] = (windows[sorted_at[a:b]] != windows[sorted_at[a - 1 : b - 1]]).any(1)
-        members, heads = is_start[sorted_at], np.flatnonzero(new)
-        owner[members] = np.repeat(np.minimum.reduceat(owner[members], heads), np.diff(heads, append=len(new)))
-    new = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-    return run[new], position[new] - start[run[new]], np.diff(new, append=len(run)), owner[new]
+        found.append(_compare(text[at], some, size[some], low[some], length))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _compare(text: np.ndarray, run: np.ndarray, size: np.ndarray, low: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Suffix-sort the runs in ``text`` and give equal strings the smallest id among theirs."""
+    begins = np.cumsum(size) - size
+    string, mine = _spread(begins, size - length + 1)
+    number = np.full(len(text), -1, dtype=np.int32)
+    number[string] = np.arange(len(string))
+    sorted_at = suffix_array(text.astype(np.int64) + 1)
+    sorted_at = sorted_at[number[sorted_at] >= 0]
+    windows = np.lib.stride_tricks.sliding_window_view(text, length)
+    new = np.ones(len(sorted_at), dtype=bool)
+    for a in range(1, len(sorted_at), 50_000):
+        b = min(a + 50_000, len(sorted_at))
+        new[a:b] = (windows[sorted_at[a:b]] != windows[sorted_at[a - 1 : b - 1]]).any(1)
+    members, heads, owner = number[sorted_at], np.flatnonzero(new), low[mine]
+    owner[members] = np.repeat(np.minimum.reduceat(owner[members], heads), np.diff(heads, append=len(new)))
+    cut = np.flatnonzero((np.diff(mine, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    return run[mine[cut]], string[cut] - begins[mine[cut]], np.diff(cut, append=len(mine)), owner[cut]
 
 
 def repeated_strings(packs: DataFrame, length: int, shards: int) -> DataFrame:
@@ -288,24 +316,29 @@ def repeated_strings(packs: DataFrame, length: int, shards: int) -> DataFrame:
         unzip = lambda c: np.concatenate([_unzip(v, n, parts[c]) for v, n in zip(pdf[c], own)])
         size, skip, low, high = map(unzip, parts)
         ends = np.cumsum(own)
-        texts, anchors, wholes = [], [], []
-        for text, a, b in zip(pdf["text"], ends - own, ends):
-            text = _unzip(text, int(size[a:b].sum()), np.uint8)
-            hashed, start = _Hasher(text), np.cumsum(size[a:b]) - size[a:b]
-            whole = hashed(start, start + size[a:b])
+        text_of = lambda row, a, b: _unzip(pdf["text"].iat[row], int(size[a:b].sum()), np.uint8)
+        anchor, whole = np.empty(len(size), np.int64), np.empty(len(size), np.int64)
+        for row, (a, b) in enumerate(zip(ends - own, ends)):
+            hashed, start = _Hasher(text_of(row, a, b)), np.cumsum(size[a:b], dtype=np.int64) - size[a:b]
+            hashes = hashed(start, start + size[a:b])
             at = start + np.maximum(skip[a:b], 0)
-            anchors.append(np.where(skip[a:b] < 0, whole, hashed(at, at + min(KMER, length))).view(np.int64))
-            wholes.append(whole.view(np.int64))
-            texts.append(text)
-        anchor, whole = np.concatenate(anchors), np.concatenate(wholes)
+            anchor[a:b] = np.where(skip[a:b] < 0, hashes, hashed(at, at + min(KMER, length))).view(np.int64)
+            whole[a:b] = hashes.view(np.int64)
+            del hashed
         order = np.argsort(whole, kind="stable")
         start = np.flatnonzero(np.diff(whole[order], prepend=whole[order[:1]] - 1))
         lowest = np.empty(len(whole), dtype=np.int64)
         lowest[order[start]] = np.minimum.reduceat(low[order], start)
         taken = np.zeros(len(whole), dtype=bool)  # each run's text once
         taken[order[start]] = True
-        texts = [t[np.repeat(taken[a:b], size[a:b])] for t, a, b in zip(texts, ends - own, ends)]
-        run, skip, count, owner = first_owners(anchor[taken], size[taken], lowest[taken], np.concatenate(texts), length)
+        texts = np.empty(int(size[taken].sum()), dtype=np.uint8)
+        filled = 0
+        for row, (a, b) in enumerate(zip(ends - own, ends)):
+            part = text_of(row, a, b)[np.repeat(taken[a:b], size[a:b])]
+            texts[filled : filled + len(part)] = part
+            filled += len(part)
+        run, skip, count, owner = first_owners(anchor[taken], size[taken], lowest[taken], texts, length)
+        del texts
         key = whole[taken][run]
         by = np.argsort(key, kind="stable")
         key, skip, count, owner = key[by], skip[by], count[by], owner[by]
@@ -316,9 +349,10 @@ def repeated_strings(packs: DataFrame, length: int, shards: int) -> DataFrame:
             at = at[owner[at] < high[a:b][row]]
             kinds = (key, np.int64), (skip, np.int32), (count, np.int32), (owner, np.int64)
             out.append([len(at), *(_zip(x[at].astype(kind)) for x, kind in kinds)])
+        give_back()
         return pd.DataFrame(out, columns=["n", "whole", "skip", "count", "owner"]).assign(pack=pdf["pack"].to_numpy())
 
-    asked = packs.mapInArrow(ask, "pack long, shard long, text binary, runs long, " + ", ".join(f"{c} binary" for c in parts))
+    asked = packs.mapInArrow(giving_back(ask), "pack long, shard long, text binary, runs long, " + ", ".join(f"{c} binary" for c in parts))
     answers = asked.groupBy("shard").applyInPandas(
         answer, "n long, whole binary, skip binary, count binary, owner binary, pack long"
     )
@@ -394,5 +428,5 @@ def remove_repeats(
 
     told = packs.join(anchors, "pack", "left").join(found, "pack", "left")
     return told.select("ids", "sizes", "data", "anchors", "found").mapInArrow(
-        apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        giving_back(apply), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
