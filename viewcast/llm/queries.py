@@ -9,12 +9,14 @@ from viewcast.llm import (
     byte_bpe,
     chat_format,
     kneser_ney,
+    language_id,
     lm_scoring,
     metric_search,
     mixing,
     order_minhash,
     simhash,
     suffix_dedup,
+    token_alignment,
     url_filters,
 )
 from viewcast.sources.tables import read_table
@@ -93,3 +95,22 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = metric_search.quantize(read_table(spark, root, "embeddings"))
     found = metric_search.top_k_inner_product(vectors.where(F.col("id") % 50 == 0), vectors)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model correspond in each document."""
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"), token_alignment.read_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, from samples of the documents that are not held out.
+
+    Documents whose id has CRC-32 remainder 1 (of 3) are held out from the samples.
+    """
+    docs = read_table(spark, root, "documents")
+    held_out: Column = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return language_id.identify(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
