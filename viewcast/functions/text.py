@@ -54,6 +54,12 @@ def upper_ratio(title: str | Column) -> Column:
     return F.when(n > 0, upper_count(title) / n).otherwise(F.lit(0.0))
 
 
+def title_words(title: str | Column) -> Column:
+    """The distinct words (runs of letters and digits) of the lower-case title, sorted; null gives none."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(_col(title), F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    return F.array_sort(F.array_distinct(words))
+
+
 def trimmed_tags(tags: str | Column, delimiter_regex: str = ",", nan_is_missing: bool = True) -> Column:
     """Array of trimmed, non-empty pieces; missing tag text gives an empty array.
 

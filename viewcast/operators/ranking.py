@@ -57,8 +57,9 @@ def running_sums(
     group_cols: list[str] | None = None,
     suffix: str = "_cum",
     partitions: int | None = None,
+    max_cols: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Inclusive running sums of ``sum_cols`` in ``order`` within each group.
+    """Inclusive running sums of ``sum_cols``, and maxima of ``max_cols``, in ``order`` within each group.
 
     ``order`` must start with the group columns when groups are given.  Each
     range partition is summed locally (a window over that partition's rows
@@ -75,19 +76,24 @@ def running_sums(
     local_w = (
         Window.partitionBy("_pid", *group_cols).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     )
+    folds = {c: F.sum for c in sum_cols} | {c: F.max for c in max_cols}
     local = numbered
-    for c in sum_cols:
-        local = local.withColumn(c + "_local", F.sum(c).over(local_w))
-    part_totals = numbered.groupBy("_pid", *group_cols).agg(*[F.sum(c).alias(c + "_part") for c in sum_cols])
+    for c, fold in folds.items():
+        local = local.withColumn(c + "_local", fold(c).over(local_w))
+    part_totals = numbered.groupBy("_pid", *group_cols).agg(*[fold(c).alias(c + "_part") for c, fold in folds.items()])
     off_w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals
+    for c, fold in folds.items():
+        offsets = offsets.withColumn(c + "_off", fold(c + "_part").over(off_w))
+    # Only the first group of a partition can have begun before it: at most one row for each partition.
+    offsets = offsets.withColumn("_earlier", F.count(F.lit(1)).over(off_w)).where("_earlier > 0")
+    offsets = offsets.select("_pid", *group_cols, *[c + "_off" for c in folds])
+    joined = local.join(F.broadcast(offsets), ["_pid", *group_cols], "left")
     for c in sum_cols:
-        offsets = offsets.withColumn(c + "_off", F.coalesce(F.sum(c + "_part").over(off_w), F.lit(0)))
-    offsets = offsets.select("_pid", *group_cols, *[c + "_off" for c in sum_cols])
-    joined = local.join(F.broadcast(offsets), ["_pid", *group_cols])
-    for c in sum_cols:
-        joined = joined.withColumn(c + suffix, F.col(c + "_local") + F.col(c + "_off"))
-    return joined.drop("_pid", "_mid", *[c + "_local" for c in sum_cols], *[c + "_off" for c in sum_cols])
+        joined = joined.withColumn(c + suffix, F.col(c + "_local") + F.coalesce(c + "_off", F.lit(0)))
+    for c in max_cols:
+        joined = joined.withColumn(c + suffix, F.greatest(c + "_local", c + "_off"))
+    return joined.drop("_pid", "_mid", *[c + "_local" for c in folds], *[c + "_off" for c in folds])
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import parse
 from viewcast.operators import metrics
+from viewcast.operators.calibration import isotonic
 from viewcast.session import work_dir
 from viewcast.sources import tables
 
@@ -135,6 +136,18 @@ def threshold_optimization_report(spark: SparkSession, root: str, out_dir: str |
     return written
 
 
+def score_recalibration(spark: SparkSession, root: str) -> DataFrame:
+    """Per model version, the monotone map from logged scores to true chances of trending.
+
+    One row for each distinct score; ``calibrated`` never falls as the score rises, and keeps the version's
+    number of positives.
+    """
+    points = labelled_scores(spark, root).groupBy("model_version", "score").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positives")
+    )
+    return isotonic(points, "model_version", "score")
+
+
 def complete_labels(log: DataFrame, videos: DataFrame) -> DataFrame:
     """``log`` with missing labels filled from the video feed.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import parse, text
@@ -139,3 +139,67 @@ def approx_distinct_tags_by_category(spark: SparkSession, root: str, lg_k: int =
     return both.select(
         "category_id", F.col("rows").cast("long").alias("rows"), F.hll_sketch_estimate("sk").alias("distinct_tags")
     )
+
+
+def tag_pairs(tagged: DataFrame, min_videos: int = 5) -> DataFrame:
+    """Unordered pairs of tags that at least ``min_videos`` videos carry together.
+
+    ``tagged`` has one row for each distinct ``video_id`` and ``tag``.  Returns ``tag_a`` and ``tag_b`` (smaller
+    text first), how many videos carry each and both, and ``lift``: how many times more often they occur
+    together than if they were independent.
+
+    A tag with too few videos cannot be in such a pair and is dropped before pairs are made, which leaves
+    short lists.  Very common tags are spread over several tasks when their counts are joined, and
+    pairs are counted before they are shuffled.
+    """
+    tagged = cut_lineage(tagged.select("video_id", "tag").distinct())
+    total = tagged.select("video_id").distinct().count()
+    counts = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_videos)
+    rated = join_group_stats(tagged, cut_lineage(counts), "tag", F.xxhash64("video_id")).where("_n IS NOT NULL")
+    lists = rated.groupBy("video_id").agg(F.sort_array(F.collect_list(F.struct("tag", "_n"))).alias("own"))
+    # First each tag with those after it, then the pairs: no row holds all pairs of a video.
+    first = lists.select("own", F.posexplode("own").alias("at", "a")).select(
+        "a", F.explode(F.slice("own", F.col("at") + 2, F.size("own"))).alias("b")
+    )
+    pairs = first.groupBy(
+        F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b"), F.col("a._n").alias("videos_a"), F.col("b._n").alias("videos_b")
+    ).agg(F.count(F.lit(1)).alias("videos_both"))
+    # As doubles from the start: products of counts can exceed a long.
+    lift = F.col("videos_both") * F.lit(float(total)) / (F.col("videos_a").cast("double") * F.col("videos_b"))
+    return pairs.where(F.col("videos_both") >= min_videos).withColumn("lift", lift)
+
+
+def video_tags(spark: SparkSession, root: str) -> DataFrame:
+    """``video_id`` and ``tag`` of trending videos, as often as their rows have them."""
+    rows = tables.videos(spark, root).where((parse.flag("is_trending") == 1) & F.col("video_id").isNotNull())
+    return rows.select("video_id", F.explode(text.trimmed_tags("tags", r"\|")).alias("tag"))
+
+
+def tag_pair_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that trending videos use together more often than chance."""
+    return tag_pairs(video_tags(spark, root))
+
+
+def suggest_tags(requests: DataFrame, pairs: DataFrame, most: int = 10) -> DataFrame:
+    """Up to ``most`` further tags for each request, by the lift of their pair with a tag it has.
+
+    ``requests`` has ``request_id`` and ``tags``; ``pairs`` are those of ``tag_pairs``.  Only tags with a lift
+    above 1 are suggested; ``because_of`` is the own tag of the strongest pair.  Lifts are compared
+    rounded to 9 decimals, ties go to the smaller text.
+    """
+    own = cut_lineage(requests.select("request_id", F.explode(F.array_distinct(text.trimmed_tags("tags", r"\|"))).alias("own")))
+    strong = cut_lineage(pairs.where("lift > 1"))
+    one_way = lambda a, b: strong.select(F.col(a).alias("own"), F.col(b).alias("tag"), "lift", "videos_both")
+    partners = one_way("tag_a", "tag_b").unionByName(one_way("tag_b", "tag_a"))
+    near = F.struct((-F.round("lift", 9)).alias("minus"), F.col("own").alias("because_of"), "lift", "videos_both")
+    found = own.join(partners, "own").groupBy("request_id", "tag").agg(F.min(near).alias("best"))
+    new = found.join(own.withColumnRenamed("own", "tag"), ["request_id", "tag"], "left_anti")
+    order = Window.partitionBy("request_id").orderBy("best.minus", "tag")
+    return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+        "request_id", "rank", "tag", "best.because_of", "best.lift", "best.videos_both"
+    )
+
+
+def request_tag_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that trending videos use together with those of each form request."""
+    return suggest_tags(tables.score_requests(spark, root), tag_pair_lift(spark, root))
