@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from viewcast.functions import special
@@ -307,3 +308,44 @@ def test_savgol_smooth_rejects_bad_windows(spark):
             savgol_smooth(df, [F.asc("id")], "y", window, order)
     with pytest.raises(ValueError):
         savgol_smooth(df, [F.asc("id")], "y", 11, 3)
+
+
+def test_quantiles_of_a_value_that_most_rows_have(spark):
+    from viewcast.operators.ranking import exact_quantiles
+
+    rng = np.random.default_rng(4)
+    rows = [("a", 7.0)] * 4000 + [("a", float(v)) for v in rng.normal(7, 3, 1000)] + [("b", 1.0), ("b", -0.5), (None, 2.0)]
+    probs = [0.0, 0.05, 0.5, 0.9, 0.95, 1.0]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: (r.n, r.q) for r in exact_quantiles(df, "v", ["g"], probs, partitions=6).collect()}
+    for g in ("a", "b", None):
+        own = [v for k, v in rows if k == g]
+        assert got[g][0] == len(own) and np.allclose(got[g][1], np.quantile(own, probs))
+
+
+def test_robust_errors_without_a_row_that_decides_a_term(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=80)
+    only = np.zeros(80)
+    only[3] = 1.0
+    y = 1 + 2 * x + rng.normal(size=80) * (1 + np.abs(x))
+    fit = lambda rows, cols: linear.fit_ols(spark.createDataFrame(rows.tolist(), "one double, x double, only double, y double"), cols, "y")
+    table = np.column_stack([np.ones(80), x, only, y])
+    whole, rest = fit(table, ["one", "x", "only"]), fit(np.delete(table, 3, axis=0), ["one", "x"])
+    assert np.isnan(whole.robust_se[2]) and whole.p_values(whole.robust_se)[2] is None
+    assert np.allclose(whole.robust_se[:2], rest.robust_se, rtol=1e-6)
+    assert np.isclose(whole.wald_f(whole.hc3_cov), rest.wald_f(rest.hc3_cov), rtol=1e-6)
+
+
+def test_normal_columns(spark):
+    from statistics import NormalDist
+
+    from viewcast.functions import normal
+
+    probs = [1e-300, 1e-12, 0.001, 0.07, 0.075, 0.3, 0.5, 0.6, 0.93, 0.99999]
+    df = spark.createDataFrame([(p,) for p in probs], "p double").repartition(1)
+    rows = df.select("p", normal.quantile(F.col("p")).alias("q"), normal.density(F.col("p"), 0.2, 3.0).alias("d")).collect()
+    for r in rows:
+        assert r.q == pytest.approx(NormalDist().inv_cdf(r.p), rel=1e-13, abs=1e-15)
+        assert r.d == pytest.approx(NormalDist(0.2, 3.0).pdf(r.p), rel=1e-13)
+    assert df.select(normal.quantile(F.lit(1.0))).first()[0] is None

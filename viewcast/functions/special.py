@@ -1,7 +1,6 @@
 """Distribution functions for p-values and quantiles.
 
-Inputs are already-aggregated statistics (one number per test), so these run
-on the Spark driver after a distributed aggregation; nothing here touches rows.
+Inputs are already-aggregated statistics (one number per test); nothing here touches rows.
 Regularised incomplete beta and gamma functions give the Student t, F and
 chi-square tails.
 """
@@ -11,6 +10,9 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+import pandas as pd
+from pyspark.sql.functions import pandas_udf
+
 _EPS = 1e-15
 _TINY = 1e-300
 _STD_NORMAL = NormalDist()
@@ -97,6 +99,15 @@ def t_two_sided_p(t: float, df: float) -> float | None:
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
+def t_two_sided_p_column():
+    """:func:`t_two_sided_p` for columns ``t`` and ``df``, for tables with one row per test; null where undefined."""
+    @pandas_udf("double")
+    def p(t: pd.Series, df: pd.Series) -> pd.Series:
+        return pd.Series([t_two_sided_p(a, b) for a, b in zip(t, df)], dtype="float64")
+
+    return p
+
+
 def t_cdf(t: float, df: float) -> float:
     p = t_two_sided_p(abs(t), df)
     return 1.0 - p / 2.0 if t >= 0 else p / 2.0

@@ -108,8 +108,8 @@ def quarantined(raw: DataFrame) -> DataFrame:
     return bad.where(F.col("reason").isNotNull()).select("_row_key", *keep, "reason").distinct().drop("_row_key")
 
 
-def classifier_eligible(raw: DataFrame, year: int = 2022) -> DataFrame:
-    """Rows with every key column present, published in ``year``.
+def classifier_eligible(raw: DataFrame, year: int | None = 2022) -> DataFrame:
+    """Rows with every key column present, published in ``year`` (None: in any year).
 
     Key columns: video_id, title, channelId, channelTitle, categoryId, the
     three counts (raw text present), a parsed publish time and a flag.
@@ -127,7 +127,7 @@ def classifier_eligible(raw: DataFrame, year: int = 2022) -> DataFrame:
         & F.col("published_at").isNotNull()
         & F.col("flag").isNotNull()
     )
-    return typed.where(keys_present & in_year("published_at", year))
+    return typed.where(keys_present if year is None else keys_present & in_year("published_at", year))
 
 
 def in_year(ts: str, year: int) -> Column:

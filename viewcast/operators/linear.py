@@ -121,9 +121,10 @@ class OlsFit:
         return out
 
     def wald_f(self, cov: np.ndarray) -> float:
-        """Wald F of all non-intercept terms (intercept is column 0)."""
-        b = self.beta[1:]
-        v = cov[1:, 1:]
+        """Wald F of all non-intercept terms with a defined error (intercept is column 0)."""
+        known = np.flatnonzero(~np.isnan(np.diag(cov)[1:])) + 1
+        b = self.beta[known]
+        v = cov[np.ix_(known, known)]
         q = len(b)
         return float(b @ np.linalg.pinv(v) @ b) / q if q else float("nan")
 
@@ -149,7 +150,8 @@ def fit_ols(df: DataFrame, x_cols: list[str], y_col: str, names: list[str] | Non
     """Fit y on the given columns (include an all-ones column for an intercept).
 
     ``df`` should already be free of null and non-finite values and be
-    materialised (it is scanned twice).
+    materialised (it is scanned twice).  A term that a single row decides has no robust
+    (HC3) error; the errors of all others are those without that row's share.
     """
     names = names or x_cols
     k = len(x_cols)
@@ -171,7 +173,9 @@ def fit_ols(df: DataFrame, x_cols: list[str], y_col: str, names: list[str] | Non
             e = y - x @ beta
             h = np.einsum("ij,jk,ik->i", x, xtx_inv, x)
             u = e * e
-            w = (e / (1.0 - h)) ** 2
+            alone = h > 1 - 1e-8  # fitted exactly, by a term that no other row has
+            w = np.where(alone, 0.0, e / np.where(alone, 1.0, 1.0 - h)) ** 2
+            acc[k + 2, :k] += np.abs(x[alone] @ xtx_inv).sum(0)
             m = (x * w[:, None]).T @ x
             acc[:k, :k] += m
             acc[k, :k] += x.T @ u
@@ -191,6 +195,9 @@ def fit_ols(df: DataFrame, x_cols: list[str], y_col: str, names: list[str] | Non
     df_resid = n - k
     mse = rss / df_resid
     hc3 = xtx_inv @ meat @ xtx_inv
+    # A term that rests on such a row has no robust error: its residual says nothing.
+    undefined = p2[k + 2, :k] * np.sqrt(np.diag(xtx)) > 1e-6
+    hc3[undefined, :] = hc3[:, undefined] = np.nan
     # Breusch-Pagan (studentized): n R^2 of e^2 regressed on the design.
     b_aux = xtx_inv @ xtu
     rss_aux = float(suu - 2 * b_aux @ xtu + b_aux @ xtx @ b_aux)

@@ -112,43 +112,35 @@ def exact_quantiles(
     """Exact quantiles with linear interpolation between order statistics
     (position p x (n - 1), 0-based), per group, without gathering a group in one task.
 
-    Values are globally ranked in (group, value) order by range partitioning,
-    so a large group spreads over many partitions; for every group and
-    probability only the two order statistics around the position are fetched
-    back with an equi-join.  Returns one row per group with ``n`` and a
-    ``q`` array aligned with ``probs``.  Null values are ignored.
+    Equal values are counted first, so a value that most rows have is one entry.  A running sum over
+    the entries in (group, value) order gives the global position of each; the positions
+    asked for are put into the same order, and each takes the last entry before it.  Returns one row
+    per group with ``n`` and a ``q`` array aligned with ``probs``.  Null values are ignored.
     """
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    ranked = global_rank(vals, [*[F.col(g).asc_nulls_first() for g in group_cols], F.col("_v")], "_r", partitions)
-    groups = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.min("_r").alias("_first"))
-    targets = groups.select(
-        *group_cols,
-        "n",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"),
-        "_first",
-    ).select(
-        *group_cols,
-        "n",
-        "_i",
-        (F.col("_p") * (F.col("n") - 1)).alias("_pos"),
-        "_first",
-    ).select(
-        *group_cols,
-        "n",
-        "_i",
-        (F.col("_pos") - F.floor("_pos")).alias("_frac"),
-        (F.col("_first") + F.floor("_pos")).cast("long").alias("_lo"),
-        (F.col("_first") + F.ceil("_pos")).cast("long").alias("_hi"),
+    entries = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    order = [*[F.col(g).asc_nulls_first() for g in group_cols], F.col("_v").asc()]
+    placed = running_sums(entries, order, ["_c"], partitions=partitions).withColumn("_at", F.col("_c_cum") - F.col("_c"))
+    placed = cut_lineage(placed.select(*group_cols, "_v", "_c", "_at"))
+    groups = placed.groupBy(*group_cols).agg(F.sum("_c").alias("n"), F.min("_at").alias("_first"))
+    asked = groups.select(*group_cols, "n", "_first", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
+    place = F.col("_p") * (F.col("n") - 1)
+    asked = asked.withColumn("_frac", place - F.floor(place)).select(
+        F.explode(F.array(F.col("_first") + F.floor(place), F.col("_first") + F.ceil(place))).alias("_at"),
+        F.struct(*group_cols, "n", "_i", "_frac").alias("_ask"),
     )
-    picks = ranked.select(F.col("_r"), F.col("_v"))
-    lo = picks.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picks.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
-    joined = targets.join(lo, "_lo").join(hi, "_hi")
-    per = joined.select(
-        *group_cols, "n", "_i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")
+    value = F.struct("_at", "_v")
+    both = asked.withColumn("_entry", F.lit(None).cast("struct<_at:bigint,_v:double>")).unionByName(
+        placed.select("_at", value.alias("_entry")), allowMissingColumns=True
     )
+    # Entries come before the positions that are equal to theirs.
+    found = running_sums(both, [F.asc("_at"), F.isnotnull("_ask").asc()], [], partitions=partitions, max_cols=("_entry",))
+    found = found.where("_ask IS NOT NULL").select("_ask.*", F.col("_entry_cum._v").alias("_v"))
+    # The value below and the value above; where the position is whole, both are the same.
+    low, high = F.min("_v"), F.max("_v")
+    per = found.groupBy(*group_cols, "n", "_i", "_frac").agg((low + F.col("_frac") * (high - low)).alias("_q"))
     return per.groupBy(*group_cols, "n").agg(
         F.array_sort(F.collect_list(F.struct("_i", "_q"))).alias("_qs")
     ).select(*group_cols, "n", F.transform("_qs", lambda s: s["_q"]).alias("q"))

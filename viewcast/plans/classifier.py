@@ -13,11 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewcast.functions import parse, text
+from viewcast.functions import parse, special, text
 from viewcast.operators import cleaning, metrics, tests_stat, trend_model
 from viewcast.operators.sampling import kfold, sample_per_group, seeded_hash, stratified_parts
 from viewcast.plans.categories import category_lookup, with_category_name
-from viewcast.session import cut_lineage, work_dir
+from viewcast.session import cut_lineage, ship_package, work_dir
 from viewcast.sources import tables
 
 NUMERIC_FEATURES = ["title_length", "question_exclamation_count", "tag_count", "hour", "tags_in_title", "is_weekend"]
@@ -41,8 +41,10 @@ def classifier_feature_columns(title: Column, tags: Column, ts: Column) -> list[
     ]
 
 
-def eligible_features(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
-    """Classifier features of every eligible row (before sampling); keeps ``_row_key``."""
+def eligible_features(
+    spark: SparkSession, root: str, year: int | None = 2022, keep: list[str] | None = None
+) -> DataFrame:
+    """Classifier features of every eligible row (before sampling); keeps ``_row_key`` and the columns in ``keep``."""
     raw = tables.videos(spark, root)
     elig = cleaning.classifier_eligible(raw, year).withColumn("_row_key", cleaning.row_key())
     feats = elig.select(
@@ -52,6 +54,7 @@ def eligible_features(spark: SparkSession, root: str, year: int = 2022) -> DataF
         "categoryId",
         *classifier_feature_columns(F.col("title"), F.col("tags"), F.col("published_at")),
         F.col("flag").alias("is_trending"),
+        *(keep or []),
     )
     named = with_category_name(feats, category_lookup(spark, root), "categoryId", F.lit("Unknown"))
     return named.drop("categoryId")
@@ -206,6 +209,46 @@ def classifier_feature_scaling_stats(spark: SparkSession, root: str) -> DataFram
     return scaling_stats(eligible_features(spark, root))
 
 
+EFFECT_VARIABLES = ["title_length", "question_exclamation_count", "tag_count"]
+
+
+def effects_by_group(rows: DataFrame, group: str, variables: list[str] = EFFECT_VARIABLES, level: float = 0.05) -> DataFrame:
+    """Welch's t test between trending and ordinary rows for every group and variable, with a conclusion.
+
+    All groups are reduced in one aggregation, and their p-values are computed on the executors, one row
+    for each group and variable.  A variable that is constant within both classes has no p-value, nor has
+    a group with fewer than two rows of a class.
+    """
+    side = lambda fold, c, flag: fold(F.when(F.col("is_trending") == flag, F.col(c)))
+    of = lambda c: F.struct(
+        F.lit(c).alias("variable"),
+        *[side(fold, c, k).alias(f"{name}{k}") for k in (1, 0) for name, fold in (("m", F.avg), ("v", F.var_samp), ("n", F.count))],
+    )
+    tests = rows.groupBy(group).agg(F.array(*[of(c) for c in variables]).alias("tests")).select(group, F.inline("tests"))
+    a, b = F.col("v1") / F.col("n1"), F.col("v0") / F.col("n0")
+    testable = (F.col("n1") > 1) & (F.col("n0") > 1) & (a + b > 0)
+    t = F.when(testable, (F.col("m1") - F.col("m0")) / F.sqrt(a + b))
+    df = F.when(testable, (a + b) ** 2 / (a**2 / (F.col("n1") - 1) + b**2 / (F.col("n0") - 1)))
+    ship_package(rows.sparkSession)
+    tested = tests.withColumn("p_value", special.t_two_sided_p_column()(t, df))
+    verdict = lambda yes, no: F.when(F.col("p_value") < level, yes).when(F.col("p_value").isNotNull(), no)
+    return tested.select(
+        group,
+        "variable",
+        F.col("m1").alias("trending_mean"),
+        F.col("m0").alias("ordinary_mean"),
+        (F.col("m1") - F.col("m0")).alias("difference"),
+        "p_value",
+        verdict("yes", "no").alias("significant"),
+        verdict("significant difference", "no significant difference").alias("conclusion"),
+    )
+
+
+def feature_effects_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Which title and tag features differ between trending and ordinary videos within each category."""
+    return effects_by_group(eligible_features(spark, root), "category")
+
+
 CHI_SQUARE_VARIABLES = ["tags_in_title", "is_weekend", "time_period", "category"]
 
 

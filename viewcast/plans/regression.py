@@ -14,10 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
-from viewcast.functions import parse, special, text
+from viewcast.functions import normal, parse, special, text
 from viewcast.operators import cleaning, linear
 from viewcast.operators.joins import join_group_stats
 from viewcast.operators.ranking import exact_quantiles, global_rank
@@ -199,7 +197,7 @@ def _coefficient_rows(fit: linear.OlsFit, robust: bool) -> list[tuple]:
     se = fit.robust_se if robust else fit.plain_se
     ps = fit.p_values(se)
     return [
-        (name, float(b), float(s), p, (p is not None and p < 0.05))
+        (name, float(b), None if math.isnan(s) else float(s), p, (p is not None and p < 0.05))
         for name, b, s, p in zip(fit.names, fit.beta, se, ps)
     ]
 
@@ -328,7 +326,8 @@ def robust_vs_plain_se(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for name, b, s0, s1, p0, p1 in zip(fit.names, fit.beta, plain, robust, pp, rp):
         changed = None if p0 is None or p1 is None else (p0 < 0.05) != (p1 < 0.05)
-        rows.append((name, float(b), float(s0), float(s1), float(s1 / s0) if s0 > 0 else None, p0, p1, changed))
+        known = None if math.isnan(s1) else float(s1)
+        rows.append((name, float(b), float(s0), known, known / float(s0) if known is not None and s0 > 0 else None, p0, p1, changed))
     return spark.createDataFrame(
         rows,
         "variable string, coefficient double, plain_se double, robust_se double, ratio double, plain_p double, "
@@ -418,8 +417,6 @@ def residual_histogram_with_normal(spark: SparkSession, root: str, bins: int = 5
     b = F.least(F.floor((F.col("residual") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int") + 1
     counts = res.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    ship_package(spark)
-    pdf_centre = pandas_normal_pdf(mu, sd)
     out = grid.join(counts, "bin", "left").select(
         "bin",
         (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
@@ -429,28 +426,10 @@ def residual_histogram_with_normal(spark: SparkSession, root: str, bins: int = 5
     return out.select(
         "*",
         (F.col("rows") / F.lit(n * width)).alias("density"),
-        pdf_centre((F.col("lower") + F.col("upper")) / 2).alias("normal_density"),
+        normal.density((F.col("lower") + F.col("upper")) / 2, mu, sd).alias("normal_density"),
     )
 
 
-def pandas_normal_pdf(mu: float, sd: float):
-    @pandas_udf("double")
-    def pdf(x: pd.Series) -> pd.Series:
-        z = (x - mu) / sd
-        return np.exp(-0.5 * z * z) / (sd * math.sqrt(2 * math.pi))
-
-    return pdf
-
-
-@pandas_udf(T.DoubleType())
-def normal_quantile(p: pd.Series) -> pd.Series:
-    """Standard normal quantile, vectorised over an Arrow batch."""
-    from statistics import NormalDist
-
-    inv = np.frompyfunc(NormalDist().inv_cdf, 1, 1)
-    return pd.Series(inv(p.to_numpy(dtype=float)).astype(float))
-
-
 def residual_trend_by_fitted_bucket(spark: SparkSession, root: str, buckets: int = 20) -> DataFrame:
     """Mean residual in each of ``buckets`` equal-count slices ordered by fitted value."""
     d, fit = fitted_model(spark, root)
@@ -514,8 +493,7 @@ def residual_qq_points(spark: SparkSession, root: str) -> DataFrame:
     ranked = global_rank(diag, [F.asc("sample")], "i")
     n = fit.n
     a = 0.375 if n <= 10 else 0.5
-    ship_package(spark)
-    pts = ranked.select("i", normal_quantile((F.col("i") - a) / (n + 1 - 2 * a)).alias("theoretical"), "sample")
+    pts = ranked.select("i", normal.quantile((F.col("i") - a) / (n + 1 - 2 * a)).alias("theoretical"), "sample")
     pts = cut_lineage(pts)
     line = pts.agg(F.regr_slope("sample", "theoretical").alias("s"), F.regr_intercept("sample", "theoretical").alias("c")).first()
     return pts.select("i", "theoretical", "sample", F.lit(line["s"]).alias("slope"), F.lit(line["c"]).alias("intercept"))

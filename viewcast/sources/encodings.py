@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewcast.sources.tables import alias_column, require_columns
+
 # Encodings tried in order (Python names, then the Java charset Spark uses).
 ENCODINGS = ["utf-8", "latin1", "iso-8859-1", "cp1252", "gbk"]
 JAVA_CHARSETS = {"utf-8": "UTF-8", "latin1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1", "cp1252": "windows-1252", "gbk": "GBK"}
@@ -25,7 +28,14 @@ CSV_OPTIONS = {
 REPLACEMENT_CHAR = "�"
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = "utf-8") -> None:
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def write_csv(df: DataFrame, path: str, encoding: str = "utf-8", mark: bool = False) -> None:
+    """Write CSV files with a header line each; with ``mark`` they begin with a byte order mark, by which
+    spreadsheet programs recognise UTF-8."""
+    if mark:
+        df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("encoding", JAVA_CHARSETS[encoding]).csv(path)
 
 
@@ -55,6 +65,47 @@ def _undecodable(spark: SparkSession, paths: list[str], schema: T.StructType, en
     return sorted(r[0] for r in bad.select("source_file").distinct().collect())
 
 
+def header_lines(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their column names; only the first line of each file is looked at."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        "value",
+    )
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for r in first.orderBy("file").collect():  # one short line for each file
+        names = next(csv.reader([r.header.removeprefix(BYTE_ORDER_MARK)]))
+        found.setdefault(tuple(names), []).append(r.file)
+    return found
+
+
+def read_csv_union(
+    spark: SparkSession, path: str, schema: T.StructType, required: list[str], fallbacks: dict[str, list[str]] | None = None
+) -> DataFrame:
+    """One table from UTF-8 CSV files whose columns differ in order and, within limits, in name.
+
+    Columns are matched by name, file by file.  ``fallbacks`` lists other names of a column, which stand in
+    where it is absent.  A file that lacks a ``required`` column under all its names stops the job
+    before any row is read, with an error that names the column; other missing columns are null.
+    Files with the same header are read together.  Columns that ``schema`` does not have are ignored.
+
+    CSV cannot tell an empty string from a missing value: both come back as null.
+    """
+    parts, kinds = [], {f.name: f.dataType for f in schema.fields}
+    for names, files in header_lines(spark, path).items():
+        given = T.StructType([T.StructField(n, kinds.get(n, T.StringType())) for n in names])
+        part = spark.read.schema(given).options(**CSV_OPTIONS).csv(files)
+        for column, others in (fallbacks or {}).items():
+            if any(n in names for n in (column, *others)):
+                part = alias_column(part, column, others)
+        require_columns(part, required)
+        value = lambda c, kind: F.when(F.col(c) != "", F.col(c)) if kind == T.StringType() else F.col(c).cast(kind)
+        parts.append(part.select(*[(value(c, k) if c in part.columns else F.lit(None).cast(k)).alias(c) for c, k in kinds.items()]))
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema))
+
+
 def read_csv_with_fallback(
     spark: SparkSession, path: str, schema: T.StructType, encodings: list[str] | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,3 +67,25 @@ def latest_report_metrics(lines: DataFrame) -> DataFrame:
     return chosen.where(pos > 0).select("path", key.alias("key"), value.alias("value")).where(F.col("key") != "").select(
         "path", "key", "value", F.col("value").try_cast("double").alias("value_num")
     )
+
+
+def metric_history(lines: DataFrame) -> DataFrame:
+    """How each metric changed from report to report.
+
+    ``lines`` are those of ``read_report_files``.  A metric line has one colon and doesn't begin with ``=``; the
+    metric's name is in lower case with ``_`` for spaces and without ``_score``, and ``auc`` for all
+    spellings of the area under the ROC curve.  Lines without a number are ignored, and the last
+    line of a metric counts.  ``previous_value`` is the metric's in the latest earlier report that has it
+    (by time, then path), which need not be the report before.
+    """
+    text = F.trim("line")
+    parts = F.split(text, ":")
+    name = F.replace(F.replace(F.lower(F.trim(parts[0])), F.lit(" "), F.lit("_")), F.lit("_score"), F.lit(""))
+    metric = F.when(name.contains("roc") | name.contains("auc"), "auc").otherwise(name)
+    found = lines.where(~text.startswith("=") & (F.size(parts) == 2)).select(
+        "path", "modified_at", "line_no", metric.alias("metric"), F.trim(parts[1]).try_cast("double").alias("value")
+    )
+    found = found.where("metric <> '' AND value IS NOT NULL")
+    last = found.groupBy("path", "modified_at", "metric").agg(F.max_by("value", "line_no").alias("value"))
+    before = F.lag("value").over(Window.partitionBy("metric").orderBy("modified_at", "path"))
+    return last.withColumn("previous_value", before).withColumn("change", F.col("value") - F.col("previous_value"))
