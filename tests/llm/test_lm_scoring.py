@@ -2,10 +2,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, texts
-from viewcast.llm.lm_scoring import score_documents
+from viewcast.llm.lm_scoring import group_mass, score_documents
 from viewcast.llm.recurrent_lm import GatedLM
 
 
@@ -84,3 +85,14 @@ def test_empty_table(spark):
     assert score_documents(documents(spark, []), F.lit(False)).count() == 0
     only = score_documents(documents(spark, [(1, "a b", "s"), (1, "a b", "s")]), F.lit(True)).collect()
     assert [(r.n_known, r.train_tokens) for r in only] == [(0, 0)] * 2
+
+
+def test_shares_of_a_group_add_up_to_one():
+    words = pd.DataFrame({"group": [0, 0, 0, 3, 3], "count": [40, 3, 1, 9, 2]})
+    head, rare, ends = words.iloc[[0, 3]], words.iloc[[1, 2, 4]], 1000
+    totals = words.groupby("group")["count"].agg(tokens="sum", words="count").reset_index()
+    totals.loc[0, ["tokens", "words"]] += [ends, 1]  # the ends are counted in group 0
+    mass = group_mass(totals, head, ends)
+    for group in (0, 3):
+        shares = (rare[rare["group"] == group]["count"] + 0.5) / mass[group]
+        assert np.isclose(shares.sum() + 0.5 / mass[group], 1)

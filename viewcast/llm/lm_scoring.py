@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,6 +136,19 @@ def train_on_all(model: GatedLM, training: DataFrame, numbered: Callable[[list[b
                 model.weights[k] = part.reshape(model.weights[k].shape)
 
 
+def group_mass(totals: pd.DataFrame, head: pd.DataFrame, ends: int) -> np.ndarray:
+    """What the shares of a group's rare words are taken of: their counts, each and the unseen ones with 0.5 more.
+
+    ``totals`` (``group``, ``tokens``, ``words``) covers all tokens; the words in ``head`` (``group``, ``count``) and
+    the end, counted ``ends`` times in group 0, have outputs of their own and are taken out.
+    """
+    mass = np.full(GROUPS, 0.5)
+    mass[totals["group"]] += totals["tokens"] + 0.5 * totals["words"]
+    np.subtract.at(mass, head["group"].to_numpy(int), head["count"].to_numpy() + 0.5)
+    mass[0] -= ends + 0.5 if ends else 0
+    return mass
+
+
 def score_documents(
     docs: DataFrame,
     held_out: Column,
@@ -174,10 +188,8 @@ def score_documents(
     # The end always has an output of its own, number 0.
     known = known[known["word"] != END]
     head = np.concatenate([[END], known["word"].to_numpy(np.int64)[: CLASSES * CLASS_WORDS - 1]])
-    mass = np.full(GROUPS, 0.5)  # what words that were never seen get, in each group
-    mass[totals["group"]] += totals["tokens"] + 0.5 * totals["words"]
-    in_head = known[: len(head) - 1]
-    np.subtract.at(mass, in_head["group"].to_numpy(int), in_head["count"].to_numpy() + 0.5)
+    ends = int(counts.where(F.col("word") == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0])
+    mass = group_mass(totals, known[: len(head) - 1], ends)
     table = known.sort_values("word")
     hashes, numbers = table["word"].to_numpy(np.int64), table["count"].to_numpy(np.int64)
     place = np.full(len(table), -1)
@@ -208,7 +220,6 @@ def score_documents(
 
     if tokens > len(stream):
         train_on_all(model, training, numbered_texts, rounds)
-    ends = int(counts.where(F.col("word") == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0])
     shared = spark.sparkContext.broadcast((model, np.log10(np.maximum(mass, 0.5))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
