@@ -45,3 +45,9 @@ def test_few_rows_and_empty_table(spark):
     assert [tuple(r) for r in top_k_inner_product(few, few).orderBy("query_id").collect()] == [(0, 1, 20, 131072), (20, 1, 0, 131072)]
     none = quantize(frame(spark, []))
     assert top_k_inner_product(none, none).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    own = quantize(frame(spark, [(i, [float(i)]) for i in (0, 1, 2, 3)] * 2 + [(3, [2.5])]))
+    found = top_k_inner_product(own.where("id = 1"), own, k=5).orderBy("rank").collect()
+    assert [(r.rank, r.id, r.score) for r in found] == [(1, 3, 196608), (2, 2, 131072), (3, 0, 0)]

@@ -126,7 +126,8 @@ def top_k_inner_product(
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, itself left out.
 
-    Both inputs have ``id`` (unique) and ``vector`` (whole numbers as doubles, see ``quantize``).
+    Both inputs have ``id`` and ``vector`` (whole numbers as doubles, see ``quantize``).  Rows with the same
+    id count once, with the largest of their vectors.
     Vectors are cut into nodes of about ``node_rows`` by a hash of the id, so copies of one
     vector spread out; each node is paged as an M-tree.  Queries meet the nodes in blocks of
     about ``block_rows``; a bounded sample of ``sample_rows`` vectors gives each query a first
@@ -135,7 +136,8 @@ def top_k_inner_product(
     has fewer rows only if there are fewer vectors.
     """
     ship_package(vectors.sparkSession)
-    vectors = cut_lineage(vectors)
+    once = lambda df: df.groupBy("id").agg(F.max("vector").alias("vector"))
+    vectors, queries = cut_lineage(once(vectors)), cut_lineage(once(queries))
     squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     n, norm2, width = vectors.agg(F.count("id"), F.max(squares), F.max(F.size("vector"))).first()
     if not n:
