@@ -1,3 +1,5 @@
+import random
+
 from viewcast.llm.url_filters import judge_urls
 
 
@@ -50,3 +52,32 @@ def test_few_blocked_pages_do_not_block_other_sections(spark):
 
 def test_empty_table(spark):
     assert judged(spark, []) == {}
+
+
+def test_a_template_is_known_from_other_hosts(spark):
+    blocked = [f"http://{h}.com/de/{n}" for h in "abc" for n in range(9)]
+    allowed = [f"http://{h}.com/fr/{n}" for h in "abc" for n in range(9)]
+    unknown = [f"http://new.net/{part}/{n}/x{n}" for part in ("de", "fr", "it") for n in range(8)]
+    got = judged(spark, blocked + allowed + unknown)
+    new = [(got[i].verdict, got[i].template) for i in range(54, 78)]
+    assert new[:8] == [("block", "/de/*")] * 8 and new[8:16] == [("allow", "/fr/*")] * 8
+    assert {got[i].purity for i in range(70, 78)} == {0.5} and {v for v, _ in new[16:]} == {"allow"}
+
+
+def test_verdicts_recomputed_in_plain_python(spark):
+    """With the given rules, whole sections of a host are labelled or not at all."""
+    rng = random.Random(5)
+    urls = [
+        f"http://{rng.choice(['a.com', 'b.com', 'c.net', 'd.net', 'example.org'])}/{rng.choice(['de', 'en', 'es', 'fr'])}/{rng.randint(1, 99)}"
+        for _ in range(1500)
+    ]
+    got = judged(spark, urls)
+    ruled = [got[i] for i in range(len(urls)) if got[i].rule]
+    overall = sum(r.verdict == "block" for r in ruled) / len(ruled)
+    section = lambda r: r.path.split("/")[1]
+    for r in got.values():
+        if r.rule is None and r.host.endswith(".net"):
+            same = [x.verdict == "block" for x in ruled if section(x) == section(r)]
+            purity = (sum(same) + 2 * overall) / (len(same) + 2)
+            assert abs(r.purity - purity) < 1e-12 and r.verdict == ("block" if purity > 0.5 else "allow")
+    assert len({r.purity for r in got.values() if r.rule is None}) > 2

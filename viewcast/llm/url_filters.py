@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.operators.joins import join_group_stats
 from viewcast.session import cut_lineage
 
 #: (verdict, host and path prefix)
@@ -55,8 +56,9 @@ def judge_urls(
     2. The templates of a host form a tree.  A branch whose blocked share does not differ from
        its parent's (two-proportion test at ``similar_z``) is merged into the parent.
     3. A url is blocked if the blocked share of its branch, smoothed with ``prior_weight``
-       pages at the overall blocked share, is above ``reject_purity``.  Labels say nothing about a
-       template that has none of its own: there the overall share decides.
+       pages at the overall blocked share, is above ``reject_purity``.  Labels on a host say nothing
+       about a template there that has none of its own: it is judged by the longest beginning of the
+       template that has labels on any host, and by the overall share if there is none.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none), ``verdict``, ``template``
     and ``purity``.  Null urls and urls without ``://`` have an empty host and path and are
@@ -74,17 +76,22 @@ def judge_urls(
             F.count(F.when(F.col("ruled") == "block", 1)).alias("blocked"),
         )
     )
-    trees = _merged_branches(_templates(paths, rare_share), similar_z)
-    overall = paths.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
-    trees = trees.withColumn("known", F.col("template_labelled") > 0)
-    branches = trees.groupBy("host", "branch", "known").agg(
-        F.sum("labelled").alias("branch_labelled"), F.sum("blocked").alias("branch_blocked")
+    paths = _templates(paths, rare_share)
+    trees = cut_lineage(_merged_branches(paths, similar_z))
+    overall = trees.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
+    branches = trees.where("labelled > 0").groupBy("host", "branch").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+    own = trees.where("labelled > 0").join(branches, ["host", "branch"]).select("host", "template", "pages", "branch", "n", "k")
+    other = trees.where("labelled = 0").join(_elsewhere(trees), "template", "left")
+    other = other.select("host", "template", "pages", F.coalesce("node", "branch").alias("branch"), "n", "k")
+    n, k = (F.coalesce(c, F.lit(0)) for c in ("n", "k"))
+    purity = (k + prior_weight * F.col("overall")) / (n + prior_weight)
+    templates = own.unionByName(other).crossJoin(F.broadcast(overall)).select(  # one row
+        F.struct("host", "template").alias("tree"), F.col("pages").alias("_n"), "branch", purity.alias("purity")
     )
-    purity = (F.col("branch_blocked") + prior_weight * F.col("overall")) / (F.col("branch_labelled") + prior_weight)
-    judged = (
-        trees.join(branches, ["host", "branch", "known"])
-        .crossJoin(F.broadcast(overall))  # one row
-        .select("host", "path", F.concat(F.lit("/"), F.array_join("branch", "/")).alias("template"), purity.alias("purity"))
+    # A template of a large host can have a large share of all paths: its rows are spread.
+    spread = paths.select("host", "path", F.struct("host", "template").alias("tree"))
+    judged = join_group_stats(spread, cut_lineage(templates), "tree", F.xxhash64("path")).select(
+        "host", "path", F.concat(F.lit("/"), F.array_join("branch", "/")).alias("template"), "purity"
     )
     verdict = F.coalesce("ruled", F.when(F.col("purity") > reject_purity, "block").otherwise("allow"))
     return pages_ruled.join(judged, ["host", "path"]).select(
@@ -105,10 +112,14 @@ def _templates(paths: DataFrame, rare_share: float) -> DataFrame:
         .where((F.col("pages") > 1) & (F.col("pages") >= rare_share * F.col("level_pages")))
         .select("host", "level", "segment", F.col("segment").alias("kept"))
     )
+    # Wildcards stay what they are; a host's numbers would all meet in one task.
+    named = segments.where("segment <> '*'").join(fixed, ["host", "level", "segment"], "left")
+    kept = named.select("host", "path", "level", F.coalesce("kept", F.lit("*")).alias("part")).unionByName(
+        segments.where("segment = '*'").select("host", "path", "level", F.col("segment").alias("part"))
+    )
     templates = (
-        segments.join(fixed, ["host", "level", "segment"], "left")
-        .groupBy("host", "path")
-        .agg(F.sort_array(F.collect_list(F.struct("level", F.coalesce("kept", F.lit("*")).alias("part")))).alias("parts"))
+        kept.groupBy("host", "path")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "part"))).alias("parts"))
         .select("host", "path", F.col("parts.part").alias("template"))
     )
     return paths.join(templates, ["host", "path"], "left").withColumn(
@@ -116,14 +127,31 @@ def _templates(paths: DataFrame, rare_share: float) -> DataFrame:
     )
 
 
+def _prefixes(templates: DataFrame) -> DataFrame:
+    """``templates`` with ``node`` for each beginning of the template, and its length ``depth``."""
+    depths = F.explode(F.sequence(F.lit(0), F.size("template")))
+    return templates.withColumn("depth", depths).withColumn("node", F.slice("template", F.lit(1), F.col("depth")))
+
+
+def _elsewhere(trees: DataFrame) -> DataFrame:
+    """For each template without labels on some host: its longest beginning with labels on any host, ``node``,
+    and the labelled (``n``) and blocked (``k``) pages there."""
+    shared = trees.groupBy("template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    nodes = _prefixes(shared.where("labelled > 0")).where("depth > 0").groupBy("node").agg(
+        F.sum("labelled").alias("n"), F.sum("blocked").alias("k")
+    )
+    asked = _prefixes(trees.where("labelled = 0").select("template").distinct())
+    best = F.max(F.struct("depth", "node", "n", "k")).alias("best")
+    return asked.join(nodes, "node").groupBy("template").agg(best).select("template", "best.node", "best.n", "best.k")
+
+
 def _merged_branches(paths: DataFrame, similar_z: float) -> DataFrame:
-    """``paths`` with ``branch``, the deepest prefix of the template that differs from its parent,
-    and ``template_labelled``, the labelled pages of the template."""
+    """The templates of each host with ``pages`` (distinct paths), ``labelled``, ``blocked``, and ``branch``, the
+    deepest beginning of the template that differs from its parent."""
     stats = paths.groupBy("host", "template").agg(
-        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
+        F.count(F.lit(1)).alias("pages"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
     )
-    depths = F.explode(F.sequence(F.lit(0), F.size("template")))
-    prefixes = stats.withColumn("depth", depths).withColumn("node", F.slice("template", F.lit(1), F.col("depth")))
+    prefixes = _prefixes(stats)
     nodes = prefixes.groupBy("host", "node").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
     parents = nodes.select("host", F.col("node").alias("parent"), F.col("n").alias("pn"), F.col("k").alias("pk"))
     share = F.col("pk") / F.col("pn")
@@ -137,12 +165,7 @@ def _merged_branches(paths: DataFrame, similar_z: float) -> DataFrame:
         .select("host", "node", F.lit(True).alias("differs"))
     )
     branch = F.max(F.when(F.col("differs"), F.struct("depth", "node")))
-    chosen = (
-        prefixes.join(own, ["host", "node"], "left")
-        .groupBy("host", "template")
-        .agg(branch.alias("best"), F.first("labelled").alias("template_labelled"))
-    )
-    chosen = chosen.select(
-        "host", "template", "template_labelled", F.coalesce("best.node", F.array().cast("array<string>")).alias("branch")
+    chosen = prefixes.join(own, ["host", "node"], "left").groupBy("host", "template").agg(
+        branch.alias("best"), *[F.first(c).alias(c) for c in ("pages", "labelled", "blocked")]
     )
-    return paths.join(chosen, ["host", "template"])
+    return chosen.withColumn("branch", F.coalesce("best.node", F.array().cast("array<string>"))).drop("best")
