@@ -349,3 +349,20 @@ def test_normal_columns(spark):
         assert r.q == pytest.approx(NormalDist().inv_cdf(r.p), rel=1e-13, abs=1e-15)
         assert r.d == pytest.approx(NormalDist(0.2, 3.0).pdf(r.p), rel=1e-13)
     assert df.select(normal.quantile(F.lit(1.0))).first()[0] is None
+
+
+def test_truncated_svd_of_terms(spark):
+    from viewcast.operators.text_svd import TermSvd, word_terms
+
+    rng, words = random.Random(6), ["red", "fox", "Blue", "sea", "42"]
+    titles = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 6))) for _ in range(60)] + [None, "red, FOX!"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "id int, title string").select("id", word_terms("title").alias("terms"))
+    rows = {r.id: r.terms for r in df.collect()}
+    assert rows[60] == [] and rows[61] == ["red", "fox", "red fox"]
+    svd = TermSvd.fit(df, "terms", 100, 3)
+    matrix = np.array([[rows[i].count(t) for t in svd.terms] for i in range(62)], dtype=float)
+    matrix *= np.log(63 / (1 + (matrix > 0).sum(0)))
+    u, s, _ = np.linalg.svd(matrix, full_matrices=False)
+    assert np.allclose(svd.singular_values, s[:3])
+    got = np.array([r[1] for r in df.select("id", svd.project(df, "terms")).orderBy("id").collect()])
+    assert np.allclose(got @ got.T, (u[:, :3] * s[:3]) @ (u[:, :3] * s[:3]).T)

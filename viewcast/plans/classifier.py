@@ -10,12 +10,15 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import parse, special, text
 from viewcast.operators import cleaning, metrics, tests_stat, trend_model
 from viewcast.operators.sampling import kfold, sample_per_group, seeded_hash, stratified_parts
+from viewcast.operators.text_svd import TermSvd, word_terms
 from viewcast.plans.categories import category_lookup, with_category_name
 from viewcast.session import cut_lineage, ship_package, work_dir
 from viewcast.sources import tables
@@ -510,31 +513,17 @@ TEXT_DIMENSIONS = 50
 def title_text_trend_model(spark: SparkSession, root: str) -> DataFrame:
     """The trend classifier extended with title text: TF-IDF over word 1- and
     2-grams (vocabulary of 2,000 terms, fitted on the training part) reduced
-    to 50 principal components, assembled with the base features.  Trained
-    with the C chosen for the base model on the same split; returns hold-out
-    metrics beside those of the base model."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import IDF, PCA, CountVectorizer, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
-
+    to 50 dimensions by a truncated singular value decomposition, assembled with the base
+    features.  Trained with the C chosen for the base model on the same split; returns
+    hold-out metrics beside those of the base model."""
     base = train_model(spark, root)
-    split = split_table(spark, root).withColumn("title", F.coalesce("title", F.lit("")))
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
-    base_pipeline = trend_model.build_pipeline(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, base["c"])
-    base_stages = base_pipeline.getStages()
-    prep, lr = base_stages[:-2], base_stages[-1]
-    assembler = base_stages[-2]
-    text_stages = [
-        RegexTokenizer(inputCol="title", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        NGram(n=2, inputCol="_words", outputCol="_bigrams"),
-        SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__"),
-        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=TEXT_VOCABULARY),
-        IDF(inputCol="_tf", outputCol="_tfidf"),
-        PCA(k=TEXT_DIMENSIONS, inputCol="_tfidf", outputCol="_title_svd"),
-    ]
-    assembler.setOutputCol("_base_features")
-    combined = VectorAssembler(inputCols=["_base_features", "_title_svd"], outputCol="features")
-    model = Pipeline(stages=[*prep, assembler, *text_stages, combined, lr]).fit(train)
+    split = split_table(spark, root).withColumn("_terms", word_terms("title"))
+    svd = TermSvd.fit(split.where(F.col("part") == "train"), "_terms", TEXT_VOCABULARY, TEXT_DIMENSIONS)
+    split = cut_lineage(split.withColumn("_title", array_to_vector(svd.project(split, "_terms"))).drop("_terms"))
+    train, test = split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
+    *prepared, assembler, regression = trend_model.build_pipeline(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, base["c"]).getStages()
+    assembler.setInputCols([*assembler.getInputCols(), "_title"])
+    model = Pipeline(stages=[*prepared, assembler, regression]).fit(train)
     scored = cut_lineage(trend_model.score(model, test).select("is_trending", "probability_1"))
     m = metrics.confusion_metrics(
         scored.agg(*metrics.confusion_aggs(F.col("is_trending"), F.col("probability_1") >= 0.5))
