@@ -75,9 +75,11 @@ def test_words_are_encoded_as_in_the_whole_text(files, monkeypatch):
     monkeypatch.setattr(token_alignment, "SLICE", 50)
     for text in texts(60) + ["a 1 b  c. D", " x", "x ", "don't 'll go - 3rd"]:
         words = [w for part in pair.words(text or "") for w in part]
-        *_, a, b = pair.encode(words)
-        assert a.tolist() == (pair.a.encode(" " + text, add_special_tokens=False).ids if text else [])
-        assert b.tolist() == pair.b.encode(text or "")
+        place, *counts, a, b = pair.encode(words)
+        parts = [np.split(ids, np.cumsum(n)) for n, ids in zip(counts, (a, b))]
+        a, b = ([x for p in place for x in own[p].tolist()] for own in parts)
+        assert a == (pair.a.encode(" " + text, add_special_tokens=False).ids if text else [])
+        assert b == pair.b.encode(text or "")
 
 
 def test_missing_ids_and_no_rows(spark, files):

@@ -117,20 +117,17 @@ class TokenizerPair:
             yield CUT.split(text) if self.cuts else [text]
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, ...]:
-        """How many tokens each word has in both, and all their ids; each word with a space before it.
+        """The place of each word in the result, how many tokens each place has in both, and all their ids.
 
-        A word that the tokens of either do not spell exactly has none.
+        Each word is encoded with a space before it.  One that the tokens of either do not spell exactly has none.
         """
-        found = []
         plain = [i for i, w in enumerate(words) if self.cuts and WORD.fullmatch(w)]
-        for at in range(0, len(plain), TOGETHER):
-            some = plain[at : at + TOGETHER]
-            found += zip(some, self._together([words[i] for i in some]))
-        alone = set(range(len(words))).difference(plain)
-        found += [(i, self._alone(words[i])) for i in alone]
-        found = [ids for _, ids in sorted(found, key=lambda f: f[0])]
-        put = lambda k: np.concatenate([np.zeros(0, np.int64), *(f[k] for f in found)])
-        return np.array([len(f[0]) for f in found]), np.array([len(f[1]) for f in found]), put(0), put(1)
+        others = sorted(set(range(len(words))).difference(plain))
+        found = [self._together([words[i] for i in plain[at : at + TOGETHER]]) for at in range(0, len(plain), TOGETHER)]
+        found.append(self._apart([words[i] for i in others]))
+        place = np.empty(len(words), dtype=np.int32)
+        place[plain + others] = np.arange(len(words))
+        return place, *map(np.concatenate, zip(*found))
 
     def _spelled(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         a, b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
@@ -138,16 +135,19 @@ class TokenizerPair:
         if b"".join(map(self.a_bytes.get, a)) == whole == b"".join(map(self.b_bytes.get, b)):
             return np.array(a, np.int64), np.array(b, np.int64)
 
-    def _alone(self, word: str) -> tuple[np.ndarray, np.ndarray]:
-        return self._spelled(word) or (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    def _apart(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        none = np.zeros(0, np.int64)
+        found = [self._spelled(w) or (none, none) for w in words]
+        numbers = (np.array([len(f[k]) for f in found], np.int64) for k in (0, 1))
+        return *numbers, *(np.concatenate([none, *(f[k] for f in found)]) for k in (0, 1))
 
-    def _together(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _together(self, words: list[str]) -> tuple[np.ndarray, ...]:
         both = self._spelled(" ".join(words))
         if both is None:
-            return map(self._alone, words)
+            return self._apart(words)
         ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        cut = lambda ids, size: np.split(ids, np.searchsorted(np.cumsum(size[ids]), ends[:-1], side="right"))
-        return zip(cut(both[0], self.a_size), cut(both[1], self.b_size))
+        until = lambda ids, size: np.searchsorted(np.cumsum(size[ids]), ends, side="right")
+        return *(np.diff(until(*x), prepend=0) for x in zip(both, (self.a_size, self.b_size))), *both
 
 
 def _sizes(tokens: dict[int, bytes]) -> np.ndarray:
@@ -188,7 +188,8 @@ def encode_packs(docs: DataFrame, files: tuple[bytes, bytes], pack_bytes: int) -
 
     def row(pair: TokenizerPair, ids: list, sizes: list[int], codes: list[np.ndarray], known: dict[str, int]) -> pa.RecordBatch:
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        numbers = np.concatenate([np.zeros(0, np.int32), *codes]), *pair.encode(list(known))
+        place, *tokens = pair.encode(list(known))
+        numbers = place[np.concatenate([np.zeros(0, np.int32), *codes])], *tokens
         columns = [one(pa.concat_arrays(ids)), one(pa.array(sizes, pa.int64())), pa.array([len(known)])]
         columns += [pa.array([_zip(n, np.int32)]) for n in numbers]
         return pa.record_batch(columns, ["doc_id", "words", "distinct", *PARTS])
