@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import tempfile
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir
 from tests.test_plans_bruteforce import py_flag, py_missing, py_time
+from viewcast.operators import trend_model
 from viewcast.plans import classifier, regression, videos
 
 
@@ -177,3 +179,39 @@ def test_model_save_and_reload_scores_identically(spark):
     assert not vec[6:].any()
     names = trend_model.feature_names(model, classifier.NUMERIC_FEATURES, classifier.CATEGORICAL_FEATURES)
     assert len(names) == len(trend_model.coefficients(model)[0]) == 6 + 4 + 3
+
+
+def test_hurdle_forecast_of_requests(spark):
+    """The saved model's pipeline and the coefficient table, evaluated by hand for each request."""
+    from pyspark.ml import PipelineModel
+
+    from viewcast.plans import scoring
+    from viewcast.sources import tables
+
+    root = data_dir("sf0.001")
+    model = PipelineModel.load(classifier.train_model(spark, root)["model_dir"])
+    weights = dict(zip(trend_model.feature_names(model, classifier.NUMERIC_FEATURES, classifier.CATEGORICAL_FEATURES), trend_model.coefficients(model)[0]))
+    intercept = trend_model.coefficients(model)[1]
+    pattern = r"coalesce\(CAST\((\w+) AS DOUBLE\), (\S+)D\) - (\S+)D\) / (\S+)D"
+    stats = {m[0]: tuple(map(float, m[1:])) for m in re.findall(pattern, model.stages[0].getStatement())}
+    got = {r.request_id: r for r in scoring.request_hurdle_forecast(spark, root).collect()}
+    views = {r.request_id: r.views_pred for r in scoring.request_view_scoring(spark, root).collect()}
+    requests = tables.score_requests(spark, root).collect()
+    assert len(got) == len(requests) and len(stats) == 6
+    for r in requests:
+        tags = [t.strip(" ") for t in (r.tags or "").split(",") if t.strip(" ")] if (r.tags or "").strip().lower() != "nan" else []
+        own = {
+            "title_length": len(r.title),
+            "question_exclamation_count": sum(c in "?!" for c in r.title),
+            "tag_count": len(tags),
+            "hour": r.publish_hour,
+            "tags_in_title": int(any(t.lower() in r.title.lower() for t in tags)),
+            "is_weekend": r.is_weekend,
+        }
+        margin = intercept + weights.get(f"cat_time_period_{r.time_period.lower()}", 0) + weights.get(f"cat_category_{r.category_name}", 0)
+        for name, (median, mean, scale) in stats.items():
+            margin += weights[f"num_{name}"] * ((median if own[name] is None else own[name]) - mean) / scale
+        chance = 1 / (1 + math.exp(-margin))
+        assert math.isclose(got[r.request_id].trend_probability, chance, rel_tol=1e-9)
+        assert got[r.request_id].views_if_trending == views[r.request_id]
+        assert math.isclose(got[r.request_id].expected_trending_views, chance * views[r.request_id], rel_tol=1e-9)

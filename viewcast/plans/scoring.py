@@ -128,22 +128,10 @@ def request_view_scoring(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def request_trend_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of trending per request from the trained classifier, and the
-    label at the threshold that maximises F1 on the model's hold-out rows."""
-    from pyspark.ml import PipelineModel
-
-    from viewcast.operators import trend_model
+def classifier_request_features(req: DataFrame) -> DataFrame:
+    """The trend classifier's features of form requests; a missing hour stays null and is filled by the model."""
     from viewcast.plans import classifier
 
-    trained = classifier.train_model(spark, root)
-    model = PipelineModel.load(trained["model_dir"])
-    hold = classifier.holdout_predictions(spark, root).select(
-        F.col("is_trending").alias("label"), F.col("probability").alias("score")
-    )
-    best = metrics.threshold_sweep(spark, hold).where("is_best").first()
-    threshold = float(best["threshold"]) if best is not None else 0.5
-    req = tables.score_requests(spark, root)
     ts_free = req.select(
         "request_id",
         *[
@@ -155,7 +143,7 @@ def request_trend_scoring(spark: SparkSession, root: str) -> DataFrame:
         F.col("is_weekend").alias("_wk"),
         F.lower("time_period").alias("_period"),
     )
-    feats = ts_free.select(
+    return ts_free.select(
         "request_id",
         "title_length",
         "question_exclamation_count",
@@ -166,7 +154,24 @@ def request_trend_scoring(spark: SparkSession, root: str) -> DataFrame:
         F.col("_period").alias("time_period"),
         "category",
     )
-    scored = trend_model.score(model, feats)
+
+
+def request_trend_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of trending per request from the trained classifier, and the
+    label at the threshold that maximises F1 on the model's hold-out rows."""
+    from pyspark.ml import PipelineModel
+
+    from viewcast.operators import trend_model
+    from viewcast.plans import classifier
+
+    trained = classifier.train_model(spark, root)
+    model = PipelineModel.load(trained["model_dir"])
+    hold = classifier.holdout_predictions(spark, root).select(
+        F.col("is_trending").alias("label"), F.col("probability").alias("score")
+    )
+    best = metrics.threshold_sweep(spark, hold).where("is_best").first()
+    threshold = float(best["threshold"]) if best is not None else 0.5
+    scored = trend_model.score(model, classifier_request_features(tables.score_requests(spark, root)))
     return scored.select(
         "request_id",
         F.col("probability_1").alias("probability"),
@@ -174,3 +179,19 @@ def request_trend_scoring(spark: SparkSession, root: str) -> DataFrame:
         F.lit(threshold).alias("threshold"),
         (F.col("probability_1") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def request_hurdle_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Both stages of the hurdle model for every form request: the chance of trending by the saved
+    classifier, the views if it does by the stored coefficients, and their product."""
+    from pyspark.ml import PipelineModel
+
+    from viewcast.operators import trend_model
+    from viewcast.plans import classifier
+
+    model = PipelineModel.load(classifier.train_model(spark, root)["model_dir"])
+    chance = trend_model.score(model, classifier_request_features(tables.score_requests(spark, root)))
+    chance = chance.select("request_id", F.col("probability_1").alias("trend_probability"))
+    views = request_view_scoring(spark, root).select("request_id", F.col("views_pred").alias("views_if_trending"))
+    product = F.col("trend_probability") * F.col("views_if_trending")
+    return chance.join(views, "request_id").withColumn("expected_trending_views", product)
