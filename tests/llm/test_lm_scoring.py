@@ -22,7 +22,7 @@ def test_gradients_match_differences():
     def loss() -> float:
         h, total = np.zeros((3, 5)), 0.0
         for t in range(4):
-            h = model._step(model.weights["x"][before[t]] + model.weights["b"], h * (before[t] != 0)[:, None])[0]
+            h = model._step(model.weights["x"][:, before[t]] + model.weights["b"], h * (before[t] != 0)[:, None])[0]
             total -= model._output(h, after[t])[0].sum()
         return total / after.size
 

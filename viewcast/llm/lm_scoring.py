@@ -227,15 +227,17 @@ def score_documents(
         log_count = np.log10(numbers + 0.5)
         for batch in batches:
             everything = batch.column(2).to_pylist()
+            found_parts, streams, lengths = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
             for part in _chunks(everything):
                 own = everything[part]
                 h, group, sizes = word_hashes(own)
                 numbered, at, found = number(h, group, hashes, place)
-                score = model.score(_with_ends(numbered, sizes, END), sizes + 1) / np.log(10)
+                streams.append(_with_ends(numbered, sizes, END).astype(np.int32))
+                lengths.append(sizes + 1)
                 text = np.repeat(np.arange(len(own)), sizes)
                 logs = np.where(found, log_count[at] if len(hashes) else 0.0, 0.0)
                 grouped = numbered >= CLASSES * CLASS_WORDS
-                score += np.bincount(text, np.where(grouped, logs - log_mass[group], 0), len(own))
+                shares = np.bincount(text, np.where(grouped, logs - log_mass[group], 0), len(own))
                 rare = np.flatnonzero(~found)
                 bounds = np.searchsorted(text[rare], np.arange(len(own) + 1)).astype(np.int32)
                 columns = [
@@ -243,9 +245,13 @@ def score_documents(
                     pa.array(sizes + 1),
                     pa.array(np.bincount(text, found, len(own)).astype(np.int64)),
                     pa.array(np.bincount(text, logs, len(own))),
-                    pa.array(score),
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(h[rare])),
                 ]
+                found_parts.append((part, shares, columns))
+            # The texts of a batch go through the network together: the more advance at once, the less a step costs.
+            scores = model.score(np.concatenate(streams), np.concatenate(lengths)) / np.log(10)
+            for part, shares, columns in found_parts:
+                columns.insert(5, pa.array(scores[part] + shares))
                 yield pa.record_batch(columns, ["doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

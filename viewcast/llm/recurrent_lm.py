@@ -19,9 +19,10 @@ class GatedLM:
         self.hidden, self.classes, self.class_words = hidden, classes, class_words
         words = classes * class_words
         self.weights = {
-            "x": normal(words + groups, 3 * hidden),
-            "u": normal(hidden, 3 * hidden, scale=hidden**-0.5),
-            "b": np.zeros(3 * hidden, np.float32),
+            # Of the update gate, the reset gate and the new state, each on its own for fast steps.
+            "x": normal(3, words + groups, hidden),
+            "u": normal(3, hidden, hidden, scale=hidden**-0.5),
+            "b": np.zeros((3, 1, hidden), np.float32),
             "c": normal(hidden, classes + groups),
             "cb": np.zeros(classes + groups, np.float32),
             "w": normal(classes, hidden, class_words),
@@ -29,12 +30,20 @@ class GatedLM:
         }
 
     def _step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        n = self.hidden
-        a = h @ self.weights["u"]
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, : 2 * n] + a[:, : 2 * n]))
-        z, r = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n :] + r * a[:, 2 * n :])
-        return new + z * (h - new), z, r, new, a[:, 2 * n :]
+        a = np.matmul(h, self.weights["u"])
+        gates = x[:2] + a[:2]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        z, r = gates
+        new = r * a[2]
+        new += x[2]
+        np.tanh(new, out=new)
+        out = h - new
+        out *= z
+        out += new
+        return out, z, r, new, a[2]
 
     def _output(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target; with ``grads``, also the loss gradient of ``h``."""
@@ -43,7 +52,7 @@ class GatedLM:
         rows = np.arange(len(h))
         logits = h @ w["c"] + w["cb"]
         p = np.exp(logits)
-        total = p.sum(1)
+        total = p @ np.ones(p.shape[1], p.dtype)
         log_p = logits[rows, kind] - np.log(total)
         dh = None
         if grads is not None:
@@ -51,7 +60,7 @@ class GatedLM:
             p[rows, kind] -= 1
             grads["c"], grads["cb"], dh = h.T @ p, p.sum(0), p @ w["c"].T
             grads["w"], grads["wb"] = np.zeros_like(w["w"]), np.zeros_like(w["wb"])
-        order = np.argsort(kind, kind="stable")
+        order = np.argsort(kind.astype(np.uint16), kind="stable")  # two bytes sort in linear time
         ends = np.searchsorted(kind[order], np.arange(self.classes + 1))
         for k in range(self.classes):
             at = order[ends[k] : ends[k + 1]]
@@ -59,7 +68,7 @@ class GatedLM:
                 inside, one = h[at], np.arange(len(at))
                 logits = inside @ w["w"][k] + w["wb"][k]
                 p = np.exp(logits)
-                total, word = p.sum(1), target[at] % self.class_words
+                total, word = p @ np.ones(p.shape[1], p.dtype), target[at] % self.class_words
                 log_p[at] += logits[one, word] - np.log(total)
                 if grads is not None:
                     p /= total[:, None]
@@ -93,32 +102,37 @@ class GatedLM:
 
     def _gradients(self, before: np.ndarray, after: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, dict]:
         n, steps, w = self.hidden, len(before), self.weights
-        kept, states = [], []
+        x, kept, states = w["x"] + w["b"], [], []
         for t in range(steps):
             h = h * (before[t] != 0)[:, None]  # a new text starts from nothing
-            out = self._step(w["x"][before[t]] + w["b"], h)
+            out = self._step(x[:, before[t]], h)
             kept.append((h, *out[1:]))
             h = out[0]
             states.append(h)
         grads: dict[str, np.ndarray] = {}
         _, dh_out = self._output(np.concatenate(states), after.ravel(), grads)
         dh_out = dh_out.reshape(steps, -1, n)
-        grads["u"], back = np.zeros_like(w["u"]), np.zeros_like(h)
-        da_x = np.empty((steps, len(h), 3 * n), np.float32)
+        back = np.zeros_like(h)
+        # Gradients of what enters the gates and the new state; the state's own part passes the reset gate.
+        da, dn = np.empty((3, steps, len(h), n), h.dtype), np.empty((steps, len(h), n), h.dtype)
         for t in range(steps - 1, -1, -1):
             prev, z, r, new, a = kept[t]
             d = dh_out[t] + back
-            dn = d * (1 - z) * (1 - new * new)
-            dz, dr = d * (prev - new) * z * (1 - z), dn * a * r * (1 - r)
-            da_x[t] = np.concatenate([dz, dr, dn], axis=1)
-            da = np.concatenate([dz, dr, dn * r], axis=1)
-            grads["u"] += prev.T @ da
-            back = (d * z + da @ w["u"].T) * (before[t] != 0)[:, None]
-        flat = da_x.reshape(-1, 3 * n)
-        grads["b"], grads["x"] = flat.sum(0), np.zeros_like(w["x"])
-        order = np.argsort(before.ravel(), kind="stable")
+            back = d * z
+            dn[t] = (d - back) * (1 - new * new)
+            da[0, t] = back * (prev - new) * (1 - z)
+            da[2, t] = dn[t] * r
+            da[1, t] = da[2, t] * a * (1 - r)
+            for gate in range(3):
+                back += da[gate, t] @ w["u"][gate].T
+            back *= (before[t] != 0)[:, None]
+        grads["u"] = np.matmul(np.concatenate([k[0] for k in kept]).T, da.reshape(3, -1, n))
+        da[2] = dn
+        flat = da.reshape(3, -1, n)
+        grads["b"], grads["x"] = flat.sum(1, keepdims=True), np.zeros_like(w["x"])
+        order = np.argsort(before.ravel().astype(np.uint16), kind="stable")
         word, start = np.unique(before.ravel()[order], return_index=True)
-        grads["x"][word] = np.add.reduceat(flat[order], start)
+        grads["x"][:, word] = np.add.reduceat(flat[:, order], start, axis=1)
         size = np.float32(after.size)
         return h, {k: g / size for k, g in grads.items()}
 
@@ -144,7 +158,7 @@ class GatedLM:
             if t == 0:
                 before[0] = 0
             for s in range(steps):
-                h = self._step(x[before[s]], h)[0]
+                h = self._step(x[:, before[s]], h)[0]
                 states[s] = h
             step, text = np.nonzero(t + np.arange(steps)[:, None] < size[None, :live])
             log_p, _ = self._output(states[step, text], target[step, text])
