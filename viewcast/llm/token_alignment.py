@@ -35,7 +35,7 @@ SPACE_MARK = "▁"
 CUT = regex.compile(r"(?<=[\p{L}\p{N}\p{P}]) (?=\p{L})")
 WORD = regex.compile(r"\p{L}(?:.*[\p{L}\p{N}\p{P}])?", regex.DOTALL)
 #: So many words are encoded together; so many characters of a text are cut at a time.
-TOGETHER, SLICE = 4096, 1 << 20
+TOGETHER, SLICE = 512, 1 << 20
 PARTS = ("code", "n_a", "n_b", "a", "b")
 
 
@@ -91,6 +91,7 @@ class TokenizerPair:
     """A byte-level BPE (JSON file) and a sentencepiece model with byte fallback, with the bytes of all tokens."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for each core
         self.a = tokenizers.Tokenizer.from_buffer(byte_level)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
@@ -130,7 +131,9 @@ class TokenizerPair:
         return place, *map(np.concatenate, zip(*found))
 
     def _spelled(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        a, b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
+        # This form leaves out the offsets of the tokens.
+        a = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        b = self.b.encode(text)
         whole = (" " + text).encode()
         if b"".join(map(self.a_bytes.get, a)) == whole == b"".join(map(self.b_bytes.get, b)):
             return np.array(a, np.int64), np.array(b, np.int64)
