@@ -108,6 +108,15 @@ def t_two_sided_p_column():
     return p
 
 
+def chi2_p_column():
+    """:func:`chi2_sf` with one degree of freedom for a column, for tables with one row per test; null where undefined."""
+    @pandas_udf("double")
+    def p(x: pd.Series) -> pd.Series:
+        return pd.Series([None if math.isnan(v) else math.erfc(math.sqrt(v / 2)) for v in x], dtype="float64")
+
+    return p
+
+
 def t_cdf(t: float, df: float) -> float:
     p = t_two_sided_p(abs(t), df)
     return 1.0 - p / 2.0 if t >= 0 else p / 2.0

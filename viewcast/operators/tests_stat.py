@@ -9,7 +9,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from viewcast.functions import special
+from viewcast.operators.joins import join_group_stats
+from viewcast.operators.ranking import running_sums
 
 
 def welch_t(m1: float, v1: float, n1: int, m0: float, v0: float, n0: int) -> tuple[float | None, float | None, float | None]:
@@ -48,3 +53,17 @@ def chi2_independence(table: list[list[float]]) -> tuple[float, int, float] | No
                 d -= min(0.5, d)
             chi2 += d * d / e
     return chi2, dof, special.chi2_sf(chi2, dof)
+
+
+def adjust_p_values(tests: DataFrame, p: str, key: str) -> DataFrame:
+    """Add ``q_value``: the Benjamini-Hochberg adjusted value of column ``p``, null where ``p`` is null.
+
+    With m tests, q is the smallest ``p' * m / (tests with at most p')`` over all ``p' >= p``.  Equal p-values
+    are counted first; both sums run over ranges of p-values.  ``key`` tells the tests apart.
+    """
+    levels = tests.where(F.col(p).isNotNull()).groupBy(p).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_sums(levels, [F.asc(p)], ["_n"])
+    m = levels.agg(F.sum("_n")).first()[0] or 0
+    ranked = ranked.select(p, "_n", (-F.col(p) * m / F.col("_n_cum")).alias("_q"))
+    lowest = running_sums(ranked, [F.desc(p)], [], max_cols=("_q",)).select(p, "_n", (-F.col("_q_cum")).alias("q_value"))
+    return join_group_stats(tests, lowest, p, F.xxhash64(key)).drop("_n")

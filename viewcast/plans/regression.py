@@ -80,6 +80,7 @@ def feature_table(spark: SparkSession, root: str, year: int = 2022, link_pattern
     return joined.select(
         "_row_key",
         "video_id",
+        "channelTitle",
         "views",
         "log_views",
         "category_id",
