@@ -27,6 +27,8 @@ CLASSES, CLASS_WORDS = 32, 32
 CHUNK = 2 << 20
 #: Words that a task trains on at a time, and those of each of the lanes that advance together.
 STREAM, LANE_WORDS = 400_000, 1600
+#: So many weights travel in a row when those of all tasks are added up.
+WEIGHTS = 1024
 
 
 @lru_cache(maxsize=2)
@@ -101,6 +103,18 @@ def frequent_words(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(level(F.col("count")) >= F.lit(int(kept.min()) if len(kept) else 1 << 30))
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each ``at``, with the sums of ``total`` (arrays of equal length) and ``words``."""
+    sums: dict[int, tuple[np.ndarray, int]] = {}
+    for batch in batches:
+        for at, total, words in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            before = sums.get(at, (0.0, 0))
+            sums[at] = before[0] + total.values.to_numpy(), before[1] + words
+    if sums:
+        totals, words = zip(*sums.values())
+        yield pa.record_batch([pa.array(sums), pa.array(totals), pa.array(words)], ["at", "total", "words"])
+
+
 def train_on_all(model: GatedLM, training: DataFrame, numbered: Callable[[list[bytes]], np.ndarray], rounds: int) -> None:
     """Train ``model`` further on every row of ``training`` (``doc_id``, ``text``).
 
@@ -124,15 +138,17 @@ def train_on_all(model: GatedLM, training: DataFrame, numbered: Callable[[list[b
             if words:
                 own.fit(ready, 1, lanes=max(len(ready) // LANE_WORDS, 1), rate=0.003)
                 flat = np.concatenate([own.weights[k].ravel() for k in names]).astype(np.float64)
-                columns = np.arange(len(flat)), flat * words, np.full(len(flat), words)
-                yield pa.record_batch([pa.array(c) for c in columns], ["at", "total", "words"])
+                at = np.arange(0, len(flat), WEIGHTS)
+                totals = pa.ListArray.from_arrays(pa.array(np.append(at, len(flat)), pa.int32()), pa.array(flat * words))
+                yield pa.record_batch([pa.array(at), totals, pa.array(np.full(len(at), words))], ["at", "total", "words"])
 
         due = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
-        trained = due.mapInArrow(learn, "at long, total double, words long").groupBy("at")
-        mean = trained.agg((F.sum("total") / F.sum("words")).alias("mean")).toPandas().sort_values("at")["mean"]
-        if len(mean):  # one row for each weight of the model
+        kind = "at long, total array<double>, words long"
+        trained = due.mapInArrow(learn, kind).repartition("at").mapInArrow(_add_up, kind).collect()  # the model's weights
+        if trained:
+            mean = np.concatenate([np.divide(r["total"], r["words"]) for r in sorted(trained)])
             ends = np.cumsum([model.weights[k].size for k in names])
-            for k, part in zip(names, np.split(mean.to_numpy(np.float32), ends[:-1])):
+            for k, part in zip(names, np.split(mean.astype(np.float32), ends[:-1])):
                 model.weights[k] = part.reshape(model.weights[k].shape)
 
 
