@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from viewcast.operators import cleaning
+from viewcast.plans import streams
 from viewcast.sources.tables import VIDEOS_SCHEMA
 from viewcast.streaming import ingest, monitors, upsert
 
@@ -56,6 +57,18 @@ def test_ingest_with_restart_equals_batch(spark):
     assert q_got == cleaning.quarantined(allrows).count()
 
 
+def test_table_in_several_files_is_streamed_whole(spark):
+    root = tempfile.mkdtemp(prefix="viewcast-folder-table-")
+    for name, rows in (("videos", 3), ("prediction_log", 2)):
+        os.makedirs(f"{root}/{name}.parquet")
+        _write(_split(name, rows, f"{root}/{name}.parquet"), rows)
+    want = cleaning.typed_snapshots(spark.read.schema(VIDEOS_SCHEMA).parquet(f"{root}/videos.parquet"))
+    got = streams.snapshot_stream_ingest(spark, root).select(*want.columns)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    for job in (streams.prediction_stream_daily_metrics, streams.regression_feature_incremental_refresh):
+        assert job(spark, root).count() > 0
+
+
 def test_prediction_monitor_late_rows_and_restart(spark):
     base = tempfile.mkdtemp(prefix="viewcast-pred-")
     src = os.path.join(base, "src")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewcast.operators import cleaning
-from viewcast.sources.tables import VIDEOS_SCHEMA
+from viewcast.sources.tables import VIDEOS_SCHEMA, stream_files
 
 QUARANTINE_COLUMNS = ["video_id", "channelId", "publishedAt", "view_count", "likes", "comment_count", "is_trending"]
 
@@ -18,10 +18,7 @@ def snapshot_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.pa
     De-duplication keeps one 256-bit row hash per distinct raw row in the
     streaming state store, so a repeat delivered in any later batch is dropped.
     """
-    reader = spark.readStream.schema(VIDEOS_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.parquet(source_dir)
+    raw = stream_files(spark, source_dir, file_glob, VIDEOS_SCHEMA, max_files)
     return raw.withColumn("_row_key", cleaning.row_key()).dropDuplicates(["_row_key"])
 
 

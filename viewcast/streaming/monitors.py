@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from viewcast.functions import text
-from viewcast.sources.tables import PREDICTION_LOG_SCHEMA
+from viewcast.sources.tables import PREDICTION_LOG_SCHEMA, stream_files
 from viewcast.streaming import state
 from viewcast.streaming.ingest import typed_stream
 
@@ -42,10 +42,7 @@ def start_prediction_daily_metrics(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str, file_glob: str = "*.parquet",
     available_now: bool = True, max_files: int | None = None,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(PREDICTION_LOG_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    log = reader.parquet(source_dir).dropDuplicates(["prediction_id"])
+    log = stream_files(spark, source_dir, file_glob, PREDICTION_LOG_SCHEMA, max_files).dropDuplicates(["prediction_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         pos = F.col("score") >= 0.5

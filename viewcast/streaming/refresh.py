@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewcast.functions import text
 from viewcast.operators import cleaning
 from viewcast.operators.joins import join_group_stats
-from viewcast.sources.tables import VIDEO_COLUMNS, VIDEOS_SCHEMA
+from viewcast.sources.tables import VIDEO_COLUMNS, VIDEOS_SCHEMA, stream_files
 from viewcast.streaming import state
 
 ROW_SCHEMA = T.StructType(
@@ -110,10 +110,7 @@ def start_feature_refresh(
     spark: SparkSession, source_dir: str, base: str, checkpoint: str, file_glob: str = "*.parquet",
     available_now: bool = True, max_files: int | None = None,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(VIDEOS_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(source_dir)
+    stream = stream_files(spark, source_dir, file_glob, VIDEOS_SCHEMA, max_files)
     w = stream.writeStream.foreachBatch(lambda b, i: refresh_batch(spark, b, i, base)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
     return w.start()
