@@ -88,3 +88,14 @@ def test_tag_pairs_and_suggestions(spark, scale):
             suggestions.append((r.request_id, rank, tag, because, x, n))
     got = tags.suggest_tags(tables.score_requests(spark, root), pairs).collect()
     assert_same_rows([tuple(r) for r in got], suggestions)
+
+
+def test_suggestions_need_few_partners_of_a_common_tag(spark):
+    pairs = spark.createDataFrame(
+        [("a", f"t{i:03d}", 5, 5, 5, 200.0 - i // 2) for i in range(150)], "tag_a string, tag_b string, videos_a long, videos_b long, videos_both long, lift double"
+    )
+    assert tags.best_partners(pairs, 12).where("own = 'a'").count() == 12
+    # The request has the strongest partners itself: the suggestions are those after them.
+    requests = spark.createDataFrame([(1, "|".join(["a", *(f"t{i:03d}" for i in range(20))]))], "request_id long, tags string")
+    got = tags.suggest_tags(requests, pairs, 3).orderBy("rank").collect()
+    assert [(r.tag, r.because_of, r.lift) for r in got] == [("t020", "a", 190.0), ("t021", "a", 190.0), ("t022", "a", 189.0)]

@@ -180,6 +180,15 @@ def tag_pair_lift(spark: SparkSession, root: str) -> DataFrame:
     return tag_pairs(video_tags(spark, root))
 
 
+def best_partners(pairs: DataFrame, most: int) -> DataFrame:
+    """The ``most`` partners of each tag with the largest lifts above 1, by ``place``; ``pairs`` as in ``tag_pairs``."""
+    strong = cut_lineage(pairs.where("lift > 1").withColumn("minus", -F.round("lift", 9)))
+    one_way = lambda a, b: strong.select(F.col(a).alias("own"), F.col(b).alias("tag"), "minus", "lift", "videos_both")
+    place = F.row_number().over(Window.partitionBy("own").orderBy("minus", "tag"))
+    both_ways = one_way("tag_a", "tag_b").unionByName(one_way("tag_b", "tag_a"))
+    return both_ways.withColumn("place", place).where(F.col("place") <= most)
+
+
 def suggest_tags(requests: DataFrame, pairs: DataFrame, most: int = 10) -> DataFrame:
     """Up to ``most`` further tags for each request, by the lift of their pair with a tag it has.
 
@@ -187,15 +196,17 @@ def suggest_tags(requests: DataFrame, pairs: DataFrame, most: int = 10) -> DataF
     above 1 are suggested; ``because_of`` is the own tag of the strongest pair.  Lifts are compared
     rounded to 9 decimals, ties go to the smaller text.
     """
-    own = cut_lineage(requests.select("request_id", F.explode(F.array_distinct(text.trimmed_tags("tags", r"\|"))).alias("own")))
-    strong = cut_lineage(pairs.where("lift > 1"))
-    one_way = lambda a, b: strong.select(F.col(a).alias("own"), F.col(b).alias("tag"), "lift", "videos_both")
-    partners = one_way("tag_a", "tag_b").unionByName(one_way("tag_b", "tag_a"))
-    near = F.struct((-F.round("lift", 9)).alias("minus"), F.col("own").alias("because_of"), "lift", "videos_both")
-    found = own.join(partners, "own").groupBy("request_id", "tag").agg(F.min(near).alias("best"))
-    new = found.join(own.withColumnRenamed("own", "tag"), ["request_id", "tag"], "left_anti")
+    own = requests.select("request_id", F.explode(text.trimmed_tags("tags", r"\|")).alias("own"))
+    own = own.groupBy("request_id").agg(F.collect_set("own").alias("all"))
+    own = cut_lineage(own.select("request_id", "all", F.explode("all").alias("own")))
+    longest = own.agg(F.max(F.size("all"))).first()[0] or 0
+    # Of the partners before a suggested tag, fewer than ``most`` are new to the request and the others are its own.
+    partners = cut_lineage(best_partners(pairs, most + longest))
+    near = F.struct("minus", F.col("own").alias("because_of"), "lift", "videos_both")
+    new = own.join(partners, "own").where((F.col("place") <= most + F.size("all")) & ~F.array_contains("all", F.col("tag")))
+    found = new.groupBy("request_id", "tag").agg(F.min(near).alias("best"))
     order = Window.partitionBy("request_id").orderBy("best.minus", "tag")
-    return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
         "request_id", "rank", "tag", "best.because_of", "best.lift", "best.videos_both"
     )
 
