@@ -8,7 +8,7 @@ import pytest
 import regex
 
 from tests.conftest import assert_same_rows, data_dir
-from viewcast.operators.similarity import similar_sets
+from viewcast.operators.similarity import _keys, similar_sets
 from viewcast.plans import comparables, tags
 from viewcast.sources import tables
 
@@ -99,3 +99,10 @@ def test_suggestions_need_few_partners_of_a_common_tag(spark):
     requests = spark.createDataFrame([(1, "|".join(["a", *(f"t{i:03d}" for i in range(20))]))], "request_id long, tags string")
     got = tags.suggest_tags(requests, pairs, 3).orderBy("rank").collect()
     assert [(r.tag, r.because_of, r.lift) for r in got] == [("t020", "a", 190.0), ("t021", "a", 190.0), ("t022", "a", 189.0)]
+
+
+def test_sets_of_common_words_share_few_keys(spark):
+    sets = spark.range(300).selectExpr("id", "10 AS size", "array_sort(slice(shuffle(sequence(1L, 40L), 7), 1, 10)) AS known")
+    keys = _keys(sets, 0.6).groupBy("key", "size", "other").count().where("other = 10")
+    # Single words would put at least 300 x 5 / 40 sets under a key.
+    assert keys.agg({"count": "avg"}).first()[0] < 10
