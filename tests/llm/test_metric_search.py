@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from viewcast.llm.metric_search import quantize, top_k_inner_product
+from viewcast.llm.metric_search import hashed_sample, quantize, top_k_inner_product
 
 SCHEMA = "vec_id long, embedding array<float>, id string, vector string, node int"
 
@@ -51,3 +51,10 @@ def test_repeated_rows_count_once(spark):
     own = quantize(frame(spark, [(i, [float(i)]) for i in (0, 1, 2, 3)] * 2 + [(3, [2.5])]))
     found = top_k_inner_product(own.where("id = 1"), own, k=5).orderBy("rank").collect()
     assert [(r.rank, r.id, r.score) for r in found] == [(1, 3, 196608), (2, 2, 131072), (3, 0, 0)]
+
+
+def test_sample_takes_few_rows_of_each_partition(spark):
+    own = quantize(spark.range(0, 20_000, 1, 40).selectExpr("id AS vec_id", "array(CAST(id AS FLOAT)) AS embedding"))
+    sizes = hashed_sample(own, 20_000, 400).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert 300 < sum(sizes) < 500 and max(sizes) < 40
+    assert hashed_sample(own.where("id < 30"), 30, 400).count() == 30
