@@ -15,7 +15,7 @@ from viewcast.operators import linear
 from viewcast.operators.sampling import kfold
 from viewcast.plans import predictions, regression, tags, videos
 from viewcast.sources import tables
-from viewcast.sources.encodings import read_csv_with_fallback
+from viewcast.sources.encodings import read_csv_with_fallback, write_csv
 
 
 def test_times_do_not_depend_on_the_session_time_zone(spark):
@@ -86,3 +86,11 @@ def test_valid_utf8_with_a_replacement_character_stays_utf8(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
     got = {(r.id, r.name, r.encoding) for r in read_csv_with_fallback(spark, str(tmp_path), schema).collect()}
     assert got == {("1", "caf\u00e9 \ufffd", "utf-8"), ("2", "caf\u00e9", "latin1")}
+
+
+def test_csv_files_have_a_limited_number_of_rows(spark, tmp_path):
+    rows = spark.range(0, 2500, 1, 1).selectExpr("id", "concat('line', char(10), id) AS name")
+    write_csv(rows, f"{tmp_path}/out", file_rows=1000)
+    back = read_csv_with_fallback(spark, f"{tmp_path}/out/*.csv", rows.schema)
+    assert sorted(r["count"] for r in back.groupBy("source_file").count().collect()) == [500, 1000, 1000]
+    assert back.select("id", "name").exceptAll(rows).isEmpty()

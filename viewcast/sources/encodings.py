@@ -31,12 +31,15 @@ REPLACEMENT_CHAR = "�"
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = "utf-8", mark: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, encoding: str = "utf-8", mark: bool = False, file_rows: int = 50_000) -> None:
     """Write CSV files with a header line each; with ``mark`` they begin with a byte order mark, by which
-    spreadsheet programs recognise UTF-8."""
+    spreadsheet programs recognise UTF-8.
+
+    A file has at most ``file_rows`` rows, as values with line breaks make one task read it whole.
+    """
     if mark:
         df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("encoding", JAVA_CHARSETS[encoding]).csv(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", file_rows).options(**CSV_OPTIONS).option("encoding", JAVA_CHARSETS[encoding]).csv(path)
 
 
 def _read(spark: SparkSession, paths: list[str], schema: T.StructType, encoding: str) -> DataFrame:
