@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 from viewcast.functions import special
 from viewcast.plans.backtest import compare_models, walk_forward
 from viewcast.plans.classifier import effects_by_group, eligible_features
+from viewcast.session import even_parts
 
 SCHEMA = (
     "video_id string, title_length int, question_exclamation_count int, tag_count int, hour int, tags_in_title int, "
@@ -59,6 +60,15 @@ def test_models_are_compared_on_unseen_videos(spark, tmp_path):
     assert (tmp_path / "model" / "metadata").exists()
 
 
+def test_training_partitions_do_not_grow_with_the_rows(spark):
+    sizes = lambda df: [n for n in df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+    for rows in (1000, 4000):
+        table = spark.range(0, rows, 1, 2)
+        even = even_parts(table, 100)
+        assert max(sizes(even)) <= 110 and even.exceptAll(table).isEmpty() and even.count() == rows
+    assert sizes(even_parts(table, 2000)) == [2000, 2000]
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_effects_by_category(spark, scale):
     features = eligible_features(spark, data_dir(scale)).cache()
