@@ -1,5 +1,6 @@
 """Properties that keep the jobs right and fast on large inputs and in any session."""
 
+import random
 import re
 from types import SimpleNamespace
 
@@ -11,9 +12,9 @@ from pyspark.sql import types as T
 from tests.conftest import data_dir
 from viewcast import session
 from viewcast.functions.parse import parse_time
-from viewcast.operators import linear
+from viewcast.operators import cleaning, linear
 from viewcast.operators.sampling import kfold
-from viewcast.plans import predictions, regression, tags, videos
+from viewcast.plans import classifier, predictions, regression, tags, videos
 from viewcast.sources import tables
 from viewcast.sources.encodings import read_csv_with_fallback, write_csv
 
@@ -94,3 +95,24 @@ def test_csv_files_have_a_limited_number_of_rows(spark, tmp_path):
     back = read_csv_with_fallback(spark, f"{tmp_path}/out/*.csv", rows.schema)
     assert sorted(r["count"] for r in back.groupBy("source_file").count().collect()) == [500, 1000, 1000]
     assert back.select("id", "name").exceptAll(rows).isEmpty()
+
+
+def test_publish_times_are_parsed_once_in_the_filter(spark):
+    eligible = cleaning.classifier_eligible(tables.videos(spark, data_dir("sf0.001"))).groupBy("flag").count()
+    plan = eligible._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("yyyy-MM-dd HH:mm:ss X") == 1
+
+
+def test_title_text_model_uses_the_split_of_the_base_model(spark, monkeypatch):
+    # Made-up videos: those with a cat in the title trend.
+    rng = random.Random(4)
+    rows = [
+        (f"k{i}", f"{('dog', 'cat')[i % 2]} {rng.randrange(60)} {rng.randrange(60)}", i % 9, 0, 3, i % 24, 0, 0, "dawn", "c", i % 2, "test" if i % 5 == 0 else "train")
+        for i in range(200)
+    ]
+    names = ["_row_key", "title", *classifier.NUMERIC_FEATURES, *classifier.CATEGORICAL_FEATURES, "is_trending", "part"]
+    base = dict.fromkeys(["accuracy", "precision", "recall", "f1", "auc"], 0.5) | {"c": 1.0, "n_train": 160, "n_test": 40}
+    monkeypatch.setattr(classifier, "train_model", lambda *a: base | {"split": spark.createDataFrame(rows, names)})
+    monkeypatch.setattr(classifier, "split_table", lambda *a: pytest.fail("the feed is sampled again"))
+    got = {r.model: r for r in classifier.title_text_trend_model(spark, "").collect()}
+    assert got["with_title_text"].auc > 0.9 and got["base"].auc == 0.5
